@@ -116,3 +116,62 @@ def benchmark_windows(markers: DataFrame, configs: DataFrame) -> DataFrame:
             (F.col("benchmark_log_patch_time") - F.col("start_time")).alias("benchmark_log_patch_time_s"),
         )
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+
+STARTS_CTE = """
+starts AS (
+    SELECT run_path, arg_min(time, line_no) AS start
+    FROM marker_log WHERE application = '<START>' GROUP BY run_path)
+"""
+
+BOUNDS_CTE = """
+bounds AS (
+    SELECT run_path, start_time, end_time, end_time - start_time AS duration_s
+    FROM (
+        SELECT run_path,
+               arg_min(time, line_no) FILTER (WHERE application = '<START>') AS start_time,
+               arg_max(time, line_no) FILTER (WHERE application = '<END>') AS end_time
+        FROM marker_log GROUP BY run_path))
+"""
+
+RUN_BOUNDS_SQL = f"WITH {BOUNDS_CTE} SELECT run_path, start_time, end_time, duration_s FROM bounds"
+
+WORKER_LINE = ("(starts_with(application, '<WARMUP> ') OR starts_with(application, '<DONE> ') "
+               "OR starts_with(application, '<WARMUP-DONE> '))")
+UNWRAPPED = "CAST(CASE WHEN latency_us < 0 THEN latency_us + 4294967296 ELSE latency_us END AS DOUBLE)"
+
+LOAD_WORKER_MARKERS_SQL = f"""
+WITH {STARTS_CTE}
+SELECT m.run_path, m.line_no,
+       CASE WHEN starts_with(application, '<WARMUP> ') THEN 'warmup' ELSE 'done' END AS phase,
+       TRY_CAST(split_part(application, ' ', 2) AS INTEGER) AS worker_id,
+       m.time AS start_time_us,
+       {UNWRAPPED} AS latency_us,
+       m.time - s.start AS time_s
+FROM marker_log m LEFT JOIN starts s USING (run_path)
+WHERE {WORKER_LINE}
+"""
+
+TRIGGER_LINE = ("NOT (application IN ('<START>', '<END>') OR starts_with(application, '<WARMUP>') "
+                "OR starts_with(application, '<DONE>') OR starts_with(application, '<WARMUP-DONE>'))")
+
+
+def _benchmark_windows_sql() -> str:
+    from patchlens.operators.runs import WORKLOAD_CONFIGS_SQL
+
+    return f"""
+WITH {BOUNDS_CTE},
+cfg AS ({WORKLOAD_CONFIGS_SQL}),
+triggers AS (SELECT run_path, time AS patch_time FROM marker_log WHERE {TRIGGER_LINE})
+SELECT b.run_path, benchmark_scalefactor, benchmark_terminals, benchmark_warmup_s, benchmark_duration_s,
+       benchmark_rate,
+       b.start_time AS benchmark_log_start_time, b.end_time AS benchmark_log_end_time,
+       b.duration_s AS benchmark_log_duration_s,
+       t.patch_time AS benchmark_log_patch_time, t.patch_time - b.start_time AS benchmark_log_patch_time_s
+FROM bounds b LEFT JOIN triggers t USING (run_path) LEFT JOIN cfg USING (run_path)
+"""
+
+
+LOAD_BENCHMARK_WINDOWS_SQL = _benchmark_windows_sql()

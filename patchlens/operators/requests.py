@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchlens.functions.columns import floor_div, recorded, whole_micros
-from patchlens.operators.markers import WARMUP, DONE, WARMUP_DONE, run_bounds, run_starts
 from patchlens.functions.columns import unwrap_uint32
+from patchlens.operators.markers import (
+    BOUNDS_CTE, DONE, STARTS_CTE, UNWRAPPED, WARMUP, WARMUP_DONE, WORKER_LINE, run_bounds, run_starts,
+)
 
 REQUEST_COLUMNS = [
     "run_path", "transaction_type", "transaction_name", "start_time_us", "latency_us", "worker_id", "phase_id",
@@ -238,3 +240,107 @@ def request_intervals(requests: DataFrame, markers: DataFrame) -> DataFrame:
             (start_min + F.col("latency_us") / F.lit(1e6) / F.lit(60.0)).alias("end_min"),
         )
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+
+RECORDED_SQL = "latency_us IS NOT NULL AND latency_us >= 0"
+
+LOAD_REQUEST_LOG_SQL = f"""
+WITH {STARTS_CTE}
+SELECT r.run_path, transaction_type, transaction_name, start_time_us, latency_us, worker_id, phase_id,
+       start_time_us - s.start AS time_s
+FROM request_log r LEFT JOIN starts s USING (run_path)
+WHERE {RECORDED_SQL}
+"""
+
+THROUGHPUT_PER_RUN_SQL = f"""
+WITH {BOUNDS_CTE},
+counts AS (SELECT run_path, count(*) AS requests FROM request_log WHERE {RECORDED_SQL} GROUP BY run_path)
+SELECT c.run_path, requests, b.duration_s,
+       CASE WHEN b.duration_s > 0 THEN requests / b.duration_s END AS qps
+FROM counts c LEFT JOIN bounds b USING (run_path)
+"""
+
+BUCKETS_CTE = f"""
+{BOUNDS_CTE},
+spans AS (
+    SELECT run_path, start_time, CAST(round((end_time - start_time) * 1000000) AS BIGINT) AS d_us
+    FROM bounds WHERE start_time IS NOT NULL AND end_time IS NOT NULL),
+slots AS (
+    SELECT run_path, unnest(generate_series(0, CAST(floor((d_us - 500000) / 100000) AS BIGINT))) AS slot
+    FROM spans WHERE d_us >= 500000),
+slot_counts AS (
+    SELECT r.run_path,
+           CAST(floor(CAST(round((r.start_time_us - p.start_time) * 1000000) AS BIGINT) / 100000) AS BIGINT) AS slot,
+           count(*) AS n
+    FROM request_log r JOIN spans p USING (run_path)
+    WHERE {RECORDED_SQL}
+    GROUP BY ALL),
+buckets AS (
+    SELECT s.run_path, s.slot, CAST(s.slot AS DOUBLE) * 0.1 AS start_s, coalesce(c.n, 0) AS requests
+    FROM slots s LEFT JOIN slot_counts c USING (run_path, slot))
+"""
+
+REQUEST_BUCKETS_SQL = f"WITH {BUCKETS_CTE} SELECT run_path, slot, start_s, requests FROM buckets"
+
+LATENCY_SUMMARY_SQL = f"""
+WITH {BOUNDS_CTE},
+stats AS (
+    SELECT run_path, count(*) AS requests, avg(latency_us) AS mean_us, min(latency_us) AS min_us,
+           quantile_cont(latency_us, 0.5) AS p50_us, quantile_cont(latency_us, 0.95) AS p95_us,
+           quantile_cont(latency_us, 0.99) AS p99_us, max(latency_us) AS max_us
+    FROM request_log WHERE {RECORDED_SQL} GROUP BY run_path)
+SELECT s.run_path, requests, CASE WHEN b.duration_s > 0 THEN requests / b.duration_s END AS rate,
+       mean_us, min_us, p50_us, p95_us, p99_us, max_us
+FROM stats s LEFT JOIN bounds b USING (run_path)
+"""
+
+TAIL_CTE = f"""
+tails AS (
+    SELECT run_path, count(*) AS n, quantile_cont(latency_us, {TAIL_QUANTILE}) AS threshold_us
+    FROM request_log WHERE {RECORDED_SQL} GROUP BY run_path)
+"""
+
+TAIL_THRESHOLD_SQL = f"WITH {TAIL_CTE} SELECT run_path, n, threshold_us FROM tails"
+
+SPLIT_TAIL_SQL = f"""
+WITH {TAIL_CTE}
+SELECT r.run_path, start_time_us, latency_us, worker_id, transaction_name,
+       CASE WHEN latency_us >= threshold_us THEN '{EXTREME}' ELSE '{STANDARD}' END AS class
+FROM request_log r JOIN tails t USING (run_path)
+WHERE {RECORDED_SQL}
+"""
+
+AROUND_CTE = f"""
+{STARTS_CTE},
+patch_runs AS (SELECT run_path, manifest.patch.time AS patch_time_s FROM run_manifests WHERE manifest.success),
+around AS (
+    SELECT r.run_path, transaction_name, start_time_us, latency_us, worker_id,
+           start_time_us - s.start AS time_s, patch_time_s
+    FROM request_log r JOIN patch_runs USING (run_path) LEFT JOIN starts s USING (run_path)
+    WHERE {RECORDED_SQL}
+      AND (patch_time_s IS NULL OR (start_time_us - s.start BETWEEN patch_time_s - 1.5 AND patch_time_s + 1.5)))
+"""
+
+REQUESTS_AROUND_PATCH_SQL = f"""
+WITH {AROUND_CTE}
+SELECT run_path, transaction_name, start_time_us, latency_us, worker_id, time_s, patch_time_s FROM around
+"""
+
+INTERVALS_CTE = f"""
+{STARTS_CTE},
+interval_rows AS (
+    SELECT run_path, 'measured' AS phase, worker_id, start_time_us AS t, latency_us
+    FROM request_log WHERE {RECORDED_SQL}
+    UNION ALL
+    SELECT run_path, CASE WHEN starts_with(application, '<WARMUP> ') THEN 'measured' ELSE 'done' END,
+           TRY_CAST(split_part(application, ' ', 2) AS INTEGER), time, {UNWRAPPED}
+    FROM marker_log WHERE {WORKER_LINE}),
+intervals AS (
+    SELECT run_path, phase, worker_id + 1 AS worker, (t - s.start) / 60 AS start_min,
+           (t - s.start) / 60 + latency_us / 1e6 / 60 AS end_min
+    FROM interval_rows JOIN starts s USING (run_path))
+"""
+
+REQUEST_INTERVALS_SQL = f"WITH {INTERVALS_CTE} SELECT run_path, phase, worker, start_min, end_min FROM intervals"

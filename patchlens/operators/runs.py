@@ -208,3 +208,112 @@ def patch_time_order(manifests: DataFrame) -> DataFrame:
 
 def experiment_path(run_path: str = "run_path"):
     return parent_path(run_path)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+
+DISCOVER_RUNS_SQL = """
+SELECT run_path,
+       split_part(run_path, '/', 1) AS suite,
+       regexp_replace(split_part(run_path, '/', 2), '^result-', '') AS workload,
+       split_part(run_path, '/', 1) || '/' || split_part(run_path, '/', 2) || '/' || split_part(run_path, '/', 3)
+           AS experiment_path,
+       regexp_extract(run_path, '[^/]*$') AS leaf,
+       status_file
+FROM run_manifests
+WHERE manifest.success
+"""
+
+
+def _catalog_sql() -> str:
+    cols, required = [], []
+    for name, source in RUN_COLUMNS:
+        expr = f"array_to_string({source}, ';')" if name in LIST_RUN_COLUMNS else source
+        cols.append(f"{expr} AS {name}")
+        if name not in OPTIONAL_RUN_COLUMNS:
+            required.append(f"{expr} IS NOT NULL")
+    return "SELECT run_path, " + ",\n       ".join(cols) + "\nFROM run_manifests\nWHERE " + "\n  AND ".join(required)
+
+
+LOAD_RUN_CATALOG_SQL = _catalog_sql()
+
+STATUS_DISAGREEMENTS_SQL = """
+WITH m AS (
+    SELECT run_path, status_file,
+           CASE WHEN manifest.success THEN 'SUCCESS'
+                WHEN manifest.db_failure THEN 'DB_FAILURE'
+                WHEN manifest.benchmark_failure THEN 'BENCHMARK_FAILURE'
+                WHEN manifest.benchmark_timeout THEN 'BENCHMARK_TIMEOUT' END AS manifest_status
+    FROM run_manifests)
+SELECT run_path, status_file, manifest_status
+FROM m
+WHERE status_file IS NULL OR status_file IS DISTINCT FROM manifest_status
+"""
+
+# Labels of every run; a CTE body reused by the figure queries.
+LABELS_CTE = """
+labels AS (
+    SELECT run_path, strategy, workload_key,
+           CASE workload_key WHEN 'noop' THEN 'NoOp' WHEN 'ycsb' THEN 'YCSB' WHEN 'ycsb-active' THEN 'YCSB2'
+                             WHEN 'tpcc' THEN 'TPC-C' WHEN 'tpch' THEN 'TPC-H' END AS workload,
+           coalesce(workload_key IN ('ycsb-big', 'ycsb-big-active'), false) AS is_big,
+           CASE WHEN starts_with(run_path, 'threadpool') THEN 'Thread Pool' ELSE 'One-Th.-Per-Conn.' END
+               AS thread_model,
+           CAST(CASE WHEN db_step <> 0 THEN (db_end - db_start) // db_step + 1 END AS INTEGER) AS db_cores,
+           CAST(CASE WHEN cl_step <> 0 THEN (cl_end - cl_start) // cl_step + 1 END AS INTEGER) AS client_cores,
+           success, commit, pool_size, patch_time_s, patch_every_s, global_q
+    FROM (
+        SELECT run_path,
+               CASE WHEN manifest.patch.time IS NULL AND manifest.patch.every IS NULL THEN 'Baseline'
+                    WHEN manifest.patch.global_quiescence THEN 'Global Q'
+                    WHEN NOT manifest.patch.global_quiescence THEN 'Local Q' END AS strategy,
+               CASE WHEN contains(manifest.name, 'YCSB Big active') THEN 'ycsb-big-active'
+                    WHEN manifest.benchmark.output_name = 'ycsb-big' THEN 'ycsb-big'
+                    WHEN contains(manifest.name, 'YCSB active') THEN 'ycsb-active'
+                    ELSE manifest.benchmark.name END AS workload_key,
+               manifest.database.taskset_start AS db_start, manifest.database.taskset_end AS db_end,
+               manifest.database.taskset_step AS db_step,
+               manifest.benchmark.taskset_start AS cl_start, manifest.benchmark.taskset_end AS cl_end,
+               manifest.benchmark.taskset_step AS cl_step,
+               manifest.success AS success, manifest.commit AS commit,
+               manifest.database.threadpool_size AS pool_size, manifest.patch.time AS patch_time_s,
+               manifest.patch.every AS patch_every_s, manifest.patch.global_quiescence AS global_q
+        FROM run_manifests))
+"""
+
+RUN_LABELS_SQL = f"""
+WITH {LABELS_CTE}
+SELECT run_path, strategy, workload_key, workload, is_big, thread_model, db_cores, client_cores FROM labels
+"""
+
+SELECT_ALL_VERSIONS_SQL = """
+SELECT run_path, manifest.commit AS commit, CAST(NULL AS VARCHAR) AS alias
+FROM run_manifests
+WHERE manifest.success
+"""
+
+PATCH_TIME_ORDER_SQL = """
+SELECT label, runs, CAST(row_number() OVER (ORDER BY t NULLS FIRST) AS INTEGER) AS rank
+FROM (
+    SELECT coalesce(CAST(manifest.patch.time AS VARCHAR), '-') AS label, count(*) AS runs,
+           min(manifest.patch.time) AS t
+    FROM run_manifests
+    WHERE manifest.success
+    GROUP BY 1)
+"""
+
+
+def _xml_value(element: str) -> str:
+    return (f"nullif(regexp_extract(config_xml, '<{element}>\\s*([^<]*?)\\s*</{element}>', 1), '')")
+
+
+WORKLOAD_CONFIGS_SQL = f"""
+SELECT run_path,
+       TRY_CAST({_xml_value('scalefactor')} AS INTEGER) AS benchmark_scalefactor,
+       TRY_CAST({_xml_value('terminals')} AS INTEGER) AS benchmark_terminals,
+       TRY_CAST({_xml_value('warmup')} AS INTEGER) AS benchmark_warmup_s,
+       TRY_CAST({_xml_value('time')} AS INTEGER) AS benchmark_duration_s,
+       {_xml_value('rate')} AS benchmark_rate
+FROM run_manifests
+WHERE config_xml IS NOT NULL
+"""
