@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchlens.functions.columns import (
-    parse_double, parse_int, parse_long, parent_path, segment, strip_quotes, strip_ws,
+    DOUBLE_PATTERN, INT_PATTERN, parse_double, parse_int, parse_long, parent_path, segment, strip_quotes, strip_ws,
 )
 
 LINE_PREFIX = "- ["
@@ -351,3 +351,188 @@ def net_patch_latency(events: DataFrame) -> DataFrame:
         (F.col("patched_ms") - F.coalesce(
             F.col("global_wait_ms"), F.col("as_new_ms") + F.coalesce(F.col("as_switch_ms"), F.lit(0.0)))).alias("net_ms"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+TRIM_SQL = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _number_sql(raw: str, typ: str) -> str:
+    pattern = DOUBLE_PATTERN if typ == "double" else INT_PATTERN
+    sql_type = {"double": "DOUBLE", "int": "INTEGER", "long": "BIGINT"}[typ]
+    return f"CASE WHEN regexp_full_match({raw}, '{pattern}') THEN TRY_CAST({raw} AS {sql_type}) END"
+
+
+def _events_cte() -> str:
+    named = [k for k in KIND_FIELDS if k != VMA]
+    names = ", ".join(f"'{k}'" for k in named)
+    counts, numbers, values = [], [], {}
+    for kind, fields in KIND_FIELDS.items():
+        op = ">=" if kind in OPEN_ENDED else "="
+        counts.append(f"WHEN kind = '{kind}' THEN n {op} {len(fields) + 1}")
+        checks = []
+        for i, (field, typ) in enumerate(fields, start=2):
+            raw = f"f[{i}]"
+            if typ == "str":
+                v = f"regexp_replace({raw}, '^\"|\"$', '', 'g')"
+            else:
+                v = _number_sql(raw, typ)
+                checks.append(f"({v}) IS NOT NULL")
+            values.setdefault(field, []).append(f"WHEN kind = '{kind}' THEN {v}")
+        numbers.append(f"WHEN kind = '{kind}' THEN {' AND '.join(checks) or 'true'}")
+    sql_types = {"double": "DOUBLE", "int": "INTEGER", "string": "VARCHAR", "bigint": "BIGINT"}
+    cols = []
+    for c, t in EVENT_COLUMNS:
+        cases = values.get(c)
+        expr = f"CASE {' '.join(cases)} END" if cases else "NULL"
+        cols.append(f"CAST({expr} AS {sql_types[t]}) AS {c}")
+    trim_f = TRIM_SQL.format(x="x")
+    lead = TRIM_SQL.format(x="split_part(substr(line, 4), ',', 1)")
+    return f"""
+ev_lines AS (
+    SELECT log_path, line_no, line,
+           list_transform(string_split(regexp_replace(substr(line, 4), '\\]$', ''), ','), lambda x: {trim_f}) AS f,
+           {lead} AS lead
+    FROM event_log WHERE starts_with(line, '- [')),
+ev_kinds AS (
+    SELECT *, f[1] AS name, len(f) AS n,
+           CASE WHEN starts_with(f[1], '{VMA_PREFIX}') THEN '{VMA}' WHEN f[1] IN ({names}) THEN f[1] END AS kind
+    FROM ev_lines),
+ev_typed AS (
+    SELECT log_path, line_no, line, kind, name,
+           CASE WHEN kind IS NULL OR NOT (starts_with(lead, '{VMA_PREFIX}') OR lead IN ({names})) THEN 'unknown_kind'
+                WHEN NOT (CASE {' '.join(counts)} END) THEN 'field_count'
+                WHEN NOT (CASE {' '.join(numbers)} END) THEN 'bad_number' END AS verdict,
+           {', '.join(cols)}
+    FROM ev_kinds),
+events AS (
+    SELECT log_path, line_no, kind, name,
+           CAST(CASE WHEN kind NOT IN ('birth', 'death')
+                     THEN row_number() OVER (PARTITION BY log_path, kind ORDER BY line_no) - 1 END AS INTEGER)
+               AS entry_counter,
+           {', '.join(c for c, _ in EVENT_COLUMNS)}
+    FROM ev_typed WHERE verdict IS NULL)
+"""
+
+
+EVENTS_CTE = _events_cte()
+
+LOAD_EVENT_TABLES_SQL = f"WITH {EVENTS_CTE} SELECT * FROM events"
+
+EVENT_PARSE_REJECTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT log_path, line_no, line, verdict AS reason FROM ev_typed WHERE verdict IS NOT NULL
+"""
+
+PATCH_CYCLES_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT a.log_path, a.entry_counter, a.time AS apply_time, a.quiescence, a.amount_threads,
+       p.duration_ms AS patched_ms, a.time + p.duration_ms / 1000 AS patched_end_time
+FROM (SELECT * FROM events WHERE kind = 'apply') a
+JOIN (SELECT * FROM events WHERE kind = 'patched') p USING (log_path, entry_counter)
+"""
+
+SWITCH_CTE = """
+switches AS (
+    SELECT r.log_path, r.thread_id, r.entry_counter, m.duration_ms - r.duration_ms AS switch_ms
+    FROM (SELECT * FROM events WHERE kind = 'reach-quiescence-point') r
+    JOIN (SELECT * FROM events WHERE kind = 'migrated') m USING (log_path, thread_id, entry_counter))
+"""
+
+THREAD_SWITCH_COST_SQL = f"WITH {EVENTS_CTE}, {SWITCH_CTE} SELECT log_path, thread_id, entry_counter, switch_ms FROM switches"
+
+PHASES_CTE = """
+bench_switches AS (
+    SELECT * FROM switches
+    WHERE ends_with(log_path, '/runtime_log') AND NOT starts_with(log_path, 'redis-patches/')
+      AND NOT starts_with(log_path, 'one-by-one/')),
+phase_values AS (
+    SELECT log_path,
+           CASE kind WHEN 'address-space-new' THEN 'as_new' WHEN 'patched' THEN 'patched'
+                     ELSE 'reach_quiescence' END AS phase,
+           duration_ms AS ms
+    FROM events
+    WHERE kind IN ('address-space-new', 'patched', 'reach-quiescence-point')
+      AND ends_with(log_path, '/runtime_log') AND NOT starts_with(log_path, 'redis-patches/')
+      AND NOT starts_with(log_path, 'one-by-one/')
+    UNION ALL
+    SELECT log_path, 'switch', switch_ms FROM bench_switches),
+phases AS (
+    SELECT split_part(log_path, '/', 1) AS suite, phase, min(ms) AS min_ms, max(ms) AS max_ms
+    FROM phase_values GROUP BY ALL)
+"""
+
+PHASE_BREAKDOWN_SQL = f"WITH {EVENTS_CTE}, {SWITCH_CTE}, {PHASES_CTE} SELECT suite, phase, min_ms, max_ms FROM phases"
+
+MEMORY_MAP_SUMMARY_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT log_path, patch_generation, replace(name, 'vma-count-', '') AS snapshot,
+       count(*) AS lines, CAST(sum(count) AS BIGINT) AS mappings,
+       CAST(sum(CASE WHEN type = 'ANONYMOUS' THEN count ELSE 0 END) AS BIGINT) AS anon_mappings,
+       CAST(sum(size) AS BIGINT) AS size, CAST(sum(shared_clean) AS BIGINT) AS shared_clean,
+       CAST(sum(shared_dirty) AS BIGINT) AS shared_dirty, CAST(sum(private_clean) AS BIGINT) AS private_clean,
+       CAST(sum(private_dirty) AS BIGINT) AS private_dirty
+FROM events
+WHERE kind = 'vma' AND name IN ('vma-count-before', 'vma-count-after')
+GROUP BY ALL
+"""
+
+PAGE_TABLE_CLASS_SQL = f"""
+WITH firsts AS (
+    SELECT log_path, arg_min(line, line_no) AS line FROM event_log WHERE contains(line, 'VmPTE') GROUP BY log_path),
+toks AS (SELECT log_path, string_split(line, ' ')[3] AS tok FROM firsts),
+kb AS (
+    SELECT log_path, CASE WHEN length(tok) > 0 THEN substr(tok, 1, length(tok) - 1) END AS txt FROM toks),
+vals AS (SELECT log_path, {_number_sql('txt', 'long')} AS pte_kb FROM kb)
+SELECT log_path, pte_kb,
+       CASE WHEN pte_kb < {PTE_SPLIT_KB} THEN '{PTE_SMALL}' WHEN pte_kb IS NOT NULL THEN '{PTE_LARGE}' END AS class
+FROM vals
+"""
+
+REDIS_TIMES_CTE = f"""
+redis_lines AS (
+    SELECT regexp_extract(log_path, '{REDIS_PATCH_LOG}', 1) AS commit,
+           regexp_extract(log_path, '{REDIS_PATCH_LOG}', 2) AS mode, line,
+           string_split(regexp_replace(substr(line, 4), '\\]$', ''), ',') AS f
+    FROM event_log WHERE regexp_matches(log_path, '{REDIS_PATCH_LOG}')),
+redis_ms AS (
+    SELECT commit, mode,
+           starts_with(line, '- [patched') AND len(f) >= 2
+               AND ({_number_sql(TRIM_SQL.format(x='f[2]'), 'double')}) IS NOT NULL AS ok,
+           {_number_sql(TRIM_SQL.format(x='f[2]'), 'double')} AS ms
+    FROM redis_lines),
+redis_logs AS (
+    SELECT commit, mode, count(*) FILTER (WHERE ok) AS lines, max(ms) FILTER (WHERE ok) AS ms
+    FROM redis_ms GROUP BY ALL),
+redis_times AS (
+    SELECT commit AS run_id,
+           max(ms) FILTER (WHERE mode = '1') AS global_patch_time_ms,
+           max(ms) FILTER (WHERE mode = '0') AS local_patch_time_ms
+    FROM redis_logs GROUP BY commit
+    HAVING max(lines) FILTER (WHERE mode = '1') = 1 AND max(lines) FILTER (WHERE mode = '0') = 1)
+"""
+
+LOAD_REDIS_PATCH_TIMES_SQL = f"WITH {REDIS_TIMES_CTE} SELECT run_id, global_patch_time_ms, local_patch_time_ms FROM redis_times"
+
+RUN_EVENTS_CTE = """
+run_events AS (
+    SELECT regexp_extract(log_path, '^(.*)/[^/]*$', 1) AS run_path, *
+    FROM events WHERE ends_with(log_path, '/runtime_log'))
+"""
+
+MIGRATION_SPAN_SQL = f"""
+WITH {EVENTS_CTE}, {RUN_EVENTS_CTE},
+span_runs AS (
+    SELECT run_path, manifest.patch.global_quiescence AS g FROM run_manifests
+    WHERE manifest.success AND manifest.patch.global_quiescence IS NOT NULL)
+SELECT e.run_path, r.g AS global, e.entry_counter, e.duration_ms AS span_ms
+FROM run_events e JOIN span_runs r USING (run_path)
+WHERE r.g AND e.kind = 'finished'
+UNION ALL
+SELECT e.run_path, r.g, CAST(NULL AS INTEGER),
+       max(duration_ms) FILTER (WHERE kind = 'migrated') - min(duration_ms) FILTER (WHERE kind = 'reach-quiescence-point')
+FROM run_events e JOIN span_runs r USING (run_path)
+WHERE NOT r.g
+GROUP BY e.run_path, r.g
+HAVING count(*) FILTER (WHERE kind = 'migrated') > 0 AND count(*) FILTER (WHERE kind = 'reach-quiescence-point') > 0
+"""

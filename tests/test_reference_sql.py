@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from patchlens.operators import markers, requests, runs
+from patchlens.operators import events, markers, requests, runs
 from patchlens.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -29,6 +29,15 @@ CASES = [
     (jobs.split_tail, requests.SPLIT_TAIL_SQL),
     (jobs.requests_around_patch, requests.REQUESTS_AROUND_PATCH_SQL),
     (jobs.request_intervals, requests.REQUEST_INTERVALS_SQL),
+    (jobs.load_event_tables, events.LOAD_EVENT_TABLES_SQL),
+    (jobs.event_parse_rejects, events.EVENT_PARSE_REJECTS_SQL),
+    (jobs.patch_cycles, events.PATCH_CYCLES_SQL),
+    (jobs.thread_switch_cost, events.THREAD_SWITCH_COST_SQL),
+    (jobs.phase_breakdown, events.PHASE_BREAKDOWN_SQL),
+    (jobs.memory_map_summary, events.MEMORY_MAP_SUMMARY_SQL),
+    (jobs.page_table_class, events.PAGE_TABLE_CLASS_SQL),
+    (jobs.load_redis_patch_times, events.LOAD_REDIS_PATCH_TIMES_SQL),
+    (jobs.migration_span, events.MIGRATION_SPAN_SQL),
 ]
 
 
