@@ -101,3 +101,79 @@ def size_time_trend(points: DataFrame) -> DataFrame:
         )
         .filter(F.col("n") >= 2)
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+
+FOLDER_SQL = "regexp_extract({p}, '^(.*)/[^/]*$', 1)"
+
+LOAD_PATCH_FILES_SQL = f"""
+SELECT m.run_path, regexp_extract(o.object_path, '[^/]*$') AS name, o.size_bytes
+FROM patch_objects o JOIN run_manifests m ON {FOLDER_SQL.format(p='m.run_path')} = {FOLDER_SQL.format(p='o.object_path')}
+"""
+
+SECTIONS_CTE = f"""
+object_sections AS (
+    SELECT {FOLDER_SQL.format(p='object_path')} AS folder, regexp_extract(object_path, '[^/]*$') AS file_name,
+           regexp_extract(object_path, '{REDIS_OBJECT}', 1) AS redis_commit,
+           CAST(generate_subscripts(sections, 1) - 1 AS INTEGER) AS section_index, unnest(sections) AS s
+    FROM patch_objects),
+sections AS (
+    SELECT redis_commit AS owner, 'Redis' AS db, file_name, section_index, s.name AS section_name,
+           s.size_bytes AS size_bytes, s.type AS type
+    FROM object_sections WHERE redis_commit <> ''
+    UNION ALL
+    SELECT m.run_path, 'MariaDB', file_name, section_index, s.name, s.size_bytes, s.type
+    FROM object_sections o JOIN run_manifests m ON {FOLDER_SQL.format(p='m.run_path')} = o.folder
+    WHERE redis_commit = ''),
+footprint AS (
+    SELECT db, owner, count(*) AS sections, sum(size_bytes) / 1024 AS size_kib
+    FROM sections WHERE db <> 'Redis' OR starts_with(section_name, '{REDIS_SECTION_PREFIX}')
+    GROUP BY ALL)
+"""
+
+LOAD_PATCH_SECTIONS_SQL = f"""
+WITH {SECTIONS_CTE}
+SELECT owner, file_name, section_index, section_name, size_bytes, type FROM sections
+"""
+
+ARTIFACT_FOOTPRINT_SQL = f"WITH {SECTIONS_CTE} SELECT db, owner, sections, size_kib FROM footprint"
+
+
+def _cost_cte() -> str:
+    from patchlens.operators.events import EVENTS_CTE, REDIS_TIMES_CTE, RUN_EVENTS_CTE
+
+    return f"""
+{EVENTS_CTE}, {RUN_EVENTS_CTE}, {REDIS_TIMES_CTE}, {SECTIONS_CTE},
+cost AS (
+    SELECT DISTINCT * FROM (
+        SELECT f.db, f.owner,
+               CASE WHEN m.manifest.patch.global_quiescence THEN 'Global'
+                    WHEN NOT m.manifest.patch.global_quiescence THEN 'Local' END AS mode,
+               f.sections, f.size_kib, e.duration_ms
+        FROM footprint f
+        LEFT JOIN (SELECT run_path, duration_ms FROM run_events WHERE kind = 'patched') e ON e.run_path = f.owner
+        LEFT JOIN run_manifests m ON m.run_path = f.owner
+        WHERE f.db = 'MariaDB'
+        UNION ALL
+        SELECT f.db, f.owner, 'Global', f.sections, f.size_kib, t.global_patch_time_ms
+        FROM footprint f LEFT JOIN redis_times t ON t.run_id = f.owner WHERE f.db = 'Redis'
+        UNION ALL
+        SELECT f.db, f.owner, 'Local', f.sections, f.size_kib, t.local_patch_time_ms
+        FROM footprint f LEFT JOIN redis_times t ON t.run_id = f.owner WHERE f.db = 'Redis'))
+"""
+
+
+COST_CTE = _cost_cte()
+
+PATCH_COST_BY_SIZE_SQL = f"WITH {COST_CTE} SELECT db, owner, mode, sections, size_kib, duration_ms FROM cost"
+
+SIZE_TIME_TREND_SQL = f"""
+WITH {COST_CTE}
+SELECT db, mode, count(*) AS n, regr_slope(duration_ms, size_kib) AS slope,
+       regr_intercept(duration_ms, size_kib) AS intercept
+FROM cost
+WHERE mode IS NOT NULL AND size_kib IS NOT NULL AND duration_ms IS NOT NULL
+GROUP BY db, mode
+HAVING count(*) >= 2
+"""

@@ -16,7 +16,9 @@ from patchlens.operators.requests import (
     EXTREME, request_buckets, request_intervals, requests_around_patch, sample_requests, split_tail,
     tail_threshold, throughput_per_run,
 )
-from patchlens.operators.sync import _null_safe_join, labelled_runs, thread_block_intervals
+from patchlens.operators.requests import AROUND_CTE, BUCKETS_CTE, INTERVAL_ROWS_CTE, THROUGHPUT_PER_RUN_SQL
+from patchlens.operators.runs import LABELS_CTE
+from patchlens.operators.sync import BLOCKS_CTE, _null_safe_join, labelled_runs, thread_block_intervals
 
 TIMELINE_BAND_S = 2.0
 CUTOUT_BAND_S = 1.5
@@ -158,3 +160,69 @@ def worker_timeline(requests: DataFrame, markers: DataFrame, events: DataFrame,
 
 def sync_finished(events: DataFrame) -> DataFrame:
     return of_kind(with_run_path(events), "finished")
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+
+FIGURE_RUNS_CTE = f"""
+{LABELS_CTE},
+figure_runs AS (SELECT * FROM labels WHERE success AND NOT is_big)
+"""
+
+TIMELINE_CTE = f"""
+{BUCKETS_CTE}, {FIGURE_RUNS_CTE},
+timeline AS (
+    SELECT b.run_path, r.commit, r.thread_model, r.workload, r.strategy, r.patch_time_s, c.comparison,
+           b.slot, b.start_s, b.requests
+    FROM buckets b JOIN figure_runs r USING (run_path)
+    JOIN (VALUES ('{GLOBAL_Q}'), ('{LOCAL_Q}')) c(comparison)
+      ON r.strategy = '{BASELINE}' OR r.strategy = c.comparison
+    WHERE r.patch_time_s IS NULL OR b.start_s BETWEEN r.patch_time_s - {TIMELINE_BAND_S} AND r.patch_time_s + {TIMELINE_BAND_S})
+"""
+
+THROUGHPUT_TIMELINE_SQL = f"""
+WITH {TIMELINE_CTE}
+SELECT run_path, commit, thread_model, workload, strategy, patch_time_s, comparison, slot, start_s, requests
+FROM timeline
+"""
+
+THROUGHPUT_RANGE_SQL = f"""
+WITH {TIMELINE_CTE}
+SELECT thread_model, workload, comparison, min(requests) AS min_requests, max(requests) AS max_requests
+FROM timeline GROUP BY ALL
+"""
+
+THROUGHPUT_OVERVIEW_SQL = f"""
+WITH {FIGURE_RUNS_CTE}, per_run AS ({THROUGHPUT_PER_RUN_SQL})
+SELECT r.commit, r.thread_model, r.workload, r.strategy, r.patch_time_s, count(*) AS runs,
+       avg(q.qps) AS mean_qps, min(q.qps) AS min_qps, max(q.qps) AS max_qps
+FROM per_run q JOIN figure_runs r USING (run_path)
+WHERE q.qps IS NOT NULL
+GROUP BY ALL
+"""
+
+PEAK_REQUESTS_SQL = f"""
+WITH {AROUND_CTE}, {FIGURE_RUNS_CTE},
+near AS (
+    SELECT r.commit, r.thread_model, r.workload, r.strategy, a.patch_time_s, a.run_path, a.time_s, a.latency_us,
+           a.worker_id
+    FROM around a JOIN figure_runs r USING (run_path))
+SELECT * FROM near
+QUALIFY latency_us = max(latency_us) OVER (PARTITION BY commit, thread_model, workload, strategy, patch_time_s)
+"""
+
+WORKER_TIMELINE_SQL = f"""
+WITH {BLOCKS_CTE}, {INTERVAL_ROWS_CTE},
+timeline_runs AS (
+    SELECT run_path, strategy, workload, thread_model FROM labels WHERE success AND patch_every_s IS NULL),
+rows AS (
+    SELECT run_path, 'request' AS kind, phase, worker, start_min * 60 AS start_s, end_min * 60 AS end_s
+    FROM intervals
+    UNION ALL
+    SELECT run_path, 'blocked', NULL, thread_id, reach_s, resume_s FROM blocks WHERE thread_id IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT run_path, 'window', NULL, CAST(NULL AS INTEGER), window_start_s, window_end_s FROM blocks
+    WHERE window_start_s IS NOT NULL OR window_end_s IS NOT NULL)
+SELECT r.run_path, t.strategy, t.workload, t.thread_model, r.kind, r.phase, r.worker, r.start_s, r.end_s
+FROM rows r JOIN timeline_runs t USING (run_path)
+"""

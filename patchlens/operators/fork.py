@@ -100,3 +100,69 @@ def address_space_cost_range(actions: DataFrame) -> DataFrame:
         .agg(F.min_by("latency_kernel_ms", "line_no").alias("ms"))
     )
     return first.agg(F.count(F.lit(1)).alias("trials"), F.min("ms").alias("min_ms"), F.max("ms").alias("max_ms"))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+
+FORK_TRIALS_CTE = f"""
+spans AS (SELECT trial_path, min(time) AS t0, max(time) AS t1 FROM fork_requests GROUP BY trial_path),
+acts AS (
+    SELECT trial_path, count(*) AS n, any_value(latency_kernel_time) AS k, any_value(latency_switch_time) AS sw,
+           any_value(pte_size_kb) AS pte_size_kb
+    FROM fork_actions GROUP BY trial_path),
+trials AS (
+    SELECT s.trial_path,
+           TRY_CAST(regexp_extract(s.trial_path, '{TRIAL}', 2) AS INTEGER) AS method,
+           TRY_CAST(regexp_extract(s.trial_path, '{TRIAL}', 3) AS INTEGER) AS delay_s,
+           TRY_CAST(regexp_extract(s.trial_path, '{TRIAL}', 1) AS INTEGER) AS memory_gb,
+           t0, t1, k, sw, pte_size_kb
+    FROM spans s JOIN acts a USING (trial_path) WHERE a.n = 1),
+fork_trials AS (
+    SELECT r.trial_path, method, delay_s, memory_gb, r.thread_id, r.latency_ms, (r.time - t0) / 1000 AS time_s,
+           CASE WHEN k > 0 THEN (k - t0) / 1000 END AS kernel_time_s,
+           CASE WHEN sw > 0 THEN (sw - t0) / 1000 END AS switch_time_s, pte_size_kb
+    FROM fork_requests r JOIN trials t USING (trial_path)
+    WHERE (t1 - t0) / 1000 >= delay_s),
+stalls AS (
+    SELECT trial_path, method, delay_s, memory_gb, pte_size_kb,
+           max(CASE WHEN method = 0 THEN latency_ms
+                    WHEN time_s > kernel_time_s - {STALL_WINDOW_S} AND time_s < kernel_time_s + {STALL_WINDOW_S}
+                    THEN latency_ms END) / 1000 AS stall_s
+    FROM fork_trials GROUP BY ALL)
+"""
+
+LOAD_FORK_TRIALS_SQL = f"""
+WITH {FORK_TRIALS_CTE}
+SELECT trial_path, method, delay_s, memory_gb, thread_id, latency_ms, time_s, kernel_time_s, switch_time_s,
+       pte_size_kb
+FROM fork_trials
+"""
+
+ACTION_STALL_SQL = f"WITH {FORK_TRIALS_CTE} SELECT trial_path, method, delay_s, memory_gb, pte_size_kb, stall_s FROM stalls"
+
+STALL_VS_MEMORY_SQL = f"""
+WITH {FORK_TRIALS_CTE}
+SELECT trial_path,
+       CASE method WHEN 0 THEN 'Baseline' WHEN 5 THEN 'New AS' WHEN 6 THEN 'Fork' END AS method_label,
+       delay_s, pte_size_kb / 1000 AS pte_size_mb, stall_s
+FROM stalls
+"""
+
+REQUEST_START_GAPS_SQL = """
+SELECT trial_path, thread_id, count(*) AS requests, max(gap_s) AS max_gap_s
+FROM (
+    SELECT trial_path, thread_id,
+           (lead(time) OVER (PARTITION BY trial_path ORDER BY time, thread_id) - time) / 1000 AS gap_s
+    FROM fork_requests)
+GROUP BY trial_path, thread_id
+"""
+
+AS_COST_CTE = """
+as_cost AS (
+    SELECT count(*) AS trials, min(ms) AS min_ms, max(ms) AS max_ms
+    FROM (
+        SELECT trial_path, arg_min(latency_kernel_ms, line_no) AS ms FROM fork_actions
+        WHERE regexp_matches(trial_path, 'result-5-[^/]*$') GROUP BY trial_path))
+"""
+
+ADDRESS_SPACE_COST_RANGE_SQL = f"WITH {AS_COST_CTE} SELECT trials, min_ms, max_ms FROM as_cost"

@@ -51,3 +51,33 @@ def validate_store(requests: DataFrame, manifests: DataFrame, objects: DataFrame
         "one_sided_object", "subject", F.lit(1))
     return (negative.unionByName(nulls).unionByName(dup).unionByName(orphans)
             .unionByName(short).unionByName(actions).unionByName(one_sided))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+
+VALIDATE_STORE_SQL = f"""
+WITH per_run AS (
+    SELECT run_path, count(*) FILTER (WHERE latency_us < 0) AS neg, count(*) FILTER (WHERE latency_us IS NULL) AS nul
+    FROM request_log GROUP BY run_path),
+spans AS (
+    SELECT trial_path, (max(time) - min(time)) / 1000 AS span_s,
+           TRY_CAST(regexp_extract(trial_path, '-([0-9]+)g/result-([0-9]+)-([0-9]+)$', 3) AS INTEGER) AS delay_s
+    FROM fork_requests GROUP BY trial_path),
+acts AS (SELECT trial_path, count(*) AS n FROM fork_actions GROUP BY trial_path),
+sides AS (
+    SELECT regexp_extract(object_path, '{DISASSEMBLY}', 1) || '/' || regexp_extract(object_path, '{DISASSEMBLY}', 3)
+               AS subject,
+           regexp_extract(object_path, '{DISASSEMBLY}', 2) AS side
+    FROM disassembly WHERE regexp_matches(object_path, '{DISASSEMBLY}'))
+SELECT 'negative_latency' AS check_name, run_path AS subject, neg AS items FROM per_run WHERE neg > 0
+UNION ALL SELECT 'null_latency', run_path, nul FROM per_run WHERE nul > 0
+UNION ALL SELECT 'duplicate_run', run_path, count(*) FROM run_manifests GROUP BY run_path HAVING count(*) > 1
+UNION ALL SELECT 'orphan_object', object_path, 1 FROM patch_objects
+    WHERE NOT starts_with(object_path, 'redis-patches/')
+      AND regexp_extract(object_path, '^(.*)/[^/]*$', 1) NOT IN (
+          SELECT regexp_extract(run_path, '^(.*)/[^/]*$', 1) FROM run_manifests)
+UNION ALL SELECT 'trace_before_action', trial_path, 1 FROM spans WHERE span_s < delay_s
+UNION ALL SELECT 'action_count', s.trial_path, coalesce(a.n, 0) FROM spans s LEFT JOIN acts a USING (trial_path)
+    WHERE coalesce(a.n, 0) <> 1
+UNION ALL SELECT 'one_sided_object', subject, 1 FROM sides GROUP BY subject HAVING count(DISTINCT side) = 1
+"""

@@ -328,8 +328,7 @@ WITH {AROUND_CTE}
 SELECT run_path, transaction_name, start_time_us, latency_us, worker_id, time_s, patch_time_s FROM around
 """
 
-INTERVALS_CTE = f"""
-{STARTS_CTE},
+INTERVAL_ROWS_CTE = f"""
 interval_rows AS (
     SELECT run_path, 'measured' AS phase, worker_id, start_time_us AS t, latency_us
     FROM request_log WHERE {RECORDED_SQL}
@@ -343,4 +342,6 @@ intervals AS (
     FROM interval_rows JOIN starts s USING (run_path))
 """
 
+INTERVALS_CTE = f"{STARTS_CTE}, {INTERVAL_ROWS_CTE}"
+
 REQUEST_INTERVALS_SQL = f"WITH {INTERVALS_CTE} SELECT run_path, phase, worker, start_min, end_min FROM intervals"

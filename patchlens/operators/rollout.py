@@ -49,3 +49,48 @@ def version_rollout(requests: DataFrame, events: DataFrame) -> DataFrame:
         F.col("patched_ms").alias("latency_ms"),
         F.lit(None).cast("int").alias("version"), F.lit(None).cast("int").alias("worker"))
     return req.unionByName(marks)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+
+ORIGINS_CTE = "origins AS (SELECT trace_path, min(start) AS t0 FROM rollout_requests GROUP BY trace_path)"
+
+LOAD_ROLLOUT_TRACE_SQL = f"""
+WITH {ORIGINS_CTE}
+SELECT trace_path, start - t0 AS start_s, "end" - t0 AS end_s, latency_ms, version, worker + 1 AS worker
+FROM rollout_requests JOIN origins USING (trace_path)
+"""
+
+TRIMMED_CTE = """
+bands AS (
+    SELECT trace_path, quantile_cont(latency_ms, 0.1) AS lo, quantile_cont(latency_ms, 0.9) AS hi
+    FROM rollout_requests GROUP BY trace_path),
+trimmed AS (
+    SELECT trace_path, start, "end", latency_ms, version, worker
+    FROM rollout_requests JOIN bands USING (trace_path)
+    WHERE latency_ms BETWEEN lo AND hi)
+"""
+
+TRIM_PERCENTILE_BAND_SQL = f"WITH {TRIMMED_CTE} SELECT * FROM trimmed"
+
+
+def _version_rollout_sql() -> str:
+    from patchlens.operators.events import EVENTS_CTE
+
+    return f"""
+WITH {EVENTS_CTE}, {ORIGINS_CTE}, {TRIMMED_CTE},
+cycles AS (
+    SELECT regexp_replace(a.log_path, '/rt_log$', '') AS trace_path, a.time AS apply_time, p.duration_ms AS patched_ms
+    FROM (SELECT * FROM events WHERE kind = 'apply') a
+    JOIN (SELECT * FROM events WHERE kind = 'patched') p USING (log_path, entry_counter)
+    WHERE ends_with(a.log_path, '/rt_log'))
+SELECT trace_path, 'request' AS kind, start - t0 AS time_s, latency_ms, version, worker + 1 AS worker
+FROM trimmed JOIN origins USING (trace_path)
+UNION ALL
+SELECT trace_path, 'patch', apply_time - t0 + patched_ms / 1000, patched_ms, CAST(NULL AS INTEGER),
+       CAST(NULL AS INTEGER)
+FROM cycles JOIN origins USING (trace_path)
+"""
+
+
+VERSION_ROLLOUT_SQL = _version_rollout_sql()

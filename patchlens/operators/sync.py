@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from patchlens.functions.columns import parent_path
 from patchlens.functions.labels import with_labels
-from patchlens.operators.events import of_kind, with_run_path
-from patchlens.operators.markers import first_triggers, run_starts
+from patchlens.operators.events import EVENTS_CTE, RUN_EVENTS_CTE, of_kind, with_run_path
+from patchlens.operators.markers import STARTS_CTE, TRIGGER_LINE, first_triggers, run_starts
+from patchlens.operators.runs import LABELS_CTE
 
 SYNC_GROUP = ["commit", "workload", "strategy", "pool_size"]
 # IQR multiple of the box-plot whiskers (the ggplot2 default).
@@ -190,3 +191,107 @@ def thread_block_intervals(events: DataFrame, markers: DataFrame, manifests: Dat
         *[F.lit(None).cast("double").alias(c) for c in ("reach_s", "resume_s", "window_start_s", "window_end_s")],
     )
     return rows.unionByName(empty)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+DIST_CTE = f"""
+{EVENTS_CTE}, {RUN_EVENTS_CTE}, {LABELS_CTE},
+dist AS (
+    SELECT e.run_path, e.entry_counter, l.commit, l.workload, l.strategy, l.thread_model, l.pool_size, e.duration_ms
+    FROM run_events e JOIN labels l USING (run_path)
+    WHERE e.kind = 'finished' AND l.success AND NOT l.is_big)
+"""
+
+SYNC_TIME_DISTRIBUTION_SQL = f"""
+WITH {DIST_CTE}
+SELECT run_path, entry_counter, commit, workload, strategy, thread_model, pool_size, duration_ms FROM dist
+"""
+
+_SAME_GROUP = " AND ".join(f"d.{k} IS NOT DISTINCT FROM q.{k}" for k in SYNC_GROUP)
+
+SYNC_TIME_BOX_STATS_SQL = f"""
+WITH {DIST_CTE},
+q AS (
+    SELECT commit, workload, strategy, pool_size, count(duration_ms) AS n,
+           quantile_cont(duration_ms, 0.25) AS q1, quantile_cont(duration_ms, 0.5) AS median,
+           quantile_cont(duration_ms, 0.75) AS q3
+    FROM dist GROUP BY ALL),
+w AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT q.commit, q.workload, q.strategy, q.pool_size, q.n, q.q1, q.median, q.q3,
+       min(d.duration_ms) FILTER (WHERE d.duration_ms BETWEEN q.lo AND q.hi) AS lower_whisker,
+       max(d.duration_ms) FILTER (WHERE d.duration_ms BETWEEN q.lo AND q.hi) AS upper_whisker,
+       count(*) FILTER (WHERE NOT (d.duration_ms BETWEEN q.lo AND q.hi)) AS outliers
+FROM w q JOIN dist d ON {_SAME_GROUP}
+GROUP BY q.commit, q.workload, q.strategy, q.pool_size, q.n, q.q1, q.median, q.q3
+"""
+
+SYNC_TIME_WHISKERS_SQL = f"""
+WITH {DIST_CTE},
+q AS (
+    SELECT commit, strategy, workload, min(duration_ms) AS lo, max(duration_ms) AS hi,
+           quantile_cont(duration_ms, 0.25) AS q1, quantile_cont(duration_ms, 0.75) AS q3
+    FROM dist GROUP BY ALL)
+SELECT commit, strategy, workload, greatest(lo, q1 - 1.5 * (q3 - q1)) AS lower_limit,
+       least(hi, q3 + 1.5 * (q3 - q1)) AS upper_limit
+FROM q
+"""
+
+FINISHED_EXTREMES_SQL = f"""
+WITH {DIST_CTE},
+x AS (
+    SELECT *, min(duration_ms) OVER g AS mn, max(duration_ms) OVER g AS mx FROM dist
+    WINDOW g AS (PARTITION BY commit, workload, strategy, pool_size))
+SELECT run_path, entry_counter, commit, workload, strategy, pool_size, duration_ms,
+       CASE WHEN mn = mx THEN 'both' WHEN duration_ms = mn THEN 'min' ELSE 'max' END AS extreme
+FROM x WHERE duration_ms = mn OR duration_ms = mx
+"""
+
+DEADLOCK_SUMMARY_SQL = f"""
+WITH {EVENTS_CTE}, {RUN_EVENTS_CTE},
+fin AS (SELECT run_path, count(*) AS finished FROM run_events WHERE kind = 'finished' GROUP BY run_path),
+req AS (SELECT run_path, count(*) AS requests FROM request_log GROUP BY run_path),
+per AS (
+    SELECT regexp_extract(m.run_path, '^(.*)/[^/]*$', 1) AS experiment_path,
+           coalesce(finished, 0) AS finished, coalesce(requests, 0) AS requests
+    FROM run_manifests m LEFT JOIN fin USING (run_path) LEFT JOIN req USING (run_path))
+SELECT experiment_path, count(*) AS runs, count(*) FILTER (WHERE finished <= 1) AS deadlocks,
+       CAST(sum(finished) AS BIGINT) AS patchings, CAST(sum(requests) AS BIGINT) AS total_requests,
+       max(requests) AS max_requests
+FROM per GROUP BY experiment_path
+"""
+
+BLOCKS_CTE = f"""
+{EVENTS_CTE}, {RUN_EVENTS_CTE}, {LABELS_CTE}, {STARTS_CTE},
+block_runs AS (SELECT run_path, strategy, global_q FROM labels WHERE success AND patch_every_s IS NULL),
+offsets AS (
+    SELECT s.run_path, t.trig - s.start AS p
+    FROM starts s JOIN (
+        SELECT run_path, arg_min(time, line_no) AS trig FROM marker_log WHERE {TRIGGER_LINE} GROUP BY run_path
+    ) t USING (run_path)),
+reach AS (
+    SELECT run_path, thread_id, duration_ms AS reach_ms FROM run_events
+    WHERE kind = 'reach-quiescence-point' AND thread_id BETWEEN 1 AND 10),
+fin AS (SELECT run_path, duration_ms AS fin_ms FROM run_events WHERE kind = 'finished'),
+mig AS (SELECT run_path, thread_id, duration_ms AS mig_ms FROM run_events WHERE kind = 'migrated'),
+block_rows AS (
+    SELECT r.run_path, rc.thread_id, o.p + rc.reach_ms / 1000 AS reach_s,
+           CASE WHEN r.global_q THEN o.p + f.fin_ms / 1000 WHEN NOT r.global_q THEN o.p + m.mig_ms / 1000 END
+               AS resume_s,
+           o.p AS window_start_s, o.p + f.fin_ms / 1000 AS window_end_s
+    FROM block_runs r JOIN reach rc USING (run_path)
+    LEFT JOIN fin f ON f.run_path = r.run_path
+    LEFT JOIN mig m ON m.run_path = r.run_path AND m.thread_id = rc.thread_id AND NOT r.global_q
+    LEFT JOIN offsets o ON o.run_path = r.run_path
+    WHERE r.strategy <> 'Baseline'),
+blocks AS (
+    SELECT * FROM block_rows
+    UNION ALL
+    SELECT run_path, CAST(NULL AS INTEGER), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+           CAST(NULL AS DOUBLE)
+    FROM block_runs WHERE run_path NOT IN (SELECT run_path FROM block_rows))
+"""
+
+THREAD_BLOCK_INTERVALS_SQL = f"""
+WITH {BLOCKS_CTE}
+SELECT run_path, thread_id, reach_s, resume_s, window_start_s, window_end_s FROM blocks
+"""

@@ -322,3 +322,225 @@ def write_sorted_list(df: DataFrame, column: str, path: str, partition_by: str |
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.text(path)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
+
+WS_TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+CLEAN_CTE = f"""
+clean AS (
+    SELECT list_path, line_no,
+           regexp_extract(list_path, '{COMMIT_LIST}', 2) AS system,
+           CASE WHEN regexp_extract(list_path, '{COMMIT_LIST}', 1) <> ''
+                THEN 'paper/' || regexp_extract(list_path, '{COMMIT_LIST}', 3)
+                ELSE regexp_extract(list_path, '{COMMIT_LIST}', 3) END AS list,
+           regexp_replace({WS_TRIM.format(x='line')}, '^lp\\.patch-', '') AS commit
+    FROM commit_lists
+    WHERE {WS_TRIM.format(x='line')} <> '' AND regexp_matches(list_path, '{COMMIT_LIST}'))
+"""
+
+CLEAN_COMMIT_LISTS_SQL = f"WITH {CLEAN_CTE} SELECT list_path, line_no, system, list, commit FROM clean"
+
+COMMIT_FUNNEL_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT system, list, count(DISTINCT commit) AS commits FROM clean WHERE list <> 'history' GROUP BY ALL
+"""
+
+COMMIT_LIST_DRIFT_SQL = f"""
+WITH {CLEAN_CTE},
+c AS (
+    SELECT system, commit, count(*) FILTER (WHERE list = 'patchable') AS f,
+           count(*) FILTER (WHERE list = 'paper/patchable') AS p
+    FROM clean WHERE list IN ('patchable', 'paper/patchable') GROUP BY ALL)
+SELECT system, commit, 'fresh_only' AS side, f - p AS surplus FROM c WHERE f > p
+UNION ALL
+SELECT system, commit, 'paper_only', p - f FROM c WHERE p > f
+"""
+
+ORDER_COMMITS_BY_HISTORY_SQL = f"""
+WITH {CLEAN_CTE},
+listed AS (SELECT system, commit, min(line_no) AS list_pos FROM clean WHERE list = 'patchable' GROUP BY ALL),
+hist AS (SELECT system, commit, min(line_no) AS history_pos FROM clean WHERE list = 'history' GROUP BY ALL)
+SELECT system, commit, history_pos,
+       row_number() OVER (PARTITION BY system ORDER BY history_pos NULLS LAST, list_pos, commit) AS position
+FROM listed LEFT JOIN hist USING (system, commit)
+"""
+
+BUILDS_CTE = f"""
+{CLEAN_CTE},
+crawled AS (SELECT DISTINCT system, commit FROM clean WHERE list = 'all'),
+build_lines AS (
+    SELECT regexp_extract(log_path, '{BUILD_LOG}', 1) AS system, regexp_extract(log_path, '{BUILD_LOG}', 2) AS commit,
+           line_no, line
+    FROM commit_logs WHERE regexp_matches(log_path, '{BUILD_LOG}')),
+summaries AS (
+    SELECT system, commit, arg_max(line, line_no) FILTER (WHERE regexp_matches(line, '{BUILD_SUMMARY}')) AS summary
+    FROM build_lines GROUP BY ALL),
+build_counts AS (
+    SELECT system, commit, true AS has_log,
+           TRY_CAST(nullif(regexp_extract(summary, '{BUILD_SUMMARY}', 1), '') AS INTEGER) AS success,
+           TRY_CAST(nullif(regexp_extract(summary, '{BUILD_SUMMARY}', 2), '') AS INTEGER) AS error,
+           TRY_CAST(nullif(regexp_extract(summary, '{BUILD_SUMMARY}', 3), '') AS INTEGER) AS empty
+    FROM summaries),
+builds AS (
+    SELECT c.system, c.commit, coalesce(b.has_log, false) AS has_log, b.success, b.error, b.empty,
+           CASE WHEN b.success >= 1 AND b.error = 0 THEN 'success'
+                WHEN b.success >= 1 AND b.error >= 1 THEN 'partial' ELSE 'none' END AS status
+    FROM crawled c LEFT JOIN build_counts b USING (system, commit))
+"""
+
+BUILD_OUTCOMES_SQL = f"WITH {BUILDS_CTE} SELECT system, commit, has_log, success, error, empty, status FROM builds"
+
+FAILURES_CTE = f"""
+failures AS (
+    SELECT regexp_extract(log_path, '{TEST_LOG}', 1) AS commit, regexp_extract(log_path, '{TEST_LOG}', 2) AS variant,
+           line_no,
+           {WS_TRIM.format(x=r"regexp_replace(regexp_replace(line, '[A-Za-z0-9_]+ \[ fail \]', '[ fail ]', 'g'), '\s+', ' ', 'g')")}
+               AS failure
+    FROM commit_logs WHERE regexp_matches(log_path, '{TEST_LOG}') AND contains(line, '{FAIL_TOKEN}'))
+"""
+
+TEST_FAILURES_SQL = f"WITH {FAILURES_CTE} SELECT commit, variant, line_no, failure FROM failures"
+
+_VARIANT_COUNTS = ", ".join(
+    f"count(*) FILTER (WHERE variant = '{v}') AS c{i}" for i, v in enumerate(TEST_VARIANTS))
+_MATCHES = ", ".join(f"bool_and(c{i} = c2) AS m{i}" for i in range(3, len(TEST_VARIANTS)))
+_MATCHING = " + ".join(f"CAST(coalesce(m{i}, true) AS INTEGER)" for i in range(3, len(TEST_VARIANTS)))
+
+REGRESSIONS_CTE = f"""
+{FAILURES_CTE},
+tested AS (SELECT DISTINCT regexp_extract(log_path, '{TEST_LOG}', 1) AS commit FROM commit_logs
+           WHERE regexp_matches(log_path, '{TEST_LOG}')),
+per_failure AS (SELECT commit, failure, {_VARIANT_COUNTS} FROM failures GROUP BY commit, failure),
+per_commit AS (
+    SELECT commit, bool_or(c0 <> c1) AS diff, bool_or(c0 > 0 OR c1 > 0) AS any_fail, {_MATCHES}
+    FROM per_failure GROUP BY commit),
+regressions AS (
+    SELECT t.commit,
+           CASE WHEN coalesce(diff, false) THEN 'FAIL_DIFF' WHEN coalesce(any_fail, false) THEN 'FAIL'
+                ELSE 'SUCCESS' END AS old_new,
+           CAST({_MATCHING} AS INTEGER) AS variants_matching,
+           {_MATCHING} = {len(PATCH_VARIANTS)} AS patch_success
+    FROM tested t LEFT JOIN per_commit USING (commit))
+"""
+
+TEST_REGRESSIONS_SQL = f"WITH {REGRESSIONS_CTE} SELECT commit, old_new, variants_matching, patch_success FROM regressions"
+
+SAMPLES_CTE = f"""
+samples AS (
+    SELECT profile_path, sample_no,
+           regexp_extract(profile_path, '{PROFILE}', 1) AS commit,
+           regexp_extract(profile_path, '{PROFILE}', 2) AS workload,
+           list_transform(
+               list_filter(string_split(block, chr(10))[2:], lambda l: {WS_TRIM.format(x='l')} <> ''),
+               lambda l: regexp_replace(regexp_split_to_array({WS_TRIM.format(x='l')}, '\\s+')[2],
+                                        '\\+0x[0-9a-fA-F]*$', '')) AS frames
+    FROM stack_samples)
+"""
+
+PARSE_STACK_SAMPLES_SQL = f"WITH {SAMPLES_CTE} SELECT profile_path, sample_no, commit, workload, frames FROM samples"
+
+_FIRST = "split_part(block, chr(10), 1)"
+
+PARSED_CTE = f"""
+parsed AS (
+    SELECT object_path, block_no,
+           regexp_extract(object_path, '{DISASSEMBLY}', 1) AS commit,
+           regexp_extract(object_path, '{DISASSEMBLY}', 2) AS side,
+           regexp_replace(regexp_extract(object_path, '{DISASSEMBLY}', 3), '\\.dis$', '') AS object,
+           CASE WHEN regexp_full_match({_FIRST}, '{HEADER}') THEN regexp_extract({_FIRST}, '{HEADER}', 1) END AS symbol,
+           CASE WHEN position(chr(10) IN block) > 0 THEN substr(block, position(chr(10) IN block) + 1) ELSE '' END
+               AS body
+    FROM disassembly),
+parsed_named AS (
+    SELECT *, regexp_replace(regexp_extract(split_part(symbol, '(', 1), '[^ ]*$'), '^[*&]', '') AS function
+    FROM parsed)
+"""
+
+PARSE_DISASSEMBLY_SQL = f"""
+WITH {PARSED_CTE}
+SELECT object_path, block_no, commit, side, object, symbol, function, body FROM parsed_named
+"""
+
+CHANGED_CTE = f"""
+{PARSED_CTE},
+both_sides AS (SELECT commit, object FROM parsed GROUP BY ALL HAVING count(DISTINCT side) = 2),
+bodies AS (
+    SELECT commit, object, side, symbol, string_agg(body, chr(10) ORDER BY block_no) AS text
+    FROM parsed_named JOIN both_sides USING (commit, object)
+    WHERE symbol IS NOT NULL GROUP BY ALL),
+changed AS (
+    SELECT commit, object, symbol,
+           regexp_replace(regexp_extract(split_part(symbol, '(', 1), '[^ ]*$'), '^[*&]', '') AS function,
+           CASE WHEN o.text IS NULL THEN 'added' WHEN n.text IS NULL THEN 'removed'
+                WHEN o.text <> n.text THEN 'changed' END AS change
+    FROM (SELECT * FROM bodies WHERE side = 'old') o
+    FULL JOIN (SELECT * FROM bodies WHERE side = 'new') n USING (commit, object, symbol)
+    WHERE o.text IS NULL OR n.text IS NULL OR o.text <> n.text)
+"""
+
+CHANGED_FUNCTIONS_SQL = f"WITH {CHANGED_CTE} SELECT commit, object, symbol, function, change FROM changed"
+
+SIDES_CTE = f"""
+sides AS (
+    SELECT regexp_extract(object_path, '{DISASSEMBLY}', 1) AS commit,
+           regexp_extract(object_path, '{DISASSEMBLY}', 2) AS side,
+           regexp_extract(object_path, '{DISASSEMBLY}', 3) AS object, block_no, block
+    FROM disassembly WHERE regexp_matches(object_path, '{DISASSEMBLY}'))
+"""
+
+CHANGED_OBJECTS_SQL = f"""
+WITH {SIDES_CTE},
+texts AS (SELECT commit, side, object, string_agg(block, chr(10) ORDER BY block_no) AS text FROM sides GROUP BY ALL)
+SELECT o.commit, o.object
+FROM (SELECT * FROM texts WHERE side = 'old') o JOIN (SELECT * FROM texts WHERE side = 'new') n USING (commit, object)
+WHERE o.text <> n.text
+"""
+
+PATCHED_OBJECT_PAIRS_SQL = f"""
+WITH {SIDES_CTE}
+SELECT commit, object, count(*) FILTER (WHERE side = 'old') AS old_blocks,
+       count(*) FILTER (WHERE side = 'new') AS new_blocks,
+       count(*) FILTER (WHERE side = 'old') > 0 AND count(*) FILTER (WHERE side = 'new') > 0 AS paired
+FROM sides GROUP BY commit, object
+"""
+
+REACH_CTE = f"""
+{CHANGED_CTE}, {SAMPLES_CTE},
+funcs AS (SELECT DISTINCT commit, function FROM changed),
+profiles AS (SELECT DISTINCT commit, profile_path FROM samples),
+leaves AS (
+    SELECT profile_path, frames[1] AS function, count(*) AS samples,
+           count(*) FILTER (WHERE list_contains(frames[2:], '{DISPATCHER}')) AS under_parent
+    FROM samples WHERE frames[1] IS NOT NULL GROUP BY ALL),
+reach AS (
+    SELECT f.commit, f.function, p.profile_path, coalesce(l.samples, 0) AS samples,
+           coalesce(l.under_parent, 0) AS under_parent
+    FROM funcs f JOIN profiles p USING (commit)
+    LEFT JOIN leaves l ON l.profile_path = p.profile_path AND l.function = f.function),
+reach_status AS (
+    SELECT *, CASE WHEN samples = 0 THEN 'NOT_EXECUTED' WHEN under_parent = samples THEN 'SIBLING'
+                   WHEN under_parent = 0 THEN 'NO_SIBLING' ELSE 'SIBLING_AND_MORE' END AS status
+    FROM reach),
+commit_reach AS (
+    SELECT commit,
+           string_agg(status, '-' ORDER BY CASE status WHEN 'SIBLING' THEN 0 WHEN 'SIBLING_AND_MORE' THEN 1
+                                                      WHEN 'NOT_EXECUTED' THEN 2 ELSE 3 END) AS statuses,
+           bool_or(status IN ('SIBLING', 'SIBLING_AND_MORE')) AS selected
+    FROM (SELECT DISTINCT commit, status FROM reach_status) GROUP BY commit)
+"""
+
+STACK_REACHABILITY_SQL = f"""
+WITH {REACH_CTE}
+SELECT commit, function, profile_path, samples, under_parent, status FROM reach_status
+"""
+
+COMMIT_REACHABILITY_SQL = f"WITH {REACH_CTE} SELECT commit, statuses, selected FROM commit_reach"
+
+COMMIT_TRIAGE_SQL = f"""
+WITH {BUILDS_CTE}, {REGRESSIONS_CTE}, {REACH_CTE.replace('WITH', '')}
+SELECT b.system, b.commit, b.status AS build_status, r.patch_success, c.statuses,
+       coalesce(c.selected, false) AS selected, b.status = 'success' AND coalesce(c.selected, false) AS usable
+FROM builds b LEFT JOIN regressions r USING (commit) LEFT JOIN commit_reach c USING (commit)
+"""

@@ -425,3 +425,13 @@ def validate_store(spark: SparkSession, root: str, out: str | None = None) -> Da
     if out:
         table.write.mode("errorifexists").parquet(f"{out}/violations")
     return table
+
+
+# Reference SQL (DuckDB, over the raw tables as views) for the jobs composed here.
+
+LATENCY_BREAKDOWN_SQL = f"""
+WITH {events.EVENTS_CTE}, {events.SWITCH_CTE}, {events.PHASES_CTE}, {fork.AS_COST_CTE}
+SELECT suite AS source, phase, min_ms, max_ms FROM phases
+UNION ALL
+SELECT 'redis', 'as_new', min_ms, max_ms FROM as_cost WHERE trials > 0
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from patchlens.operators import events, markers, requests, runs
+from patchlens.operators import artifacts, events, figures, fork, markers, quality, requests, rollout, runs, sync, triage
 from patchlens.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -38,11 +38,64 @@ CASES = [
     (jobs.page_table_class, events.PAGE_TABLE_CLASS_SQL),
     (jobs.load_redis_patch_times, events.LOAD_REDIS_PATCH_TIMES_SQL),
     (jobs.migration_span, events.MIGRATION_SPAN_SQL),
+    (jobs.latency_breakdown, jobs.LATENCY_BREAKDOWN_SQL),
+    (jobs.sync_time_distribution, sync.SYNC_TIME_DISTRIBUTION_SQL),
+    (jobs.sync_time_box_stats, sync.SYNC_TIME_BOX_STATS_SQL),
+    (jobs.sync_time_whiskers, sync.SYNC_TIME_WHISKERS_SQL),
+    (jobs.finished_extremes, sync.FINISHED_EXTREMES_SQL),
+    (jobs.deadlock_summary, sync.DEADLOCK_SUMMARY_SQL),
+    (jobs.thread_block_intervals, sync.THREAD_BLOCK_INTERVALS_SQL),
+    (jobs.throughput_timeline, figures.THROUGHPUT_TIMELINE_SQL),
+    (jobs.throughput_range, figures.THROUGHPUT_RANGE_SQL),
+    (jobs.throughput_overview, figures.THROUGHPUT_OVERVIEW_SQL),
+    (jobs.peak_requests, figures.PEAK_REQUESTS_SQL),
+    (jobs.worker_timeline, figures.WORKER_TIMELINE_SQL),
+    (jobs.load_patch_files, artifacts.LOAD_PATCH_FILES_SQL),
+    (jobs.load_patch_sections, artifacts.LOAD_PATCH_SECTIONS_SQL),
+    (jobs.artifact_footprint, artifacts.ARTIFACT_FOOTPRINT_SQL),
+    (jobs.patch_cost_by_size, artifacts.PATCH_COST_BY_SIZE_SQL),
+    (jobs.size_time_trend, artifacts.SIZE_TIME_TREND_SQL),
+    (jobs.load_fork_trials, fork.LOAD_FORK_TRIALS_SQL),
+    (jobs.action_stall, fork.ACTION_STALL_SQL),
+    (jobs.stall_vs_memory, fork.STALL_VS_MEMORY_SQL),
+    (jobs.request_start_gaps, fork.REQUEST_START_GAPS_SQL),
+    (jobs.address_space_cost_range, fork.ADDRESS_SPACE_COST_RANGE_SQL),
+    (jobs.load_rollout_trace, rollout.LOAD_ROLLOUT_TRACE_SQL),
+    (jobs.trim_percentile_band, rollout.TRIM_PERCENTILE_BAND_SQL),
+    (jobs.version_rollout, rollout.VERSION_ROLLOUT_SQL),
+    (jobs.clean_commit_lists, triage.CLEAN_COMMIT_LISTS_SQL),
+    (jobs.commit_funnel, triage.COMMIT_FUNNEL_SQL),
+    (jobs.commit_list_drift, triage.COMMIT_LIST_DRIFT_SQL),
+    (jobs.order_commits_by_history, triage.ORDER_COMMITS_BY_HISTORY_SQL),
+    (jobs.build_outcomes, triage.BUILD_OUTCOMES_SQL),
+    (jobs.test_failures, triage.TEST_FAILURES_SQL),
+    (jobs.test_regressions, triage.TEST_REGRESSIONS_SQL),
+    (jobs.parse_stack_samples, triage.PARSE_STACK_SAMPLES_SQL),
+    (jobs.parse_disassembly, triage.PARSE_DISASSEMBLY_SQL),
+    (jobs.changed_functions, triage.CHANGED_FUNCTIONS_SQL),
+    (jobs.changed_objects, triage.CHANGED_OBJECTS_SQL),
+    (jobs.patched_object_pairs, triage.PATCHED_OBJECT_PAIRS_SQL),
+    (jobs.stack_reachability, triage.STACK_REACHABILITY_SQL),
+    (jobs.commit_reachability, triage.COMMIT_REACHABILITY_SQL),
+    (jobs.commit_triage, triage.COMMIT_TRIAGE_SQL),
+    (jobs.validate_store, quality.VALIDATE_STORE_SQL),
 ]
 
+# The commit triage tables are richest at sf0.1 (the smaller copies log no failing test).
+TRIAGE = [
+    c for c in CASES if c[1] in {
+        triage.TEST_FAILURES_SQL, triage.TEST_REGRESSIONS_SQL, triage.COMMIT_TRIAGE_SQL, triage.COMMIT_LIST_DRIFT_SQL,
+        triage.STACK_REACHABILITY_SQL, triage.BUILD_OUTCOMES_SQL, triage.CHANGED_FUNCTIONS_SQL}]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     assert_same_rows(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("job,sql", TRIAGE, ids=[c[0].__name__ for c in TRIAGE])
+def test_triage_matches_reference_sql_at_larger_scale(spark, data_dir, job, sql):
+    root = os.path.join(data_dir, "sf0.1")
+    assert_same_rows(job(spark, root), root, sql)
