@@ -416,6 +416,39 @@ def commit_triage(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return table
 
 
+# Store
+
+def load_new_runs(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Add the runs not yet in ``store`` in one atomic batch; returns the store's run table."""
+    from patchlens.plans import store as st
+
+    runs_table = st.load_new_runs(spark, _t(spark, root), store)
+    return runs_table.select("run_path", "run_success", "experiment_name", "experiment_commit", "patch_time_s",
+                             "patch_every_s")
+
+
+def merge_suite_stores(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Load each suite into its own store below ``work``, merge them into ``work/merged``.
+
+    Returns the merged store's row count per table and run_path. The suite
+    names are collected on the driver (one row per suite).
+    """
+    from patchlens.functions.columns import segment
+    from patchlens.plans import store as st
+    from patchlens.session import scratch_path
+
+    work = work or scratch_path(spark, "merge")
+    t = _t(spark, root)
+    suites = [r[0] for r in t.run_manifests.select(segment("run_path", 1)).distinct().collect()]
+    stores = []
+    for suite in sorted(suites):
+        path = f"{work}/suites/{suite}"
+        st.load_runs(spark, st.suite_slice(t, suite), path)
+        stores.append(path)
+    st.merge_stores(spark, stores, f"{work}/merged")
+    return st.store_row_counts(spark, f"{work}/merged")
+
+
 # Quality
 
 def validate_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
