@@ -449,6 +449,22 @@ def merge_suite_stores(spark: SparkSession, root: str, work: str | None = None)
     return st.store_row_counts(spark, f"{work}/merged")
 
 
+# Streams
+
+def stream_request_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Ingest the request table as a stream into a latencies table; returns what it committed."""
+    from patchlens.streaming import requests as streaming
+
+    return streaming.stream_request_ingest(spark, root, work)
+
+
+def stream_bucket_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Per-run counts in 100 ms slots, maintained while request rows stream in."""
+    from patchlens.streaming import requests as streaming
+
+    return streaming.stream_bucket_counts(spark, root, work)
+
+
 # Quality
 
 def validate_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from patchlens.functions.columns import parent_path, segment
 from patchlens.operators import artifacts, events, markers, requests, runs
+from patchlens.session import checkpoint_root
 from patchlens.sources.tables import SCHEMAS, Tables
 
 FACT_TABLES = ["benchmark", "latencies", "benchmark_log_warmup", "benchmark_log_done", "patch_file", "patch_elf"]
@@ -64,7 +65,10 @@ def build_tables(tables: Tables) -> dict[str, DataFrame]:
     latencies, _ = requests.load_request_log(tables.request_log, tables.marker_log)
     worker = markers.worker_markers(tables.marker_log)
     sections = artifacts.patch_sections(tables.patch_objects, manifests)
-    parsed = events.with_run_path(events.parse_events(tables.event_log))
+    # The twelve event tables are projections of one parse; cut its lineage
+    # so the log is read and parsed once, not once per table.
+    checkpoint_root(tables.spark)
+    parsed = events.with_run_path(events.parse_events(tables.event_log)).checkpoint()
     out = {
         "run": run_table,
         "benchmark": markers.benchmark_windows(tables.marker_log, configs),
@@ -173,3 +177,28 @@ def suite_slice(tables: Tables, suite: str) -> Tables:
 
 def raw_table_names() -> list[str]:
     return list(SCHEMAS)
+
+
+# Reference SQL (DuckDB, over the raw tables as views): rows per table and
+# run_path of a full load of every run, which is what a merge of per-suite
+# stores must hold.
+
+def _counted(name: str, sql: str, where: str = "TRUE", run_path: str = "run_path") -> str:
+    return (f"SELECT '{name}' AS table_name, {run_path} AS run_path, count(*) AS row_count "
+            f"FROM ({sql}) WHERE {where} GROUP BY ALL")
+
+
+_EVENT_TABLE_CASE = "CASE kind " + " ".join(f"WHEN '{k}' THEN '{t}'" for k, t in events.EVENT_TABLES.items()) + " END"
+
+STORE_ROW_COUNTS_SQL = "\nUNION ALL\n".join([
+    _counted("run", runs.LOAD_RUN_CATALOG_SQL),
+    _counted("benchmark", markers.LOAD_BENCHMARK_WINDOWS_SQL),
+    _counted("latencies", requests.LOAD_REQUEST_LOG_SQL),
+    _counted("benchmark_log_warmup", markers.LOAD_WORKER_MARKERS_SQL, "phase = 'warmup'"),
+    _counted("benchmark_log_done", markers.LOAD_WORKER_MARKERS_SQL, "phase = 'done'"),
+    _counted("patch_file", artifacts.LOAD_PATCH_FILES_SQL),
+    _counted("patch_elf", artifacts.LOAD_PATCH_SECTIONS_SQL, "owner LIKE '%/%'", "owner"),
+    f"SELECT {_EVENT_TABLE_CASE} AS table_name, regexp_extract(log_path, '^(.*)/[^/]*$', 1) AS run_path, "
+    f"count(*) AS row_count FROM ({events.LOAD_EVENT_TABLES_SQL}) WHERE log_path LIKE '%{events.RUNTIME_LOG}' "
+    "GROUP BY ALL",
+])

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchlens.functions.columns import floor_div, recorded, whole_micros
-from patchlens.operators.markers import run_starts
-from patchlens.operators.requests import REQUEST_COLUMNS
+from patchlens.operators.markers import STARTS_CTE, run_starts
+from patchlens.operators.requests import LOAD_REQUEST_LOG_SQL, RECORDED_SQL, REQUEST_COLUMNS
 from patchlens.plans.store import _exists
 from patchlens.sources.tables import read_table, stream_table
 
@@ -134,3 +134,19 @@ def stream_bucket_counts(spark: SparkSession, root: str, work: str | None = None
     work = work or scratch_path(spark, "stream-buckets")
     start_bucket_counts(spark, root, f"{work}/out", f"{work}/checkpoint")
     return read_bucket_counts(spark, f"{work}/out")
+
+
+# Reference SQL (DuckDB, over the raw tables as views): once the stream has
+# consumed the whole table, each job's result equals its batch query.
+
+STREAM_REQUEST_INGEST_SQL = LOAD_REQUEST_LOG_SQL
+
+STREAM_BUCKET_COUNTS_SQL = f"""
+WITH {STARTS_CTE}
+SELECT r.run_path,
+       CAST(floor(CAST(round((r.start_time_us - s.start) * 1000000) AS BIGINT) / 100000) AS BIGINT) AS slot,
+       count(*) AS requests
+FROM request_log r JOIN starts s USING (run_path)
+WHERE {RECORDED_SQL}
+GROUP BY ALL
+"""
