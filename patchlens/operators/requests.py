@@ -16,6 +16,7 @@ from patchlens.functions.columns import unwrap_uint32
 from patchlens.operators.markers import (
     BOUNDS_CTE, DONE, STARTS_CTE, UNWRAPPED, WARMUP, WARMUP_DONE, WORKER_LINE, run_bounds, run_starts,
 )
+from patchlens.operators.quantiles import exact_quantiles
 
 REQUEST_COLUMNS = [
     "run_path", "transaction_type", "transaction_name", "start_time_us", "latency_us", "worker_id", "phase_id",
@@ -104,38 +105,29 @@ def request_buckets(requests: DataFrame, markers: DataFrame, gap_us: int = 100_0
 def latency_summary(requests: DataFrame, markers: DataFrame) -> DataFrame:
     """A load tool's summary per run: rate, mean, min, p50, p95, p99 and max latency."""
     d = F.col("duration_s")
-    stats = recorded_requests(requests).groupBy("run_path").agg(
+    recorded_rows = recorded_requests(requests)
+    stats = recorded_rows.groupBy("run_path").agg(
         F.count(F.lit(1)).alias("requests"),
         F.avg("latency_us").alias("mean_us"),
         F.min("latency_us").alias("min_us"),
-        F.percentile("latency_us", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("p"),
         F.max("latency_us").alias("max_us"),
     )
+    quantiles = exact_quantiles(recorded_rows, ["run_path"], "latency_us",
+                                {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}).drop("n")
     bounds = run_bounds(markers).select("run_path", "duration_s")
-    return stats.join(bounds, "run_path", "left").select(
-        "run_path",
-        "requests",
-        F.when(d > 0, F.col("requests") / d).alias("rate"),
-        "mean_us",
-        "min_us",
-        F.col("p")[0].alias("p50_us"),
-        F.col("p")[1].alias("p95_us"),
-        F.col("p")[2].alias("p99_us"),
-        "max_us",
+    return stats.join(quantiles, "run_path").join(bounds, "run_path", "left").select(
+        "run_path", "requests", F.when(d > 0, F.col("requests") / d).alias("rate"),
+        "mean_us", "min_us", "p50_us", "p95_us", "p99_us", "max_us",
     )
 
 
 def tail_threshold(requests: DataFrame, q: float = TAIL_QUANTILE) -> DataFrame:
-    """Exact, linearly interpolated ``q`` quantile of latency per run.
+    """Exact, linearly interpolated ``q`` quantile of latency per run, over the whole run.
 
-    ``percentile`` aggregates partially on the map side into value counts, so
-    a run's rows are never gathered; only its distinct latencies meet in the
-    final merge.
+    Computed by ranks over range-partitioned distinct values, so the largest
+    run is spread over many tasks instead of merged in one.
     """
-    return recorded_requests(requests).groupBy("run_path").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("latency_us", F.lit(q)).alias("threshold_us"),
-    )
+    return exact_quantiles(recorded_requests(requests), ["run_path"], "latency_us", {"threshold_us": q})
 
 
 def tail_threshold_approx(requests: DataFrame, q: float = TAIL_QUANTILE, accuracy: int = 50_000) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchlens.operators.events import patch_cycles
+from patchlens.operators.quantiles import exact_quantiles
 
 ROLLOUT_COLUMNS = ["trace_path", "start", "end", "latency_ms", "version", "worker"]
 
@@ -23,11 +24,10 @@ def rollout_trace(requests: DataFrame) -> DataFrame:
 
 def trim_percentile_band(requests: DataFrame, lo: float = 0.1, hi: float = 0.9) -> DataFrame:
     """Rows whose latency lies between the trace's ``lo`` and ``hi`` quantiles, inclusive."""
-    band = requests.groupBy("trace_path").agg(
-        F.percentile("latency_ms", F.array(F.lit(lo), F.lit(hi))).alias("_b"))
+    band = exact_quantiles(requests, ["trace_path"], "latency_ms", {"_lo": lo, "_hi": hi}).drop("n")
     return (
         requests.join(band, "trace_path")
-        .filter((F.col("latency_ms") >= F.col("_b")[0]) & (F.col("latency_ms") <= F.col("_b")[1]))
+        .filter((F.col("latency_ms") >= F.col("_lo")) & (F.col("latency_ms") <= F.col("_hi")))
         .select(*ROLLOUT_COLUMNS)
     )
 

@@ -14,6 +14,7 @@ from patchlens.functions.columns import parent_path
 from patchlens.functions.labels import with_labels
 from patchlens.operators.events import EVENTS_CTE, RUN_EVENTS_CTE, of_kind, with_run_path
 from patchlens.operators.markers import STARTS_CTE, TRIGGER_LINE, first_triggers, run_starts
+from patchlens.operators.quantiles import exact_quantiles
 from patchlens.operators.runs import LABELS_CTE
 
 SYNC_GROUP = ["commit", "workload", "strategy", "pool_size"]
@@ -53,17 +54,10 @@ def sync_time_distribution(events: DataFrame, manifests: DataFrame) -> DataFrame
     )
 
 
-def _quartiles(value: str) -> list[Column]:
-    p = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return [p.alias("_q")]
-
-
 def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier count per group."""
     q = (
-        df.groupBy(*keys)
-        .agg(F.count(F.col(value)).alias("n"), *_quartiles(value))
-        .select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+        exact_quantiles(df, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
         .withColumn("_lo", F.col("q1") - F.lit(WHISKER_IQR) * (F.col("q3") - F.col("q1")))
         .withColumn("_hi", F.col("q3") + F.lit(WHISKER_IQR) * (F.col("q3") - F.col("q1")))
     )
@@ -85,13 +79,12 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def whisker_limits(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Axis limits: whisker limits clipped to the data range (need not be data values)."""
-    q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)))
-    agg = df.groupBy(*keys).agg(q.alias("_q"), F.min(value).alias("_min"), F.max(value).alias("_max"))
-    iqr = F.col("_q")[1] - F.col("_q")[0]
+    agg = exact_quantiles(df, keys, value, {"_min": 0.0, "_q1": 0.25, "_q3": 0.75, "_max": 1.0})
+    iqr = F.col("_q3") - F.col("_q1")
     return agg.select(
         *keys,
-        F.greatest(F.col("_min"), F.col("_q")[0] - F.lit(WHISKER_IQR) * iqr).alias("lower_limit"),
-        F.least(F.col("_max"), F.col("_q")[1] + F.lit(WHISKER_IQR) * iqr).alias("upper_limit"),
+        F.greatest(F.col("_min"), F.col("_q1") - F.lit(WHISKER_IQR) * iqr).alias("lower_limit"),
+        F.least(F.col("_max"), F.col("_q3") + F.lit(WHISKER_IQR) * iqr).alias("upper_limit"),
     )
 
 
