@@ -169,6 +169,21 @@ def store_row_counts(spark: SparkSession, store: str) -> DataFrame:
     return counts
 
 
+def query_store(spark: SparkSession, store: str, sql: str, **args) -> DataFrame:
+    """Run parameterised SQL over a store's committed tables.
+
+    Every table of the store is visible under its own name (``run``,
+    ``latencies``, ``wf_log_finished``, ...); ``args`` bind named parameters
+    (``:name`` in the SQL) as literals, so values are never spliced into
+    the text. The store is only read.
+    """
+    for name in STORE_TABLES:
+        df = read_store_table(spark, store, name)
+        if df is not None:
+            df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or None)
+
+
 def suite_slice(tables: Tables, suite: str) -> Tables:
     """The raw tables of one suite (first path segment of run_path or log_path)."""
     keys = tables.run_manifests.filter(segment("run_path", 1) == suite).select("run_path")
