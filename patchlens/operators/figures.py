@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from patchlens.functions.labels import BASELINE, GLOBAL_Q, LOCAL_Q
 from patchlens.operators.events import with_run_path, of_kind
 from patchlens.operators.requests import (
-    EXTREME, request_buckets, request_intervals, requests_around_patch, sample_requests, split_tail,
+    SAMPLE_RATE, SAMPLED_COLUMNS, request_buckets, request_intervals, requests_around_patch, sampled,
     tail_threshold, throughput_per_run,
 )
 from patchlens.operators.requests import AROUND_CTE, BUCKETS_CTE, INTERVAL_ROWS_CTE, THROUGHPUT_PER_RUN_SQL
@@ -78,62 +78,73 @@ def throughput_overview(requests: DataFrame, markers: DataFrame, manifests: Data
 
 def peak_requests(requests: DataFrame, markers: DataFrame, manifests: DataFrame,
                   band_s: float = CUTOUT_BAND_S) -> DataFrame:
-    """Requests with the group's largest latency near the patch, ties kept.
+    """Requests with the group's largest latency near the patch, ties kept."""
+    runs = labelled_runs(manifests).filter(~F.col("is_big")).select(
+        "run_path", "commit", "thread_model", "workload", "strategy")
+    near = requests_around_patch(requests, markers, manifests, band_s).join(runs, "run_path")
+    return group_peaks(near).select(*PEAK_GROUP, "run_path", "time_s", "latency_us", "worker_id")
+
+
+def group_peaks(near: DataFrame) -> DataFrame:
+    """Rows of ``near`` whose latency equals the largest of their ``PEAK_GROUP``.
 
     The group maximum is a partial aggregate joined back null-safely, so a
     large group is never gathered into one task.
     """
-    runs = labelled_runs(manifests).filter(~F.col("is_big")).drop("patch_time_s")
-    near = requests_around_patch(requests, markers, manifests, band_s).join(runs, "run_path")
     peaks = near.groupBy(*PEAK_GROUP).agg(F.max("latency_us").alias("_peak"))
-    return (
-        _null_safe_join(near, peaks, PEAK_GROUP)
-        .filter(F.col("latency_us") == F.col("_peak"))
-        .select(*PEAK_GROUP, "run_path", "time_s", "latency_us", "worker_id")
-    )
+    return _null_safe_join(near, peaks, PEAK_GROUP).filter(F.col("latency_us") == F.col("_peak")).drop("_peak")
 
 
 def latency_cutout(requests: DataFrame, markers: DataFrame, manifests: DataFrame, events: DataFrame,
-                   band_s: float = CUTOUT_BAND_S, rate: float = 0.001) -> DataFrame:
+                   band_s: float = CUTOUT_BAND_S, rate: float = SAMPLE_RATE) -> DataFrame:
     """Rows of the tail-latency figure near the patch of each successful, non-big run.
 
     ``part`` tells the row kind: 'tail' (every extreme request), 'sample' (a
-    reproducible ``rate`` sample of the standard requests), 'peak' (group
-    peaks) and 'span' (how long patching held threads, one row per run or
-    finished event, in ms). Thresholds use the whole run; the band is cut
-    afterwards.
+    reproducible ``rate`` sample of the standard requests, decided as in
+    ``sample_requests``), 'peak' (group peaks) and 'span' (how long patching
+    held threads, one row per run or finished event, in ms). Thresholds use
+    the whole run; the band is cut afterwards.
+
+    The requests in the band are read once for the rows they give: each
+    request meets its run's threshold and its group's peak (each a small
+    table of one row per run or group) and yields a tail or sample row, a
+    peak row, both or neither. No request is matched against another.
     """
     from patchlens.operators.events import migration_span
 
-    runs = labelled_runs(manifests).filter(~F.col("is_big"))
-    thresholds = tail_threshold(requests)
-    labelled = split_tail(requests, thresholds=thresholds)
-    near = requests_around_patch(requests, markers, manifests, band_s).select(
-        "run_path", "start_time_us", "latency_us", "worker_id", "transaction_name", "time_s")
-    keys = ["run_path", "start_time_us", "latency_us", "worker_id", "transaction_name"]
-    tail = labelled.filter(F.col("class") == EXTREME).drop("class")
-    sample = sample_requests(requests, rate=rate, labelled=labelled)
-    # Both sides are restricted to the band by a semi join on the full row value.
-    tail_rows = _null_safe_semi(near, tail, keys).withColumn("part", F.lit("tail"))
-    sample_rows = _null_safe_semi(near, sample, keys).withColumn("part", F.lit("sample"))
-    peak_rows = peak_requests(requests, markers, manifests, band_s).select(
-        "run_path", F.lit(None).cast("double").alias("start_time_us"), "latency_us", "worker_id",
-        F.lit(None).cast("string").alias("transaction_name"), "time_s", F.lit("peak").alias("part"))
-    span_rows = migration_span(events, manifests).select(
+    labels = ["commit", "thread_model", "workload", "strategy"]
+    runs = labelled_runs(manifests).filter(~F.col("is_big")).select("run_path", *labels)
+    thresholds = tail_threshold(requests).select("run_path", "threshold_us")
+    near = requests_around_patch(requests, markers, manifests, band_s).join(runs, "run_path")
+    peaks = near.groupBy(*PEAK_GROUP).agg(F.max("latency_us").alias("_peak"))
+    latency = F.col("latency_us")
+    parts = F.filter(
+        F.array(
+            F.when(latency >= F.col("threshold_us"), F.lit("tail")).when(sampled(SAMPLED_COLUMNS, rate), F.lit("sample")),
+            F.when(latency == F.col("_peak"), F.lit("peak")),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    is_peak = F.col("part") == F.lit("peak")
+    request_rows = (
+        _null_safe_join(near, peaks, PEAK_GROUP)
+        .join(thresholds, "run_path")
+        .select("*", F.explode(parts).alias("part"))
+        .select(
+            "run_path",
+            F.when(~is_peak, F.col("start_time_us")).alias("start_time_us"),
+            "latency_us", "worker_id",
+            F.when(~is_peak, F.col("transaction_name")).alias("transaction_name"),
+            "time_s", "part", *labels, "patch_time_s",
+        )
+    )
+    span_rows = migration_span(events, manifests).join(
+        labelled_runs(manifests).filter(~F.col("is_big")).select("run_path", *labels, "patch_time_s"), "run_path"
+    ).select(
         "run_path", F.lit(None).cast("double").alias("start_time_us"), F.col("span_ms").alias("latency_us"),
         F.lit(None).cast("int").alias("worker_id"), F.lit(None).cast("string").alias("transaction_name"),
-        F.lit(None).cast("double").alias("time_s"), F.lit("span").alias("part"))
-    rows = tail_rows.unionByName(sample_rows).unionByName(peak_rows).unionByName(span_rows)
-    return rows.join(runs.select("run_path", "commit", "thread_model", "workload", "strategy", "patch_time_s"), "run_path")
-
-
-def _null_safe_semi(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left_semi")
+        F.lit(None).cast("double").alias("time_s"), F.lit("span").alias("part"), *labels, "patch_time_s")
+    return request_rows.unionByName(span_rows)
 
 
 def worker_timeline(requests: DataFrame, markers: DataFrame, events: DataFrame, manifests: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ one task) and joins per-run results, one row per run, back onto requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchlens.functions.columns import floor_div, recorded, whole_micros
@@ -27,6 +27,9 @@ TAIL_QUANTILE = 0.9995
 SAMPLE_RATE = 0.001
 SAMPLE_SEED = 20240101
 
+# The request values a sampling decision depends on.
+SAMPLED_COLUMNS = ["run_path", "start_time_us", "latency_us", "worker_id", "transaction_name"]
+
 EXTREME = "Extreme Latency"
 STANDARD = "Standard Latency"
 
@@ -162,17 +165,25 @@ def hash_sample(df: DataFrame, rate: float, seed: int = SAMPLE_SEED, columns: li
     [0, 1) and compared with the rate, so identical rows share the decision
     and reruns or repartitioning keep the same rows.
     """
-    cols = columns or df.columns
-    u = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
-    return df.filter(u < F.lit(rate))
+    return df.filter(sampled(columns or df.columns, rate, seed))
+
+
+def sampled(columns: list[str], rate: float, seed: int = SAMPLE_SEED) -> Column:
+    """True for a ``rate`` share of row values: their seeded 64-bit hash mapped to [0, 1)."""
+    u = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    return u < F.lit(rate)
 
 
 def sample_requests(requests: DataFrame, rate: float = SAMPLE_RATE, seed: int = SAMPLE_SEED,
                     labelled: DataFrame | None = None) -> DataFrame:
-    """A reproducible ``rate`` sample of the standard-latency requests."""
+    """A reproducible ``rate`` sample of the standard-latency requests.
+
+    The decision hashes the values of ``SAMPLED_COLUMNS``, so a request is
+    sampled the same way wherever it appears.
+    """
     labelled = split_tail(requests) if labelled is None else labelled
     body = labelled.filter(F.col("class") == STANDARD).drop("class")
-    return hash_sample(body, rate, seed)
+    return hash_sample(body, rate, seed, SAMPLED_COLUMNS)
 
 
 def requests_around_patch(requests: DataFrame, markers: DataFrame, manifests: DataFrame, band_s: float = 1.5) -> DataFrame:
