@@ -154,18 +154,28 @@ def worker_timeline(requests: DataFrame, markers: DataFrame, events: DataFrame,
     req = request_intervals(requests, markers).select(
         "run_path", F.lit("request").alias("kind"), "phase", "worker",
         (F.col("start_min") * F.lit(60.0)).alias("start_s"), (F.col("end_min") * F.lit(60.0)).alias("end_s"))
+    # Blocked intervals keep every copy, windows one per run and window. Both
+    # come from one pass over the block rows: counted per distinct value,
+    # then blocked values are repeated by their count.
     blocks = thread_block_intervals(events, markers, manifests)
-    blocked = blocks.filter(F.col("thread_id").isNotNull()).select(
-        "run_path", F.lit("blocked").alias("kind"), F.lit(None).cast("string").alias("phase"),
-        F.col("thread_id").alias("worker"), F.col("reach_s").alias("start_s"), F.col("resume_s").alias("end_s"))
-    windows = (
-        blocks.filter(F.col("window_start_s").isNotNull() | F.col("window_end_s").isNotNull())
-        .select("run_path", F.col("window_start_s").alias("start_s"), F.col("window_end_s").alias("end_s"))
-        .distinct()
-        .select("run_path", F.lit("window").alias("kind"), F.lit(None).cast("string").alias("phase"),
-                F.lit(None).cast("int").alias("worker"), "start_s", "end_s")
+    has_window = F.col("window_start_s").isNotNull() | F.col("window_end_s").isNotNull()
+    block_rows = (
+        blocks.select("run_path", F.explode(F.filter(F.array(
+            F.when(F.col("thread_id").isNotNull(), F.struct(
+                F.lit("blocked").alias("kind"), F.col("thread_id").alias("worker"),
+                F.col("reach_s").alias("start_s"), F.col("resume_s").alias("end_s"))),
+            F.when(has_window, F.struct(
+                F.lit("window").alias("kind"), F.lit(None).cast("int").alias("worker"),
+                F.col("window_start_s").alias("start_s"), F.col("window_end_s").alias("end_s"))),
+        ), lambda x: x.isNotNull())).alias("r"))
+        .select("run_path", "r.*")
+        .groupBy("run_path", "kind", "worker", "start_s", "end_s")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.when(F.col("kind") == "window", F.lit(1))
+                                                      .otherwise(F.col("_n").cast("int")))))
+        .select("run_path", "kind", F.lit(None).cast("string").alias("phase"), "worker", "start_s", "end_s")
     )
-    return req.unionByName(blocked).unionByName(windows).join(runs, "run_path").select(
+    return req.unionByName(block_rows).join(runs, "run_path").select(
         "run_path", "strategy", "workload", "thread_model", "kind", "phase", "worker", "start_s", "end_s")
 
 

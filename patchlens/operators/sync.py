@@ -148,42 +148,38 @@ def thread_block_intervals(events: DataFrame, markers: DataFrame, manifests: Dat
     ``migrated``, global runs at ``finished``. Baselines and runs without
     events keep one row of NULLs.
     """
-    runs = labelled_runs(manifests).filter(F.col("patch_every_s").isNull())
+    runs = labelled_runs(manifests).filter(F.col("patch_every_s").isNull()).select("run_path", "strategy", "global")
     p = (
         run_starts(markers).join(first_triggers(markers), "run_path")
-        .select("run_path", (F.col("trigger_time") - F.col("start")).alias("p"))
+        .select(F.col("run_path").alias("_pr"), (F.col("trigger_time") - F.col("start")).alias("p"))
     )
     ev = with_run_path(events)
     reach = of_kind(ev, "reach-quiescence-point").filter(
         F.col("thread_id").between(threads[0], threads[1])
-    ).select("run_path", "thread_id", F.col("duration_ms").alias("reach_ms"))
-    finished = of_kind(ev, "finished").select("run_path", F.col("duration_ms").alias("finished_ms"))
-    migrated = of_kind(ev, "migrated").select("run_path", "thread_id", F.col("duration_ms").alias("migrated_ms"))
-    base = runs.filter(F.col("strategy") != "Baseline").select("run_path", "global")
+    ).select(F.col("run_path").alias("_rr"), "thread_id", F.col("duration_ms").alias("reach_ms"))
+    finished = of_kind(ev, "finished").select(F.col("run_path").alias("_fr"), F.col("duration_ms").alias("finished_ms"))
+    migrated = of_kind(ev, "migrated").select(
+        F.col("run_path").alias("_mr"), F.col("thread_id").alias("_mt"), F.col("duration_ms").alias("migrated_ms"))
+    # Baselines and runs without a reach event keep one row whose thread is
+    # NULL; the later joins leave such a row unmatched, so it stays single.
+    run = F.col("run_path")
     blocks = (
-        base.join(reach, "run_path")
-        .join(finished, "run_path", "left")
-        .join(migrated.withColumnRenamed("run_path", "_mr").withColumnRenamed("thread_id", "_mt"),
-              (F.col("run_path") == F.col("_mr")) & (F.col("thread_id") == F.col("_mt")) & ~F.col("global"), "left")
-        .join(p, "run_path", "left")
+        runs.join(reach, (run == F.col("_rr")) & (F.col("strategy") != "Baseline"), "left")
+        .join(finished, (run == F.col("_fr")) & F.col("thread_id").isNotNull(), "left")
+        .join(migrated, (run == F.col("_mr")) & (F.col("thread_id") == F.col("_mt")) & ~F.col("global"), "left")
+        .join(p, (run == F.col("_pr")) & F.col("thread_id").isNotNull(), "left")
     )
 
     def sec(ms: str) -> Column:
         return F.col("p") + F.col(ms) / F.lit(1000.0)
 
-    rows = blocks.select(
+    return blocks.select(
         "run_path", "thread_id",
         sec("reach_ms").alias("reach_s"),
         F.when(F.col("global"), sec("finished_ms")).when(~F.col("global"), sec("migrated_ms")).alias("resume_s"),
         F.col("p").alias("window_start_s"),
         sec("finished_ms").alias("window_end_s"),
     )
-    empty = runs.select("run_path").join(rows.select("run_path").distinct(), "run_path", "left_anti").select(
-        "run_path",
-        F.lit(None).cast("int").alias("thread_id"),
-        *[F.lit(None).cast("double").alias(c) for c in ("reach_s", "resume_s", "window_start_s", "window_end_s")],
-    )
-    return rows.unionByName(empty)
 
 
 # Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.

@@ -15,6 +15,7 @@ all present or all absent, and a run already committed is never loaded again.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ FACT_TABLES = ["benchmark", "latencies", "benchmark_log_warmup", "benchmark_log_
 STORE_TABLES = ["run", *FACT_TABLES, *events.EVENT_TABLES.values()]
 RUNS_DIR = "_runs"
 COMMITS_DIR = "_commits"
+# Tables of one batch written at the same time.
+WRITE_PARALLELISM = 8
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -83,12 +86,24 @@ def build_tables(tables: Tables) -> dict[str, DataFrame]:
     return out
 
 
-def write_batch(spark: SparkSession, store: str, frames: dict[str, DataFrame], run_paths: DataFrame) -> str:
-    """Append one batch of tables and commit it; returns the batch id."""
+def write_batch(spark: SparkSession, store: str, frames: dict[str, DataFrame], run_paths: DataFrame,
+                parallel: int = WRITE_PARALLELISM) -> str:
+    """Append one batch of tables and commit it; returns the batch id.
+
+    The tables are independent, so up to ``parallel`` of them are written
+    as concurrent Spark jobs; most are small and one job alone would leave
+    the cluster idle. The commit marker is written only after every table
+    has been written, so a failed table leaves the batch invisible.
+    """
     batch = uuid.uuid4().hex
-    for name, df in frames.items():
-        df.write.mode("errorifexists").parquet(f"{store}/{name}/batch_id={batch}")
-    run_paths.select("run_path").distinct().write.mode("errorifexists").parquet(f"{store}/{RUNS_DIR}/batch_id={batch}")
+    writes = {**frames, RUNS_DIR: run_paths.select("run_path").distinct()}
+
+    def write(name: str) -> None:
+        writes[name].write.mode("errorifexists").parquet(f"{store}/{name}/batch_id={batch}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for done in [pool.submit(write, name) for name in writes]:
+            done.result()
     spark.createDataFrame([(batch,)], "committed string").write.mode("errorifexists").parquet(
         f"{store}/{COMMITS_DIR}/batch_id={batch}")
     return batch
