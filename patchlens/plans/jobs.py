@@ -449,6 +449,47 @@ def merge_suite_stores(spark: SparkSession, root: str, work: str | None = None)
     return st.store_row_counts(spark, f"{work}/merged")
 
 
+# The latency report of a store: per experiment and run, the recorded
+# requests at or above a latency floor and the largest latency among them.
+STORE_LATENCY_REPORT = """
+SELECT r.experiment_name, l.run_path, count(*) AS requests, max(l.latency_us) AS max_latency_us
+FROM latencies l JOIN run r USING (run_path)
+WHERE l.latency_us >= :floor_us
+GROUP BY r.experiment_name, l.run_path
+"""
+
+
+def query_store(spark: SparkSession, root: str, sql: str = STORE_LATENCY_REPORT, store: str | None = None,
+                **args) -> DataFrame:
+    """Load every run into a store (a fresh one below the checkpoint folder by default), then run ``sql`` on it.
+
+    ``args`` bind the named parameters of ``sql``; the latency report's
+    ``floor_us`` defaults to 0 (every recorded request).
+    """
+    from patchlens.plans import store as st
+    from patchlens.session import scratch_path
+
+    store = store or scratch_path(spark, "store")
+    st.load_new_runs(spark, _t(spark, root), store)
+    if sql is STORE_LATENCY_REPORT:
+        args = {"floor_us": 0.0, **args}
+    return st.query_store(spark, store, sql, **args)
+
+
+def export_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the throughput timeline as sorted distinct ``;``-separated lines; returns the written lines.
+
+    The lines are what a figure script or a text diff of two runs of the
+    analysis reads.
+    """
+    from patchlens.session import scratch_path
+    from patchlens.sources.reports import export_report as write_report
+
+    out = out or scratch_path(spark, "report")
+    write_report(throughput_timeline(spark, root), out, fmt="lines", sep=";")
+    return spark.read.text(out)
+
+
 # Streams
 
 def stream_request_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -478,6 +519,15 @@ def validate_store(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 # Reference SQL (DuckDB, over the raw tables as views) for the jobs composed here.
 
+# The store's latency report stated over the raw tables: a full load holds
+# the recorded requests and the run catalog, so the report is their join.
+LATENCY_REPORT_FROM_RAW_SQL = f"""
+SELECT r.experiment_name, l.run_path, count(*) AS requests, max(l.latency_us) AS max_latency_us
+FROM ({requests.LOAD_REQUEST_LOG_SQL}) l JOIN ({runs.LOAD_RUN_CATALOG_SQL}) r USING (run_path)
+WHERE l.latency_us >= 0
+GROUP BY r.experiment_name, l.run_path
+"""
+
 LATENCY_BREAKDOWN_SQL = f"""
 WITH {events.EVENTS_CTE}, {events.SWITCH_CTE}, {events.PHASES_CTE}, {fork.AS_COST_CTE}
 SELECT suite AS source, phase, min_ms, max_ms FROM phases

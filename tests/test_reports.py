@@ -9,6 +9,7 @@ import pytest
 from patchlens.plans import jobs
 from patchlens.plans import store as st
 from patchlens.sources.reports import export_report
+from tests.compare import assert_same_rows
 
 
 def _lines(folder: str) -> list[str]:
@@ -48,3 +49,21 @@ def test_query_store_binds_parameters(spark, data_dir, scratch):
     direct = (st.read_store_table(spark, store, "latencies").filter("latency_us >= 1000.0")
               .groupBy("run_path").count().withColumnRenamed("count", "n"))
     assert sorted(counts.collect()) == sorted(direct.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_store_latency_report_matches_the_raw_tables(spark, data_dir, scratch, folder):
+    root = os.path.join(data_dir, folder)
+    report = jobs.query_store(spark, root, store=os.path.join(scratch, "store"))
+    assert_same_rows(report, root, jobs.LATENCY_REPORT_FROM_RAW_SQL)
+
+
+def test_timeline_report_lines_are_the_distinct_timeline_rows(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    out = os.path.join(scratch, "timeline")
+    lines = [r.value for r in jobs.export_report(spark, root, out).collect()]
+    timeline = jobs.throughput_timeline(spark, root)
+    expected = {";".join("" if v is None else str(v) for v in r) for r in timeline.selectExpr(
+        *[f"CAST({c} AS STRING) AS {c}" for c in timeline.columns]).collect()}
+    assert lines == sorted(expected)
+    assert _lines(out) == lines
