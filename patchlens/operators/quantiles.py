@@ -42,11 +42,13 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
-                    pieces: int | None = None) -> DataFrame:
+                    pieces: int | None = None, with_sum: bool = False) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and one column per name in ``probs``.
 
     ``pieces`` is the number of range partitions the distinct values are cut
-    into (default: ``spark.sql.shuffle.partitions``).
+    into (default: ``spark.sql.shuffle.partitions``). With ``with_sum`` a
+    ``sum`` column (of the values, as double) is added, so a mean needs no
+    second pass over the input.
     """
     spark = df.sparkSession
     keys = list(keys)
@@ -90,6 +92,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         h = (n - F.lit(1)) * F.lit(float(p))
         picks.append(F.max(F.when(covers(F.floor(h)), F.col("l._v"))).alias(f"_lo{i}"))
         picks.append(F.max(F.when(covers(F.ceil(h)), F.col("l._v"))).alias(f"_hi{i}"))
+    if with_sum:
+        picks.append(F.sum(F.col("l._v") * F.col("l._c")).alias("sum"))
     grouped = joined.groupBy(*[F.col(f"l.{k}").alias(k) for k in keys]).agg(F.max(n).alias("n"), *picks)
 
     out = []
@@ -97,4 +101,4 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         h = (F.col("n") - F.lit(1)) * F.lit(float(p))
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         out.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
-    return grouped.select(*keys, "n", *out)
+    return grouped.select(*keys, "n", *out, *(["sum"] if with_sum else []))

@@ -106,21 +106,21 @@ def request_buckets(requests: DataFrame, markers: DataFrame, gap_us: int = 100_0
 
 
 def latency_summary(requests: DataFrame, markers: DataFrame) -> DataFrame:
-    """A load tool's summary per run: rate, mean, min, p50, p95, p99 and max latency."""
+    """A load tool's summary per run: rate, mean, min, p50, p95, p99 and max latency.
+
+    Everything comes from one pass over the requests: the exact quantiles'
+    distinct values with their counts also give the count, the sum (for the
+    mean) and, as the 0th and 100th percentiles, the minimum and maximum.
+    """
     d = F.col("duration_s")
-    recorded_rows = recorded_requests(requests)
-    stats = recorded_rows.groupBy("run_path").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.avg("latency_us").alias("mean_us"),
-        F.min("latency_us").alias("min_us"),
-        F.max("latency_us").alias("max_us"),
+    stats = exact_quantiles(
+        recorded_requests(requests), ["run_path"], "latency_us",
+        {"min_us": 0.0, "p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99, "max_us": 1.0}, with_sum=True,
     )
-    quantiles = exact_quantiles(recorded_rows, ["run_path"], "latency_us",
-                                {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}).drop("n")
     bounds = run_bounds(markers).select("run_path", "duration_s")
-    return stats.join(quantiles, "run_path").join(bounds, "run_path", "left").select(
-        "run_path", "requests", F.when(d > 0, F.col("requests") / d).alias("rate"),
-        "mean_us", "min_us", "p50_us", "p95_us", "p99_us", "max_us",
+    return stats.join(bounds, "run_path", "left").select(
+        "run_path", F.col("n").alias("requests"), F.when(d > 0, F.col("n") / d).alias("rate"),
+        (F.col("sum") / F.col("n")).alias("mean_us"), "min_us", "p50_us", "p95_us", "p99_us", "max_us",
     )
 
 
