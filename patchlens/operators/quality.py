@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchlens.functions.columns import parent_path
@@ -14,14 +14,27 @@ def _rows(df: DataFrame, check: str, subject: str, items) -> DataFrame:
     return df.select(F.lit(check).alias("check_name"), F.col(subject).alias("subject"), items.cast("bigint").alias("items"))
 
 
+def _checks(df: DataFrame, subject: str, items: dict[str, Column]) -> DataFrame:
+    """One row per check whose items are not NULL, for every row of ``df``; NULL means no violation."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("check_name"), value.cast("bigint").alias("items"))
+                      for name, value in items.items()])
+    return (
+        df.select(F.col(subject).alias("subject"), F.explode(pairs).alias("c"))
+        .filter(F.col("c.items").isNotNull())
+        .select("c.check_name", "subject", "c.items")
+    )
+
+
 def validate_store(requests: DataFrame, manifests: DataFrame, objects: DataFrame,
                    fork_requests: DataFrame, fork_actions: DataFrame, disassembly: DataFrame) -> DataFrame:
     """One row per violated (check_name, subject) with the number of offending rows or items."""
     lat = F.col("latency_us")
-    per_run = requests.groupBy("run_path").agg(
-        F.count_if(lat < 0).alias("negative"), F.count_if(lat.isNull()).alias("nulls"))
-    negative = _rows(per_run.filter("negative > 0"), "negative_latency", "run_path", F.col("negative"))
-    nulls = _rows(per_run.filter("nulls > 0"), "null_latency", "run_path", F.col("nulls"))
+    # Several checks of one table come from one aggregate: each row fans out
+    # into (check, items) pairs, so the table is read once for all of them.
+    per_run = _checks(
+        requests.groupBy("run_path").agg(
+            F.count_if(lat < 0).alias("negative_latency"), F.count_if(lat.isNull()).alias("null_latency")),
+        "run_path", {c: F.when(F.col(c) > 0, F.col(c)) for c in ("negative_latency", "null_latency")})
     dup = _rows(
         manifests.groupBy("run_path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"),
         "duplicate_run", "run_path", F.col("n"))
@@ -33,14 +46,14 @@ def validate_store(requests: DataFrame, manifests: DataFrame, objects: DataFrame
         "orphan_object", "object_path", F.lit(1))
     spans = fork_requests.groupBy("trial_path").agg(
         ((F.max("time") - F.min("time")) / F.lit(1000.0)).alias("span_s"))
-    short = _rows(
-        spans.select("trial_path", "span_s", *trial_keys()).filter(F.col("span_s") < F.col("delay_s")),
-        "trace_before_action", "trial_path", F.lit(1))
     action_counts = fork_actions.groupBy("trial_path").agg(F.count(F.lit(1)).alias("n"))
-    actions = _rows(
-        spans.select("trial_path").join(action_counts, "trial_path", "left")
-        .withColumn("n", F.coalesce("n", F.lit(0).cast("bigint"))).filter("n <> 1"),
-        "action_count", "trial_path", F.col("n"))
+    n = F.coalesce(F.col("n"), F.lit(0).cast("bigint"))
+    trials = _checks(
+        spans.select("trial_path", "span_s", *trial_keys()).join(action_counts, "trial_path", "left"),
+        "trial_path", {
+            "trace_before_action": F.when(F.col("span_s") < F.col("delay_s"), F.lit(1)),
+            "action_count": F.when(n != 1, n),
+        })
     p = F.col("object_path")
     sides = disassembly.select(
         F.concat_ws("/", F.regexp_extract(p, DISASSEMBLY, 1), F.regexp_extract(p, DISASSEMBLY, 3)).alias("subject"),
@@ -49,8 +62,7 @@ def validate_store(requests: DataFrame, manifests: DataFrame, objects: DataFrame
     one_sided = _rows(
         sides.groupBy("subject").agg(F.count_distinct("side").alias("sides")).filter("sides = 1"),
         "one_sided_object", "subject", F.lit(1))
-    return (negative.unionByName(nulls).unionByName(dup).unionByName(orphans)
-            .unionByName(short).unionByName(actions).unionByName(one_sided))
+    return per_run.unionByName(dup).unionByName(orphans).unionByName(trials).unionByName(one_sided)
 
 
 # Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.

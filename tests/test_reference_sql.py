@@ -81,11 +81,13 @@ CASES = [
     (jobs.validate_store, quality.VALIDATE_STORE_SQL),
 ]
 
-# The commit triage tables are richest at sf0.1 (the smaller copies log no failing test).
+# Some cases occur only at sf0.1: the smaller copies log no failing test and
+# have no fork trial without an action line.
 TRIAGE = [
     c for c in CASES if c[1] in {
         triage.TEST_FAILURES_SQL, triage.TEST_REGRESSIONS_SQL, triage.COMMIT_TRIAGE_SQL, triage.COMMIT_LIST_DRIFT_SQL,
-        triage.STACK_REACHABILITY_SQL, triage.BUILD_OUTCOMES_SQL, triage.CHANGED_FUNCTIONS_SQL}]
+        triage.STACK_REACHABILITY_SQL, triage.BUILD_OUTCOMES_SQL, triage.CHANGED_FUNCTIONS_SQL,
+        quality.VALIDATE_STORE_SQL}]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
