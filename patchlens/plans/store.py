@@ -121,7 +121,7 @@ def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     if not _exists(spark, path):
         return None
     df = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("string"))
-    return df.join(F.broadcast(committed_batches(spark, store)), "batch_id", "left_semi").drop("batch_id")
+    return df.join(committed_batches(spark, store), "batch_id", "left_semi").drop("batch_id")
 
 
 def loaded_runs(spark: SparkSession, store: str) -> DataFrame:

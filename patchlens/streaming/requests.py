@@ -121,7 +121,7 @@ def read_bucket_counts(spark: SparkSession, out: str) -> DataFrame:
     partials = spark.read.parquet(f"{out}/{PARTIALS}").withColumn("batch_id", F.col("batch_id").cast("long")) \
         .withColumn("attempt", F.col("attempt").cast("string"))
     return (
-        partials.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
+        partials.join(committed, ["batch_id", "attempt"], "left_semi")
         .groupBy("run_path", "slot")
         .agg(F.sum("requests").alias("requests"))
     )
