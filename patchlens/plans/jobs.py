@@ -1,8 +1,10 @@
 """Jobs: each reads the raw tables below ``root`` and returns one result DataFrame.
 
 Every job has the signature ``job(spark, root, ...)``; optional keyword
-arguments tune parameters or name output folders for the steps that write.
-Results stay lazy; nothing is collected on the driver.
+arguments tune parameters or name output folders. Loading jobs always write
+their tables, to ``out`` or else to a fresh folder below the checkpoint
+folder, and return the main table read back from what they wrote. Nothing is
+collected on the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from patchlens.functions.labels import with_labels
 from patchlens.operators import artifacts, events, figures, fork, markers, quality, requests, rollout, runs, sync, triage
+from patchlens.session import scratch_path
+from patchlens.sources.reports import write_concurrently, write_parquet
 from patchlens.sources.tables import Tables
 
 
@@ -21,6 +25,11 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _out(spark: SparkSession, out: str | None, kind: str) -> str:
+    """The folder a loading job writes to: ``out``, or a fresh one below the checkpoint folder."""
+    return out or scratch_path(spark, kind)
+
+
 # Runs and manifests
 
 def discover_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -28,13 +37,11 @@ def discover_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_run_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The run table; with ``out``, writes ``out/run`` and ``out/run_quarantine``."""
+    """Writes ``out/run`` and ``out/run_quarantine``; returns the run table."""
     table, quarantine = runs.run_catalog(_t(spark, root).run_manifests)
-    if out:
-        table.write.mode("errorifexists").parquet(f"{out}/run")
-        quarantine.write.mode("errorifexists").parquet(f"{out}/run_quarantine")
-        return spark.read.parquet(f"{out}/run")
-    return table
+    out = _out(spark, out, "run-catalog")
+    write_parquet({f"{out}/run": table, f"{out}/run_quarantine": quarantine})
+    return spark.read.parquet(f"{out}/run")
 
 
 def run_fingerprint(spark: SparkSession, root: str) -> DataFrame:
@@ -69,33 +76,37 @@ def run_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_benchmark_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes and returns the benchmark table ``out/benchmark``."""
     t = _t(spark, root)
     table = markers.benchmark_windows(t.marker_log, runs.workload_configs(t.run_manifests))
-    if out:
-        table.write.mode("errorifexists").parquet(f"{out}/benchmark")
-        return spark.read.parquet(f"{out}/benchmark")
-    return table
+    out = _out(spark, out, "benchmark")
+    write_parquet({f"{out}/benchmark": table})
+    return spark.read.parquet(f"{out}/benchmark")
+
+
+WORKER_TABLES = {"warmup": "benchmark_log_warmup", "done": "benchmark_log_done"}
 
 
 def load_worker_markers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the warm-up and done tables; returns both, read back, with their ``phase``."""
     table = markers.worker_markers(_t(spark, root).marker_log)
-    if out:
-        for phase, name in (("warmup", "benchmark_log_warmup"), ("done", "benchmark_log_done")):
-            table.filter(F.col("phase") == phase).drop("phase").write.mode("errorifexists").parquet(f"{out}/{name}")
-    return table
+    out = _out(spark, out, "worker-markers")
+    write_parquet({f"{out}/{name}": table.filter(F.col("phase") == phase).drop("phase")
+                   for phase, name in WORKER_TABLES.items()})
+    frames = [spark.read.parquet(f"{out}/{name}").withColumn("phase", F.lit(phase))
+              for phase, name in WORKER_TABLES.items()]
+    return frames[0].unionByName(frames[1]).select(*table.columns)
 
 
 # Requests
 
 def load_request_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The latencies table; with ``out``, writes ``out/latencies`` and ``out/latencies_quarantine``."""
+    """Writes ``out/latencies`` and ``out/latencies_quarantine``; returns the latencies table."""
     t = _t(spark, root)
     table, quarantine = requests.load_request_log(t.request_log, t.marker_log)
-    if out:
-        table.write.mode("errorifexists").parquet(f"{out}/latencies")
-        quarantine.write.mode("errorifexists").parquet(f"{out}/latencies_quarantine")
-        return spark.read.parquet(f"{out}/latencies")
-    return table
+    out = _out(spark, out, "latencies")
+    write_parquet({f"{out}/latencies": table, f"{out}/latencies_quarantine": quarantine})
+    return spark.read.parquet(f"{out}/latencies")
 
 
 def throughput_per_run(spark: SparkSession, root: str) -> DataFrame:
@@ -177,13 +188,19 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_event_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """All kept events; with ``out``, one table per kind plus ``out/event_rejects_per_log``."""
+    """Writes one table per event kind and ``out/event_rejects_per_log``; returns all kept events.
+
+    The log is parsed once: the parse is written first and the twelve
+    tables are projections of it.
+    """
     t = _t(spark, root)
-    parsed = events.parse_events(t.event_log)
-    if out:
-        for kind, name in events.EVENT_TABLES.items():
-            events.event_table(parsed, kind).write.mode("errorifexists").parquet(f"{out}/{name}")
-        events.rejects_per_log(t.event_log).write.mode("errorifexists").parquet(f"{out}/event_rejects_per_log")
+    out = _out(spark, out, "events")
+    write_parquet({f"{out}/parsed_events": events.parse_events(t.event_log)})
+    parsed = spark.read.parquet(f"{out}/parsed_events")
+    write_parquet({
+        **{f"{out}/{name}": events.event_table(parsed, kind) for kind, name in events.EVENT_TABLES.items()},
+        f"{out}/event_rejects_per_log": events.rejects_per_log(t.event_log),
+    })
     return parsed
 
 
@@ -221,12 +238,11 @@ def migration_span(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_redis_patch_times(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Redis run table; with ``out``, writes it and ``out/redis_skipped_commits``."""
+    """Writes the Redis run table ``out/redis_run`` and ``out/redis_skipped_commits``; returns the run table."""
     times, skipped = events.redis_patch_times(_t(spark, root).event_log)
-    if out:
-        times.write.mode("errorifexists").parquet(f"{out}/redis_run")
-        skipped.write.mode("errorifexists").parquet(f"{out}/redis_skipped_commits")
-    return times
+    out = _out(spark, out, "redis-runs")
+    write_parquet({f"{out}/redis_run": times, f"{out}/redis_skipped_commits": skipped})
+    return spark.read.parquet(f"{out}/redis_run")
 
 
 def latency_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -272,21 +288,24 @@ def thread_block_intervals(spark: SparkSession, root: str) -> DataFrame:
 # Patch artifacts
 
 def load_patch_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes and returns the ``patch_file`` table."""
     t = _t(spark, root)
-    table = artifacts.patch_files(t.patch_objects, t.run_manifests)
-    if out:
-        table.write.mode("errorifexists").parquet(f"{out}/patch_file")
-    return table
+    out = _out(spark, out, "patch-files")
+    write_parquet({f"{out}/patch_file": artifacts.patch_files(t.patch_objects, t.run_manifests)})
+    return spark.read.parquet(f"{out}/patch_file")
+
+
+SECTION_TABLES = {"MariaDB": "patch_elf", "Redis": "redis_patch_elf"}
 
 
 def load_patch_sections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Section rows of every object; with ``out``, the run and the Redis ``patch_elf`` tables."""
+    """Writes the run and the Redis ``patch_elf`` tables; returns the section rows of both, read back."""
     t = _t(spark, root)
     table = artifacts.patch_sections(t.patch_objects, t.run_manifests)
-    if out:
-        for db, name in (("MariaDB", "patch_elf"), ("Redis", "redis_patch_elf")):
-            table.filter(F.col("db") == db).drop("db").write.mode("errorifexists").parquet(f"{out}/{name}")
-    return table.drop("db")
+    out = _out(spark, out, "patch-sections")
+    write_parquet({f"{out}/{name}": table.filter(F.col("db") == db).drop("db") for db, name in SECTION_TABLES.items()})
+    frames = [spark.read.parquet(f"{out}/{name}") for name in SECTION_TABLES.values()]
+    return frames[0].unionByName(frames[1]).select(*table.drop("db").columns)
 
 
 def artifact_footprint(spark: SparkSession, root: str) -> DataFrame:
@@ -361,13 +380,19 @@ def order_commits_by_history(spark: SparkSession, root: str) -> DataFrame:
     return triage.order_commits_by_history(_clean(spark, root))
 
 
+def _build_outcomes(t: Tables) -> DataFrame:
+    return triage.build_outcomes(triage.clean_commit_lists(t.commit_lists), t.commit_logs)
+
+
 def build_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build status per commit; with ``out``, sorted lists of success and partial commits."""
-    t = _t(spark, root)
-    table = triage.build_outcomes(triage.clean_commit_lists(t.commit_lists), t.commit_logs)
-    if out:
-        for status in ("success", "partial"):
-            triage.write_sorted_list(table.filter(F.col("status") == status), "commit", f"{out}/{status}", "system")
+    """Build status per commit; writes the sorted lists of success and partial commits per system."""
+    table = _build_outcomes(_t(spark, root))
+    out = _out(spark, out, "build-outcomes")
+    write_concurrently([
+        (lambda status: lambda: triage.write_sorted_list(
+            table.filter(F.col("status") == status), "commit", f"{out}/{status}", "system"))(status)
+        for status in ("success", "partial")
+    ])
     return table
 
 
@@ -408,11 +433,11 @@ def commit_reachability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commit_triage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Usable commits; with ``out``, the sorted list of usable commits per system."""
+    """Triage of every crawled commit; writes the sorted list of usable commits per system."""
     table = triage.commit_triage(
-        build_outcomes(spark, root), test_regressions(spark, root), commit_reachability(spark, root))
-    if out:
-        triage.write_sorted_list(table.filter(F.col("usable")), "commit", f"{out}/usable", "system")
+        _build_outcomes(_t(spark, root)), test_regressions(spark, root), commit_reachability(spark, root))
+    out = _out(spark, out, "commit-triage")
+    triage.write_sorted_list(table.filter(F.col("usable")), "commit", f"{out}/usable", "system")
     return table
 
 
@@ -435,7 +460,6 @@ def merge_suite_stores(spark: SparkSession, root: str, work: str | None = None)
     """
     from patchlens.functions.columns import segment
     from patchlens.plans import store as st
-    from patchlens.session import scratch_path
 
     work = work or scratch_path(spark, "merge")
     t = _t(spark, root)
@@ -467,7 +491,6 @@ def query_store(spark: SparkSession, root: str, sql: str = STORE_LATENCY_REPORT,
     ``floor_us`` defaults to 0 (every recorded request).
     """
     from patchlens.plans import store as st
-    from patchlens.session import scratch_path
 
     store = store or scratch_path(spark, "store")
     st.load_new_runs(spark, _t(spark, root), store)
@@ -482,10 +505,9 @@ def export_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
     The lines are what a figure script or a text diff of two runs of the
     analysis reads.
     """
-    from patchlens.session import scratch_path
     from patchlens.sources.reports import export_report as write_report
 
-    out = out or scratch_path(spark, "report")
+    out = _out(spark, out, "report")
     write_report(throughput_timeline(spark, root), out, fmt="lines", sep=";")
     return spark.read.text(out)
 
@@ -509,12 +531,13 @@ def stream_bucket_counts(spark: SparkSession, root: str, work: str | None = None
 # Quality
 
 def validate_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes and returns the violations table ``out/violations``."""
     t = _t(spark, root)
     table = quality.validate_store(t.request_log, t.run_manifests, t.patch_objects,
                                    t.fork_requests, t.fork_actions, t.disassembly)
-    if out:
-        table.write.mode("errorifexists").parquet(f"{out}/violations")
-    return table
+    out = _out(spark, out, "violations")
+    write_parquet({f"{out}/violations": table})
+    return spark.read.parquet(f"{out}/violations")
 
 
 # Reference SQL (DuckDB, over the raw tables as views) for the jobs composed here.

@@ -15,7 +15,6 @@ all present or all absent, and a run already committed is never loaded again.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +23,13 @@ from pyspark.sql import functions as F
 from patchlens.functions.columns import parent_path, segment
 from patchlens.operators import artifacts, events, markers, requests, runs
 from patchlens.session import checkpoint_root
+from patchlens.sources.reports import WRITE_PARALLELISM, write_parquet
 from patchlens.sources.tables import SCHEMAS, Tables
 
 FACT_TABLES = ["benchmark", "latencies", "benchmark_log_warmup", "benchmark_log_done", "patch_file", "patch_elf"]
 STORE_TABLES = ["run", *FACT_TABLES, *events.EVENT_TABLES.values()]
 RUNS_DIR = "_runs"
 COMMITS_DIR = "_commits"
-# Tables of one batch written at the same time.
-WRITE_PARALLELISM = 8
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -91,19 +89,12 @@ def write_batch(spark: SparkSession, store: str, frames: dict[str, DataFrame], r
     """Append one batch of tables and commit it; returns the batch id.
 
     The tables are independent, so up to ``parallel`` of them are written
-    as concurrent Spark jobs; most are small and one job alone would leave
-    the cluster idle. The commit marker is written only after every table
-    has been written, so a failed table leaves the batch invisible.
+    as concurrent Spark jobs. The commit marker is written only after every
+    table has been written, so a failed table leaves the batch invisible.
     """
     batch = uuid.uuid4().hex
     writes = {**frames, RUNS_DIR: run_paths.select("run_path").distinct()}
-
-    def write(name: str) -> None:
-        writes[name].write.mode("errorifexists").parquet(f"{store}/{name}/batch_id={batch}")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for done in [pool.submit(write, name) for name in writes]:
-            done.result()
+    write_parquet({f"{store}/{name}/batch_id={batch}": df for name, df in writes.items()}, parallel)
     spark.createDataFrame([(batch,)], "committed string").write.mode("errorifexists").parquet(
         f"{store}/{COMMITS_DIR}/batch_id={batch}")
     return batch
