@@ -126,15 +126,28 @@ def classify_lines(event_log: DataFrame) -> DataFrame:
     )
 
 
-def parse_events(event_log: DataFrame) -> DataFrame:
-    """Kept events of all twelve kinds, numbered per (log, kind) by line order."""
-    kept = classify_lines(event_log).filter(F.col("verdict").isNull()).drop("verdict", "line")
-    order = Window.partitionBy("log_path", "kind").orderBy("line_no")
-    counter = F.when(~F.col("kind").isin(*UNNUMBERED), (F.row_number().over(order) - 1).cast("int"))
-    return kept.select(
-        "log_path", "line_no", "kind", "name", counter.alias("entry_counter"),
+def parse_events(event_log: DataFrame, pieces: int | None = None) -> DataFrame:
+    """Kept events of all twelve kinds, numbered per (log, kind) by line order.
+
+    The numbering needs each log's lines together, so the raw lines are
+    hashed on ``log_path`` into ``pieces`` partitions (default
+    ``spark.sql.shuffle.partitions``) before they are parsed: the parse, the
+    costly part, then runs spread over all tasks, and the numbering window
+    reuses that one shuffle.
+    """
+    pieces = pieces or int(event_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = event_log.repartition(pieces, "log_path")
+    classified = classify_lines(spread)
+    # A kept line's number is the count of kept lines of its log and kind up
+    # to it. Counting inside the window keeps the filter on the verdict above
+    # the window, so the parse runs once, after the shuffle.
+    order = Window.partitionBy("log_path", "kind").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    kept_so_far = F.sum(F.when(F.col("verdict").isNull(), 1).otherwise(0)).over(order)
+    counter = F.when(~F.col("kind").isin(*UNNUMBERED), (kept_so_far - 1).cast("int"))
+    return classified.select(
+        "log_path", "line_no", "kind", "name", "verdict", counter.alias("entry_counter"),
         *[c for c, _ in EVENT_COLUMNS],
-    )
+    ).filter(F.col("verdict").isNull()).drop("verdict")
 
 
 def event_parse_rejects(event_log: DataFrame) -> DataFrame:
