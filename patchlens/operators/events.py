@@ -95,24 +95,30 @@ def classify_lines(event_log: DataFrame) -> DataFrame:
         .withColumn("kind", _kind_of(F.col("name")))
         .withColumn("lead", strip_ws(F.substring_index(F.substring(line, 4, 1 << 30), ",", 1)))
     )
+    kind = F.col("kind")
     n = F.size("fields")
-    count_ok = None
-    number_ok = None
+
+    def by_kind(values: dict[str, int]) -> Column:
+        """The value of the line's kind, NULL for kinds not listed."""
+        expr = None
+        for k, v in values.items():
+            expr = F.when(kind == k, F.lit(v)) if expr is None else expr.when(kind == k, F.lit(v))
+        return expr
+
+    want = by_kind({k: len(fields) + 1 for k, fields in KIND_FIELDS.items()})
+    count_ok = F.when(kind.isin(*OPEN_ENDED), n >= want).otherwise(n == want)
+    # Each output column is read once, from the position its field has in
+    # the line's kind (NULL when the kind has no such field).
+    types = {field: typ for fields in KIND_FIELDS.values() for field, typ in fields}
     values: dict[str, Column] = {}
-    for kind, fields in KIND_FIELDS.items():
-        is_kind = F.col("kind") == kind
-        want = len(fields) + 1
-        ok = (n >= want) if kind in OPEN_ENDED else (n == want)
-        count_ok = F.when(is_kind, ok) if count_ok is None else count_ok.when(is_kind, ok)
-        parsed_ok = F.lit(True)
-        for i, (field, typ) in enumerate(fields, start=1):
-            raw = F.get(F.col("fields"), i)
-            v = strip_quotes(raw) if typ == "str" else _PARSERS[typ](raw)
-            if typ != "str":
-                parsed_ok = parsed_ok & v.isNotNull()
-            prev = values.get(field)
-            values[field] = F.when(is_kind, v) if prev is None else prev.when(is_kind, v)
-        number_ok = F.when(is_kind, parsed_ok) if number_ok is None else number_ok.when(is_kind, parsed_ok)
+    number_ok = F.lit(True)
+    for field, typ in types.items():
+        pos = by_kind({k: i for k, fields in KIND_FIELDS.items() for i, (f, _) in enumerate(fields, start=1)
+                       if f == field})
+        raw = F.get(F.col("fields"), pos)
+        values[field] = strip_quotes(raw) if typ == "str" else _PARSERS[typ](raw)
+        if typ != "str":
+            number_ok = number_ok & (pos.isNull() | values[field].isNotNull())
     known_lead = F.col("lead").startswith(VMA_PREFIX) | F.col("lead").isin(*[k for k in KIND_FIELDS if k != VMA])
     verdict = (
         F.when(~known_lead | F.col("kind").isNull(), F.lit("unknown_kind"))
@@ -320,21 +326,25 @@ def migration_span(events: DataFrame, manifests: DataFrame) -> DataFrame:
     runs = manifests.filter(F.col("manifest.success")).select(
         "run_path", F.col("manifest.patch.global_quiescence").alias("global")
     ).filter(F.col("global").isNotNull())
-    ev = with_run_path(events).join(runs, "run_path")
-    global_rows = ev.filter(F.col("global") & (F.col("kind") == "finished")).select(
-        "run_path", "global", "entry_counter", F.col("duration_ms").alias("span_ms"))
-    local = (
-        ev.filter(~F.col("global") & F.col("kind").isin("reach-quiescence-point", "migrated"))
-        .groupBy("run_path", "global")
+    g = F.col("global")
+    kind = F.col("kind")
+    d = F.col("duration_ms")
+    # One grouped pass: a group per finished event of a global run (keyed by
+    # its counter), a group per local run (counter NULL).
+    spans = (
+        with_run_path(events).join(runs, "run_path")
+        .filter((g & (kind == "finished")) | (~g & kind.isin("reach-quiescence-point", "migrated")))
+        .groupBy("run_path", "global", F.when(g, F.col("entry_counter")).alias("entry_counter"))
         .agg(
-            F.max(F.when(F.col("kind") == "migrated", F.col("duration_ms"))).alias("last_migrated"),
-            F.min(F.when(F.col("kind") == "reach-quiescence-point", F.col("duration_ms"))).alias("first_reach"),
+            F.max(F.when(g, d)).alias("finished_ms"),
+            F.max(F.when(kind == "migrated", d)).alias("last_migrated"),
+            F.min(F.when(kind == "reach-quiescence-point", d)).alias("first_reach"),
         )
-        .filter(F.col("last_migrated").isNotNull() & F.col("first_reach").isNotNull())
-        .select("run_path", "global", F.lit(None).cast("int").alias("entry_counter"),
-                (F.col("last_migrated") - F.col("first_reach")).alias("span_ms"))
     )
-    return global_rows.unionByName(local)
+    return spans.select(
+        "run_path", "global", "entry_counter",
+        F.when(g, F.col("finished_ms")).otherwise(F.col("last_migrated") - F.col("first_reach")).alias("span_ms"),
+    ).filter(g | (F.col("last_migrated").isNotNull() & F.col("first_reach").isNotNull()))
 
 
 def net_patch_latency(events: DataFrame) -> DataFrame:
