@@ -229,11 +229,26 @@ def _object_sides(disassembly: DataFrame) -> DataFrame:
 def changed_objects(disassembly: DataFrame) -> DataFrame:
     """Objects present in both builds of a commit whose contents differ.
 
-    An object's content is its blocks joined in block order; the two sides
-    are compared by SHA-256 of that text, computed per object.
+    An object's content is its blocks joined by newlines in block order. Two
+    such texts are equal exactly when their sequences of lines are, so each
+    side is summarised by its line count and two XOR-combined 64-bit hashes
+    of (line position, line). A line's position is its block's first line (a
+    running count over one small row per block) plus its place in the block.
+    The hashes combine map-side, so no object's text is gathered in one task.
     """
-    text = _joined_text(_object_sides(disassembly), ["commit", "side", "object"], "block_no", "block", "text")
-    digests = text.select("commit", "side", "object", F.sha2("text", 256).alias("digest"))
+    obj = ["commit", "side", "object"]
+    sides = _object_sides(disassembly).withColumn("_lines", F.split("block", "\n", -1))
+    earlier = Window.partitionBy(*obj).orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sides.select(*obj, "block_no", F.coalesce(F.sum(F.size("_lines")).over(earlier), F.lit(0)).alias("_first"))
+    lines = sides.join(firsts, [*obj, "block_no"]).select(
+        *obj, "_first", F.posexplode("_lines").alias("_i", "_line"))
+    pos = F.col("_first") + F.col("_i")
+    digests = lines.groupBy(*obj).agg(
+        F.struct(
+            F.count(F.lit(1)).alias("lines"),
+            F.bit_xor(F.xxhash64(pos, "_line")).alias("h1"),
+            F.bit_xor(F.xxhash64(F.lit("second"), "_line", pos)).alias("h2"),
+        ).alias("digest"))
     return (
         digests.groupBy("commit", "object")
         .agg(F.count(F.lit(1)).alias("_sides"), F.count_distinct("digest").alias("_digests"))
