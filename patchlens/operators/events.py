@@ -73,11 +73,8 @@ _PARSERS = {"double": parse_double, "int": parse_int, "long": parse_long}
 
 
 def _kind_of(name: Column) -> Column:
-    expr = F.when(name.startswith(VMA_PREFIX), F.lit(VMA))
-    for k in KIND_FIELDS:
-        if k != VMA:
-            expr = expr.when(name == k, F.lit(k))
-    return expr
+    """The event kind a line's first field names, NULL for none."""
+    return F.when(name.startswith(VMA_PREFIX), F.lit(VMA)).when(name.isin(*[k for k in KIND_FIELDS if k != VMA]), name)
 
 
 def classify_lines(event_log: DataFrame) -> DataFrame:
@@ -91,7 +88,9 @@ def classify_lines(event_log: DataFrame) -> DataFrame:
     lines = (
         event_log.filter(line.startswith(LINE_PREFIX))
         .withColumn("fields", F.transform(F.split(body, ",", -1), strip_ws))
-        .withColumn("name", F.col("fields")[0])
+        # The first field, read without splitting the whole line, so that a
+        # filter on the kind stays cheap wherever the optimizer moves it.
+        .withColumn("name", strip_ws(F.substring_index(body, ",", 1)))
         .withColumn("kind", _kind_of(F.col("name")))
         .withColumn("lead", strip_ws(F.substring_index(F.substring(line, 4, 1 << 30), ",", 1)))
     )
