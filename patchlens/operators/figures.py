@@ -7,7 +7,7 @@ run labels (one row per run) are joined last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchlens.functions.labels import BASELINE, GLOBAL_Q, LOCAL_Q
@@ -18,7 +18,7 @@ from patchlens.operators.requests import (
 )
 from patchlens.operators.requests import AROUND_CTE, BUCKETS_CTE, INTERVAL_ROWS_CTE, THROUGHPUT_PER_RUN_SQL
 from patchlens.operators.runs import LABELS_CTE
-from patchlens.operators.sync import BLOCKS_CTE, _null_safe_join, labelled_runs, thread_block_intervals
+from patchlens.operators.sync import BLOCKS_CTE, labelled_runs, thread_block_intervals
 
 TIMELINE_BAND_S = 2.0
 CUTOUT_BAND_S = 1.5
@@ -85,14 +85,23 @@ def peak_requests(requests: DataFrame, markers: DataFrame, manifests: DataFrame,
     return group_peaks(near).select(*PEAK_GROUP, "run_path", "time_s", "latency_us", "worker_id")
 
 
-def group_peaks(near: DataFrame) -> DataFrame:
-    """Rows of ``near`` whose latency equals the largest of their ``PEAK_GROUP``.
+def run_peaks(near: DataFrame) -> DataFrame:
+    """Per run of ``near``: ``_peak``, the largest latency of the run's ``PEAK_GROUP``.
 
-    The group maximum is a partial aggregate joined back null-safely, so a
-    large group is never gathered into one task.
+    Every run belongs to one group, so the group maximum is taken over the
+    per-run maxima (a partial aggregate, one row per run) and handed back to
+    each run of the group. Requests then meet their peak by ``run_path``,
+    like every other per-run table, instead of being hashed on the few
+    group keys.
     """
-    peaks = near.groupBy(*PEAK_GROUP).agg(F.max("latency_us").alias("_peak"))
-    return _null_safe_join(near, peaks, PEAK_GROUP).filter(F.col("latency_us") == F.col("_peak")).drop("_peak")
+    per_run = near.groupBy("run_path", *PEAK_GROUP).agg(F.max("latency_us").alias("_run_max"))
+    group = Window.partitionBy(*PEAK_GROUP)
+    return per_run.select("run_path", F.max("_run_max").over(group).alias("_peak"))
+
+
+def group_peaks(near: DataFrame) -> DataFrame:
+    """Rows of ``near`` whose latency equals the largest of their ``PEAK_GROUP``, ties kept."""
+    return near.join(run_peaks(near), "run_path").filter(F.col("latency_us") == F.col("_peak")).drop("_peak")
 
 
 def latency_cutout(requests: DataFrame, markers: DataFrame, manifests: DataFrame, events: DataFrame,
@@ -106,9 +115,9 @@ def latency_cutout(requests: DataFrame, markers: DataFrame, manifests: DataFrame
     the whole run; the band is cut afterwards.
 
     The requests in the band are read once for the rows they give: each
-    request meets its run's threshold and its group's peak (each a small
-    table of one row per run or group) and yields a tail or sample row, a
-    peak row, both or neither. No request is matched against another.
+    request meets its run's threshold and its group's peak (one small table
+    of one row per run, joined on ``run_path``) and yields a tail or sample
+    row, a peak row, both or neither. No request is matched against another.
     """
     from patchlens.operators.events import migration_span
 
@@ -116,7 +125,7 @@ def latency_cutout(requests: DataFrame, markers: DataFrame, manifests: DataFrame
     runs = labelled_runs(manifests).filter(~F.col("is_big")).select("run_path", *labels)
     thresholds = tail_threshold(requests).select("run_path", "threshold_us")
     near = requests_around_patch(requests, markers, manifests, band_s).join(runs, "run_path")
-    peaks = near.groupBy(*PEAK_GROUP).agg(F.max("latency_us").alias("_peak"))
+    per_run = thresholds.join(run_peaks(near), "run_path")
     latency = F.col("latency_us")
     parts = F.filter(
         F.array(
@@ -127,8 +136,7 @@ def latency_cutout(requests: DataFrame, markers: DataFrame, manifests: DataFrame
     )
     is_peak = F.col("part") == F.lit("peak")
     request_rows = (
-        _null_safe_join(near, peaks, PEAK_GROUP)
-        .join(thresholds, "run_path")
+        near.join(per_run, "run_path")
         .select("*", F.explode(parts).alias("part"))
         .select(
             "run_path",
