@@ -10,6 +10,7 @@ collected on the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -389,8 +390,8 @@ def build_outcomes(spark: SparkSession, root: str, out: str | None = None) -> Da
     table = _build_outcomes(_t(spark, root))
     out = _out(spark, out, "build-outcomes")
     write_concurrently([
-        (lambda status: lambda: triage.write_sorted_list(
-            table.filter(F.col("status") == status), "commit", f"{out}/{status}", "system"))(status)
+        partial(triage.write_sorted_list, table.filter(F.col("status") == status), "commit", f"{out}/{status}",
+                "system")
         for status in ("success", "partial")
     ])
     return table
