@@ -14,7 +14,7 @@ def _rows(df: DataFrame, check: str, subject: str, items) -> DataFrame:
     return df.select(F.lit(check).alias("check_name"), F.col(subject).alias("subject"), items.cast("bigint").alias("items"))
 
 
-def _checks(df: DataFrame, subject: str, items: dict[str, Column]) -> DataFrame:
+def _violations(df: DataFrame, subject: str, items: dict[str, Column]) -> DataFrame:
     """One row per check whose items are not NULL, for every row of ``df``; NULL means no violation."""
     pairs = F.array(*[F.struct(F.lit(name).alias("check_name"), value.cast("bigint").alias("items"))
                       for name, value in items.items()])
@@ -31,7 +31,7 @@ def validate_store(requests: DataFrame, manifests: DataFrame, objects: DataFrame
     lat = F.col("latency_us")
     # Several checks of one table come from one aggregate: each row fans out
     # into (check, items) pairs, so the table is read once for all of them.
-    per_run = _checks(
+    per_run = _violations(
         requests.groupBy("run_path").agg(
             F.count_if(lat < 0).alias("negative_latency"), F.count_if(lat.isNull()).alias("null_latency")),
         "run_path", {c: F.when(F.col(c) > 0, F.col(c)) for c in ("negative_latency", "null_latency")})
@@ -48,7 +48,7 @@ def validate_store(requests: DataFrame, manifests: DataFrame, objects: DataFrame
         ((F.max("time") - F.min("time")) / F.lit(1000.0)).alias("span_s"))
     action_counts = fork_actions.groupBy("trial_path").agg(F.count(F.lit(1)).alias("n"))
     n = F.coalesce(F.col("n"), F.lit(0).cast("bigint"))
-    trials = _checks(
+    trials = _violations(
         spans.select("trial_path", "span_s", *trial_keys()).join(action_counts, "trial_path", "left"),
         "trial_path", {
             "trace_before_action": F.when(F.col("span_s") < F.col("delay_s"), F.lit(1)),
