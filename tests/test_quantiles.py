@@ -57,3 +57,16 @@ def test_a_group_split_over_many_pieces_keeps_exact_ranks(spark):
     r = exact_quantiles(df, ["g"], "v", {"q": 0.9995, "m": 0.5}, pieces=16).collect()[0]
     assert r["q"] == _brute(values, 0.9995)
     assert r["m"] == _brute(values, 0.5)
+
+
+def test_sum_comes_with_the_quantiles(spark):
+    rows = _rows(4)
+    df = spark.createDataFrame(rows, "g string, v double")
+    result = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"m": 0.5}, pieces=8, with_sum=True).collect()}
+    sums: dict = {}
+    for g, v in rows:
+        if v is not None:
+            sums[g] = sums.get(g, 0.0) + v
+    assert set(result) == set(sums)
+    for g, total in sums.items():
+        assert math.isclose(result[g]["sum"], total, rel_tol=1e-12, abs_tol=1e-9), g
