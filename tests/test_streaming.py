@@ -73,3 +73,18 @@ def test_stream_jobs_match_reference_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     assert_same_rows(jobs.stream_request_ingest(spark, root), root, streaming.STREAM_REQUEST_INGEST_SQL)
     assert_same_rows(jobs.stream_bucket_counts(spark, root), root, streaming.STREAM_BUCKET_COUNTS_SQL)
+
+
+def test_an_attempt_whose_marker_was_cut_short_stays_invisible(spark, source, arriving, scratch):
+    root, _ = arriving
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    streaming.start_request_ingest(spark, root, out, checkpoint)
+    before = _rows(streaming.read_ingested(spark, out))
+    # Made up for the test: a batch whose rows were written but whose marker
+    # write stopped before its success file, as after a crash.
+    part = "batch_id=99/attempt=tcrashed"
+    streaming.read_ingested(spark, out).limit(3).write.parquet(os.path.join(out, "latencies", part))
+    os.makedirs(os.path.join(out, streaming.COMMITTED, part, "_temporary"))
+    assert not streaming._batch_committed(spark, out, 99)
+    assert streaming._batch_committed(spark, out, 0)
+    assert _rows(streaming.read_ingested(spark, out)) == before
