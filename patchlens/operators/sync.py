@@ -45,17 +45,37 @@ def labelled_runs(manifests: DataFrame) -> DataFrame:
     )
 
 
+def sync_runs(manifests: DataFrame) -> DataFrame:
+    """The runs of the sync-time figures: successful and not big, with their labels."""
+    return labelled_runs(manifests).filter(~F.col("is_big"))
+
+
+def _to_runs(group_values: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Per run: the values of its group.
+
+    Each run belongs to one group, so a group's results reach the fact rows
+    through ``run_path`` (a small table of one row per run) instead of
+    hashing fact rows on the few group keys.
+    """
+    values = [c for c in group_values.columns if c not in keys]
+    return _null_safe_join(runs.select("run_path", *keys), group_values, keys).select("run_path", *values)
+
+
 def sync_time_distribution(events: DataFrame, manifests: DataFrame) -> DataFrame:
     """Every ``finished`` duration of a successful, non-big run, with its labels."""
-    runs = labelled_runs(manifests).filter(~F.col("is_big"))
+    runs = sync_runs(manifests)
     finished = of_kind(with_run_path(events), "finished").select("run_path", "entry_counter", "duration_ms")
     return finished.join(runs, "run_path").select(
         "run_path", "entry_counter", "commit", "workload", "strategy", "thread_model", "pool_size", "duration_ms"
     )
 
 
-def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier count per group."""
+def box_stats(df: DataFrame, keys: list[str], value: str, runs: DataFrame | None = None) -> DataFrame:
+    """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier count per group.
+
+    With ``runs`` (``run_path`` and ``keys`` of every run in ``df``), the
+    quartiles meet the values through ``run_path``.
+    """
     q = (
         exact_quantiles(df, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
         .withColumn("_lo", F.col("q1") - F.lit(WHISKER_IQR) * (F.col("q3") - F.col("q1")))
@@ -63,8 +83,13 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
     v = F.col(value)
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    bounds = q.select(*keys, "_lo", "_hi")
+    if runs is None:
+        valued = _null_safe_join(df.select(*keys, value), bounds, keys)
+    else:
+        valued = df.select("run_path", *keys, value).join(_to_runs(bounds, runs, keys), "run_path")
     whiskers = (
-        _null_safe_join(df.select(*keys, value), q.select(*keys, "_lo", "_hi"), keys)
+        valued
         .groupBy(*keys)
         .agg(
             F.min(F.when(inside, v)).alias("lower_whisker"),
@@ -88,12 +113,17 @@ def whisker_limits(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
 
 
-def group_extremes(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Rows equal to their group's minimum or maximum, ties kept; 'both' for a one-value group."""
+def group_extremes(df: DataFrame, keys: list[str], value: str, runs: DataFrame | None = None) -> DataFrame:
+    """Rows equal to their group's minimum or maximum, ties kept; 'both' for a one-value group.
+
+    With ``runs`` (``run_path`` and ``keys`` of every run in ``df``), the
+    extremes meet the rows through ``run_path``.
+    """
     ext = df.groupBy(*keys).agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
     v = F.col(value)
+    joined = _null_safe_join(df, ext, keys) if runs is None else df.join(_to_runs(ext, runs, keys), "run_path")
     return (
-        _null_safe_join(df, ext, keys)
+        joined
         .filter((v == F.col("_min")) | (v == F.col("_max")))
         .withColumn(
             "extreme",
@@ -105,7 +135,7 @@ def group_extremes(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def finished_extremes(events: DataFrame, manifests: DataFrame) -> DataFrame:
     dist = sync_time_distribution(events, manifests)
-    return group_extremes(dist, SYNC_GROUP, "duration_ms").select(
+    return group_extremes(dist, SYNC_GROUP, "duration_ms", sync_runs(manifests)).select(
         "run_path", "entry_counter", *SYNC_GROUP, "duration_ms", "extreme"
     )
 

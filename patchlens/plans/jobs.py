@@ -264,7 +264,9 @@ def sync_time_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_time_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    return sync.box_stats(sync_time_distribution(spark, root), sync.SYNC_GROUP, "duration_ms")
+    t = _t(spark, root)
+    dist = sync.sync_time_distribution(events.parse_events(t.event_log), t.run_manifests)
+    return sync.box_stats(dist, sync.SYNC_GROUP, "duration_ms", sync.sync_runs(t.run_manifests))
 
 
 def sync_time_whiskers(spark: SparkSession, root: str) -> DataFrame:
