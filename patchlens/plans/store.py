@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from patchlens.functions.columns import parent_path, segment
 from patchlens.operators import artifacts, events, markers, requests, runs
-from patchlens.session import checkpoint_root
+from patchlens.session import checkpoint_root, path_exists
 from patchlens.sources.reports import WRITE_PARALLELISM, write_parquet
 from patchlens.sources.tables import SCHEMAS, Tables
 
@@ -32,13 +32,6 @@ RUNS_DIR = "_runs"
 COMMITS_DIR = "_commits"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def restrict(tables: Tables, run_paths: DataFrame) -> Tables:
     """The raw tables cut down to the given runs (a one-column DataFrame of run_path)."""
     keys = run_paths.select("run_path").distinct()
@@ -101,7 +94,7 @@ def write_batch(spark: SparkSession, store: str, frames: dict[str, DataFrame], r
 
 
 def committed_batches(spark: SparkSession, store: str) -> DataFrame:
-    if not _exists(spark, f"{store}/{COMMITS_DIR}"):
+    if not path_exists(spark, f"{store}/{COMMITS_DIR}"):
         return spark.createDataFrame([], "batch_id string")
     return spark.read.parquet(f"{store}/{COMMITS_DIR}").select(F.col("batch_id").cast("string")).distinct()
 
@@ -109,7 +102,7 @@ def committed_batches(spark: SparkSession, store: str) -> DataFrame:
 def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """Committed rows of one table of the store."""
     path = f"{store}/{name}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     df = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("string"))
     return df.join(committed_batches(spark, store), "batch_id", "left_semi").drop("batch_id")
@@ -148,7 +141,7 @@ def merge_stores(spark: SparkSession, stores: Iterable[str], target: str) -> str
     deduplicated: the merged store is the multiset union of the inputs.
     """
     stores = list(stores)
-    if _exists(spark, target):
+    if path_exists(spark, target):
         raise FileExistsError(f"merge target already exists: {target}")
     frames = {}
     for name in [*STORE_TABLES, RUNS_DIR]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patchlens.functions.columns import floor_div, recorded, whole_micros
 from patchlens.operators.markers import STARTS_CTE, run_starts
 from patchlens.operators.requests import LOAD_REQUEST_LOG_SQL, RECORDED_SQL, REQUEST_COLUMNS
-from patchlens.plans.store import _exists
+from patchlens.session import path_exists
 from patchlens.sources.reports import write_parquet
 from patchlens.sources.tables import read_table, stream_table
 
@@ -76,7 +76,7 @@ def exactly_once(spark: SparkSession, out: str, write_attempt: Callable[[DataFra
 
 def committed_rows(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
     """Rows of output ``name`` written by committed attempts only."""
-    if not _exists(spark, f"{out}/{COMMITTED}") or not _exists(spark, f"{out}/{name}"):
+    if not path_exists(spark, f"{out}/{COMMITTED}") or not path_exists(spark, f"{out}/{name}"):
         return spark.createDataFrame([], schema)
     keys = [F.col("batch_id").cast("long").alias("batch_id"), F.col("attempt").cast("string").alias("attempt")]
     committed = spark.read.parquet(f"{out}/{COMMITTED}").select(*keys).distinct()
