@@ -12,9 +12,11 @@ than one range partition of the distinct values:
    contiguous pieces of similar size. A reliable checkpoint freezes the cut,
    so every later step (and a recomputation after a lost executor) sees the
    same pieces.
-3. Inside a piece, a running count in value order; across pieces, an offset
-   from the per-(group, piece) totals, a table of at most
-   pieces + groups rows.
+3. Per (group, piece) totals give each piece's offset, the count of all
+   earlier pieces (a table of at most pieces + groups rows). Only the pieces
+   holding a wanted rank, at most two per probability and group, are read
+   again, and inside them a running count in value order places every
+   distinct value.
 4. A distinct value covers the 0-based ranks [before, before + count). For
    each probability p the values at ranks floor(h) and ceil(h),
    h = (n - 1) * p, are picked by a grouped max and interpolated as
@@ -34,13 +36,6 @@ from pyspark.sql import functions as F
 from patchlens.session import checkpoint_root
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
                     pieces: int | None = None, with_sum: bool = False) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and one column per name in ``probs``.
@@ -67,22 +62,41 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         .checkpoint()
     )
 
-    in_piece = Window.partitionBy("_piece", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    local = cut.withColumn("_upto", F.sum("_c").over(in_piece))
-
-    totals = cut.groupBy(*keys, "_piece").agg(F.sum("_c").alias("_t"))
+    # Per (group, piece): its count, and the count of all earlier pieces.
+    totals = cut.groupBy(*keys, "_piece").agg(
+        F.sum("_c").alias("_t"), *([F.sum(F.col("_v") * F.col("_c")).alias("_s")] if with_sum else []))
     earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
     offsets = totals.select(
-        *keys, "_piece",
+        *keys, "_piece", "_t",
         F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"),
-        F.sum("_t").over(Window.partitionBy(*keys)).alias("n"),
+        F.sum("_t").over(whole).alias("n"),
+        *([F.sum("_s").over(whole).alias("sum")] if with_sum else []),
+    )
+    # Only pieces holding a wanted rank are read again: at most two per
+    # probability and group, so the running count below sorts a few pieces,
+    # not every distinct value.
+    n = F.col("n")
+    ranks = [r for p in probs.values() for h in [(n - F.lit(1)) * F.lit(float(p))] for r in (F.floor(h), F.ceil(h))]
+    holds = None
+    for r in ranks:
+        c = (r >= F.col("_off")) & (r < F.col("_off") + F.col("_t"))
+        holds = c if holds is None else holds | c
+    needed = offsets.filter(holds).select(
+        *[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_piece").alias("_o_piece"), "_off", "n",
+        *(["sum"] if with_sum else []))
+    on = cut["_piece"] == needed["_o_piece"]
+    for k in keys:
+        on = on & cut[k].eqNullSafe(needed[f"_o_{k}"])
+    in_piece = Window.partitionBy("_piece", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    local = (
+        cut.join(needed, on)
+        .drop(*[f"_o_{k}" for k in keys], "_o_piece")
+        .withColumn("_upto", F.sum("_c").over(in_piece))
     )
 
-    o = offsets.alias("o")
-    joined = local.alias("l").join(o, _null_safe_on(local, offsets, keys) & (local["_piece"] == offsets["_piece"]))
-    before = F.col("o._off") + F.col("l._upto") - F.col("l._c")
-    after = before + F.col("l._c")
-    n = F.col("o.n")
+    before = F.col("_off") + F.col("_upto") - F.col("_c")
+    after = before + F.col("_c")
 
     def covers(rank: Column) -> Column:
         return (rank >= before) & (rank < after)
@@ -90,11 +104,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
     picks = []
     for i, p in enumerate(probs.values()):
         h = (n - F.lit(1)) * F.lit(float(p))
-        picks.append(F.max(F.when(covers(F.floor(h)), F.col("l._v"))).alias(f"_lo{i}"))
-        picks.append(F.max(F.when(covers(F.ceil(h)), F.col("l._v"))).alias(f"_hi{i}"))
+        picks.append(F.max(F.when(covers(F.floor(h)), F.col("_v"))).alias(f"_lo{i}"))
+        picks.append(F.max(F.when(covers(F.ceil(h)), F.col("_v"))).alias(f"_hi{i}"))
     if with_sum:
-        picks.append(F.sum(F.col("l._v") * F.col("l._c")).alias("sum"))
-    grouped = joined.groupBy(*[F.col(f"l.{k}").alias(k) for k in keys]).agg(F.max(n).alias("n"), *picks)
+        picks.append(F.max("sum").alias("sum"))
+    grouped = local.groupBy(*keys).agg(F.max(n).alias("n"), *picks)
 
     out = []
     for i, (name, p) in enumerate(probs.items()):
