@@ -189,21 +189,41 @@ def parse_disassembly(disassembly: DataFrame) -> DataFrame:
     )
 
 
-def _joined_text(df: DataFrame, keys: list[str], order: str, text: str, alias: str) -> DataFrame:
-    """Texts of each group joined with newlines in ``order``."""
-    return df.groupBy(*keys).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order, text))), lambda s: s[text]), "\n").alias(alias)
-    )
+def _text_digests(df: DataFrame, keys: list[str], order: str, text: str) -> DataFrame:
+    """Per group of ``keys``: a ``digest`` of its ``text`` values joined by newlines in ``order``.
+
+    Two joined texts are equal exactly when their sequences of lines are,
+    so the digest is the line count and two XOR-combined 64-bit hashes of
+    (line position, line). A line's position is its piece's first line (a
+    running count over one small row per piece) plus its place in the
+    piece. The hashes combine map-side, so no group's text is gathered in
+    one task. Rows with a NULL key are left out.
+    """
+    pieces = df.select(*keys, order, F.split(text, "\n", -1).alias("_lines"))
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = pieces.select(*keys, order, F.coalesce(F.sum(F.size("_lines")).over(earlier), F.lit(0)).alias("_first"))
+    lines = pieces.join(firsts, [*keys, order]).select(*keys, "_first", F.posexplode("_lines").alias("_i", "_line"))
+    pos = F.col("_first") + F.col("_i")
+    return lines.groupBy(*keys).agg(
+        F.struct(
+            F.count(F.lit(1)).alias("lines"),
+            F.bit_xor(F.xxhash64(pos, "_line")).alias("h1"),
+            F.bit_xor(F.xxhash64(F.lit("second"), "_line", pos)).alias("h2"),
+        ).alias("digest"))
 
 
 def changed_functions(parsed: DataFrame) -> DataFrame:
-    """Functions added, removed or changed per commit and object present on both sides."""
+    """Functions added, removed or changed per commit and object present on both sides.
+
+    A function's body on one side is its bodies joined in block order; the
+    sides are compared by ``_text_digests``.
+    """
     named = parsed.filter(F.col("symbol").isNotNull())
     both = parsed.groupBy("commit", "object").agg(F.count_distinct("side").alias("_sides")).filter("_sides = 2")
-    bodies = _joined_text(named.join(both.select("commit", "object"), ["commit", "object"], "left_semi"),
-                          ["commit", "object", "side", "symbol"], "block_no", "body", "text")
-    old = bodies.filter(F.col("side") == "old").select("commit", "object", "symbol", F.col("text").alias("old"))
-    new = bodies.filter(F.col("side") == "new").select("commit", "object", "symbol", F.col("text").alias("new"))
+    bodies = _text_digests(named.join(both.select("commit", "object"), ["commit", "object"], "left_semi"),
+                           ["commit", "object", "side", "symbol"], "block_no", "body")
+    old = bodies.filter(F.col("side") == "old").select("commit", "object", "symbol", F.col("digest").alias("old"))
+    new = bodies.filter(F.col("side") == "new").select("commit", "object", "symbol", F.col("digest").alias("new"))
     change = (
         F.when(F.col("old").isNull(), F.lit("added"))
         .when(F.col("new").isNull(), F.lit("removed"))
@@ -229,26 +249,11 @@ def _object_sides(disassembly: DataFrame) -> DataFrame:
 def changed_objects(disassembly: DataFrame) -> DataFrame:
     """Objects present in both builds of a commit whose contents differ.
 
-    An object's content is its blocks joined by newlines in block order. Two
-    such texts are equal exactly when their sequences of lines are, so each
-    side is summarised by its line count and two XOR-combined 64-bit hashes
-    of (line position, line). A line's position is its block's first line (a
-    running count over one small row per block) plus its place in the block.
-    The hashes combine map-side, so no object's text is gathered in one task.
+    An object's content is its blocks joined by newlines in block order; the
+    two sides are compared by ``_text_digests``, so no object's text is
+    gathered in one task.
     """
-    obj = ["commit", "side", "object"]
-    sides = _object_sides(disassembly).withColumn("_lines", F.split("block", "\n", -1))
-    earlier = Window.partitionBy(*obj).orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sides.select(*obj, "block_no", F.coalesce(F.sum(F.size("_lines")).over(earlier), F.lit(0)).alias("_first"))
-    lines = sides.join(firsts, [*obj, "block_no"]).select(
-        *obj, "_first", F.posexplode("_lines").alias("_i", "_line"))
-    pos = F.col("_first") + F.col("_i")
-    digests = lines.groupBy(*obj).agg(
-        F.struct(
-            F.count(F.lit(1)).alias("lines"),
-            F.bit_xor(F.xxhash64(pos, "_line")).alias("h1"),
-            F.bit_xor(F.xxhash64(F.lit("second"), "_line", pos)).alias("h2"),
-        ).alias("digest"))
+    digests = _text_digests(_object_sides(disassembly), ["commit", "side", "object"], "block_no", "block")
     return (
         digests.groupBy("commit", "object")
         .agg(F.count(F.lit(1)).alias("_sides"), F.count_distinct("digest").alias("_digests"))
