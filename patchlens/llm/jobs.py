@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchlens.llm import contamination, simhash
+from patchlens.llm import contamination, licenses, shards, simhash
 from patchlens.llm.quality import fit_quality
 from patchlens.llm.texts import fold, table
 from patchlens.llm.toxicity import fit_toxicity
@@ -53,3 +53,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     docs, labels = learned_part(spark, root, "quality", held_out)
     return predicted(docs.select("id", fit_quality(docs, labels).score(F.col("text"), spark).alias("score")), held_out)
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's license phrases and notices."""
+    return licenses.scan_licenses(table(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of at most 64 MiB that each document goes to."""
+    return shards.assign_shards(table(spark, root, "documents"))
