@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchlens.llm import contamination, licenses, shards, simhash
+from patchlens.llm import contamination, licenses, lines, pieces, shards, simhash, topk
 from patchlens.llm.quality import fit_quality
 from patchlens.llm.texts import fold, table
 from patchlens.llm.toxicity import fit_toxicity
@@ -63,3 +63,46 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard of at most 64 MiB that each document goes to."""
     return shards.assign_shards(table(spark, root, "documents"))
+
+
+def piece_ids(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Each document's two best SentencePiece segmentations, and whether the ids give the whole text back."""
+    own = pieces.Pieces.load(model or pieces.default_model())
+    found = table(spark, root, "documents").select("doc_id", pieces.encode(F.col("text"), own, spark, n=2).alias("found"))
+    first, second = F.get("found", F.lit(0)), F.get("found", F.lit(1))
+    return found.select("doc_id", first["ids"].alias("ids"), first["score"].alias("score"), second["ids"].alias("next_ids"), second["score"].alias("next_score"),
+                        F.forall("found", lambda one: one["exact"]).alias("exact"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding, by exact inner product."""
+    found = topk.top_k(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of any document."""
+    return lines.drop_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that do not score as toxic, unchanged; held-out labels teach nothing here either."""
+    known = labels.where(fold("doc_id", 4) != 2).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    model = fit_toxicity(docs.select(F.col("doc_id").alias("id"), "text"), known)
+    own = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), "text")
+    return model.score(own).where(F.col("score") < THRESHOLD).select("row.*")
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """The documents without repeated lines; one that had nothing else goes as a whole."""
+    found = lines.drop_repeated_lines(docs, removed="removed_lines")
+    changed = F.size("removed_lines") > 0
+    return found.where(~changed | F.col("text").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")) \
+        .withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).select(*docs.columns)
+
+
+def with_piece_ids(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """The documents with their best and second-best SentencePiece ids."""
+    own = pieces.Pieces.load(model or pieces.default_model())
+    found = docs.withColumn("segmentations", pieces.encode(F.col("text"), own, docs.sparkSession, n=2))
+    return found.select(*docs.columns, F.get("segmentations", F.lit(0))["ids"].alias("ids"), F.get("segmentations", F.lit(1))["ids"].alias("next_ids"))
