@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchlens.llm import contamination, licenses, lines, pieces, shards, simhash, topk
+from patchlens.llm import contamination, licenses, lines, pieces, shards, simhash, substrings, topk
 from patchlens.llm.quality import fit_quality
 from patchlens.llm.texts import fold, table
 from patchlens.llm.toxicity import fit_toxicity
@@ -106,3 +106,8 @@ def with_piece_ids(docs: DataFrame, model: str | None = None) -> DataFrame:
     own = pieces.Pieces.load(model or pieces.default_model())
     found = docs.withColumn("segmentations", pieces.encode(F.col("text"), own, docs.sparkSession, n=2))
     return found.select(*docs.columns, F.get("segmentations", F.lit(0))["ids"].alias("ids"), F.get("segmentations", F.lit(1))["ids"].alias("next_ids"))
+
+
+def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's bytes outside 200-byte strings that stand in more than one place, counted and digested."""
+    return substrings.drop_repeated_strings(table(spark, root, "documents")).drop("kept")
