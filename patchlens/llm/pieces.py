@@ -118,8 +118,8 @@ class Encoder:
         best, score = [word[0] for word in words], sum([word[1] for word in words])
         # n - 1 changes are cheapest at n - 1 places, so no other place can matter.
         places, losses = [], [word[3] for word in words]
-        while len(places) < min(self.n - 1, len(words)):
-            places.append(losses.index(min(losses)))
+        while len(places) < self.n - 1 and (least := min(losses)) < float("inf"):
+            places.append(losses.index(least))
             losses[places[-1]] = float("inf")
         sums = [(0.0, ())]
         for i in places:
