@@ -346,33 +346,61 @@ def migration_span(events: DataFrame, manifests: DataFrame) -> DataFrame:
     ).filter(g | (F.col("last_migrated").isNotNull() & F.col("first_reach").isNotNull()))
 
 
+def in_cycles(events: DataFrame) -> DataFrame:
+    """The events of every patch cycle: ``cycle`` counts a log's ``apply`` lines from 0, and what comes before the first is left out."""
+    by_line = Window.partitionBy("log_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return events.withColumn("cycle", F.count_if(F.col("kind") == "apply").over(by_line).cast("int") - 1).filter(F.col("cycle") >= 0)
+
+
+def first_duration(kind: str) -> Column:
+    """Duration of the first event of a kind by line, among those that have one."""
+    own = (F.col("kind") == kind) & F.col("duration_ms").isNotNull()
+    return F.min_by(F.when(own, F.col("duration_ms")), F.when(own, F.col("line_no")))
+
+
 def net_patch_latency(events: DataFrame) -> DataFrame:
-    """Per patch cycle: patch time net of waiting.
+    """Per patch cycle: its whole time net of waiting.
 
-    A cycle runs from one ``apply`` line to the next in line order. Its
-    patch time is the ``patched`` duration; the wait is the global
-    ``quiescence`` duration or, in local mode where there is none, address
-    space creation plus the cycle's address-space switches.
+    The whole time is the ``finished`` duration, which counts from ``apply`` as
+    the wait does. The wait is the global ``quiescence`` duration or, in local
+    mode where there is none, address space creation plus the patching thread's
+    own switch into it, which is the first switch after the creation.
     """
-    steps = events.filter(F.col("kind").isin(
-        "apply", "patched", "quiescence", "address-space-new", "address-space-switch"))
-    by_line = Window.partitionBy("log_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    cycles = steps.withColumn(
-        "cycle", F.sum(F.when(F.col("kind") == "apply", 1).otherwise(0)).over(by_line) - 1
-    ).filter(F.col("cycle") >= 0)
-    k = F.col("kind")
-    d = F.col("duration_ms")
-    per = cycles.groupBy("log_path", "cycle").agg(
-        F.min_by(F.when(k == "patched", d), F.when(k == "patched", F.col("line_no"))).alias("patched_ms"),
-        F.min_by(F.when(k == "quiescence", d), F.when(k == "quiescence", F.col("line_no"))).alias("global_wait_ms"),
-        F.min_by(F.when(k == "address-space-new", d), F.when(k == "address-space-new", F.col("line_no"))).alias("as_new_ms"),
-        F.sum(F.when(k == "address-space-switch", d)).alias("as_switch_ms"),
-    )
-    return per.select(
-        "log_path", F.col("cycle").cast("int").alias("cycle"), "patched_ms", "global_wait_ms", "as_new_ms", "as_switch_ms",
-        (F.col("patched_ms") - F.coalesce(
-            F.col("global_wait_ms"), F.col("as_new_ms") + F.coalesce(F.col("as_switch_ms"), F.lit(0.0)))).alias("net_ms"),
-    )
+    cycles = in_cycles(events.filter(F.col("kind").isin("apply", "finished", "quiescence", "address-space-new", "address-space-switch")))
+    in_order = Window.partitionBy("log_path", "cycle").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    created = F.count_if(F.col("kind") == "address-space-new").over(in_order) > 0
+    per = cycles.withColumn("created", created).filter((F.col("kind") != "address-space-switch") | F.col("created")).groupBy("log_path", "cycle").agg(
+        first_duration("finished").alias("finished_ms"), first_duration("quiescence").alias("global_wait_ms"),
+        first_duration("address-space-new").alias("as_new_ms"), first_duration("address-space-switch").alias("as_switch_ms"))
+    waited = F.coalesce("global_wait_ms", F.col("as_new_ms") + F.coalesce("as_switch_ms", F.lit(0.0)))
+    return per.withColumn("net_ms", F.col("finished_ms") - waited)
+
+
+def patch_cycle_report(events: DataFrame) -> DataFrame:
+    """Per patch cycle: threads expected, stopped and migrated, and whether it finished or got stuck."""
+    def apply(column: str) -> Column:
+        return F.max(F.when(F.col("kind") == "apply", F.col(column)))
+
+    def threads(kind: str) -> Column:
+        return F.count_distinct(F.when(F.col("kind") == kind, F.col("thread_id")))
+
+    first = {kind: F.min(F.when(F.col("kind") == kind, F.struct("line_no", "duration_ms")))["duration_ms"] for kind in ("patched", "finished")}
+    return in_cycles(events).groupBy("log_path", "cycle").agg(
+        apply("time").alias("apply_time"), apply("quiescence").alias("quiescence"), apply("amount_threads").alias("expected_threads"),
+        threads("reach-quiescence-point").alias("reached"), threads("migrated").alias("migrated"),
+        first["patched"].alias("patched_ms"), first["finished"].alias("finished_ms"),
+    ).withColumn("stuck", F.col("finished_ms").isNull())
+
+
+def thread_switch_by_cycle(events: DataFrame) -> DataFrame:
+    """Per patch cycle and thread: from each stop to the move into the new address space, in whatever order threads report."""
+    ends = in_cycles(events).filter(F.col("kind").isin("reach-quiescence-point", "migrated"))
+    own = Window.partitionBy("log_path", "cycle", "thread_id", "kind").orderBy("line_no")
+    paired = ends.withColumn("n", F.row_number().over(own) - 1).groupBy("log_path", "cycle", "thread_id", "n").agg(
+        F.count(F.lit(1)).alias("ends"),
+        F.max(F.when(F.col("kind") == "migrated", F.col("duration_ms"))).alias("migrated_ms"),
+        F.max(F.when(F.col("kind") == "reach-quiescence-point", F.col("duration_ms"))).alias("reach_ms"))
+    return paired.filter("ends = 2").select("log_path", "cycle", "thread_id", "n", (F.col("migrated_ms") - F.col("reach_ms")).alias("switch_ms"))
 
 
 # Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from patchlens.functions.labels import BASELINE, GLOBAL_Q, LOCAL_Q
 from patchlens.operators.events import with_run_path, of_kind
 from patchlens.operators.requests import (
-    SAMPLE_RATE, SAMPLED_COLUMNS, request_buckets, request_intervals, requests_around_patch, sampled,
+    SAMPLE_RATE, SAMPLED_COLUMNS, request_buckets, request_intervals, requests_around_patch, sampled, with_run_values,
     tail_threshold, throughput_per_run,
 )
 from patchlens.operators.requests import AROUND_CTE, BUCKETS_CTE, INTERVAL_ROWS_CTE, THROUGHPUT_PER_RUN_SQL
@@ -101,7 +101,7 @@ def run_peaks(near: DataFrame) -> DataFrame:
 
 def group_peaks(near: DataFrame) -> DataFrame:
     """Rows of ``near`` whose latency equals the largest of their ``PEAK_GROUP``, ties kept."""
-    return near.join(run_peaks(near), "run_path").filter(F.col("latency_us") == F.col("_peak")).drop("_peak")
+    return with_run_values(near, run_peaks(near)).filter(F.col("latency_us") == F.col("_peak")).drop("_peak")
 
 
 def latency_cutout(requests: DataFrame, markers: DataFrame, manifests: DataFrame, events: DataFrame,
@@ -187,10 +187,6 @@ def worker_timeline(requests: DataFrame, markers: DataFrame, events: DataFrame,
         "run_path", "strategy", "workload", "thread_model", "kind", "phase", "worker", "start_s", "end_s")
 
 
-def sync_finished(events: DataFrame) -> DataFrame:
-    return of_kind(with_run_path(events), "finished")
-
-
 # Reference SQL (DuckDB, over the raw tables as views) stating what each job returns.
 
 FIGURE_RUNS_CTE = f"""

@@ -30,10 +30,25 @@ SAMPLE_SEED = 20240101
 # The request values a sampling decision depends on.
 SAMPLED_COLUMNS = ["run_path", "start_time_us", "latency_us", "worker_id", "transaction_name"]
 
+# Keys that the requests of one run are dealt over in joins with per-run values.
+RUN_SPREAD = 16
+
 EXTREME = "Extreme Latency"
 STANDARD = "Standard Latency"
 
 
+def with_run_values(requests: DataFrame, values: DataFrame, how: str = "inner", spread: int = RUN_SPREAD) -> DataFrame:
+    """Join per-run ``values`` to requests, with the requests of one run dealt over ``spread`` keys.
+
+    A run can hold a large share of all requests. Each run's values are copied
+    once per key and each request picks a key by its own values, so no task
+    gets a whole run even when the values are too large to broadcast.
+    """
+    key = F.pmod(F.xxhash64("start_time_us", "worker_id"), F.lit(spread)).cast("int")
+    copies = values.withColumn("_key", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return requests.withColumn("_key", key).join(copies, ["run_path", "_key"], how).drop("_key")
+
+
 def recorded_requests(requests: DataFrame) -> DataFrame:
     return requests.filter(recorded())
 
@@ -47,8 +62,7 @@ def load_request_log(requests: DataFrame, markers: DataFrame) -> tuple[DataFrame
     """
     starts = run_starts(markers)
     latencies = (
-        recorded_requests(requests)
-        .join(starts, "run_path", "left")
+        with_run_values(recorded_requests(requests), starts, "left")
         .select(*REQUEST_COLUMNS, (F.col("start_time_us") - F.col("start")).alias("time_s"))
     )
     quarantine = requests.filter(~F.coalesce(recorded(), F.lit(False))).select(*REQUEST_COLUMNS)
@@ -91,8 +105,7 @@ def request_buckets(requests: DataFrame, markers: DataFrame, gap_us: int = 100_0
                                                  floor_div(F.col("d_us") - tail_us, gap_us))).alias("slot"))
     )
     counts = (
-        recorded_requests(requests)
-        .join(bounds.select("run_path", "start_time"), "run_path")
+        with_run_values(recorded_requests(requests), bounds.select("run_path", "start_time"))
         .select("run_path", floor_div(whole_micros(F.col("start_time_us") - F.col("start_time")), gap_us).alias("slot"))
         .groupBy("run_path", "slot")
         .agg(F.count(F.lit(1)).alias("requests"))
@@ -149,8 +162,7 @@ def split_tail(requests: DataFrame, q: float = TAIL_QUANTILE, thresholds: DataFr
     """Label each recorded request extreme (at or above its run's quantile) or standard."""
     thresholds = tail_threshold(requests, q) if thresholds is None else thresholds
     return (
-        recorded_requests(requests)
-        .join(thresholds.select("run_path", "threshold_us"), "run_path")
+        with_run_values(recorded_requests(requests), thresholds.select("run_path", "threshold_us"))
         .select(
             "run_path", "start_time_us", "latency_us", "worker_id", "transaction_name",
             F.when(F.col("latency_us") >= F.col("threshold_us"), F.lit(EXTREME)).otherwise(F.lit(STANDARD)).alias("class"),
@@ -198,9 +210,7 @@ def requests_around_patch(requests: DataFrame, markers: DataFrame, manifests: Da
     t = F.col("time_s")
     p = F.col("patch_time_s")
     return (
-        recorded_requests(requests)
-        .join(runs, "run_path")
-        .join(run_starts(markers), "run_path", "left")
+        with_run_values(recorded_requests(requests), runs.join(run_starts(markers), "run_path", "left"))
         .withColumn("time_s", F.col("start_time_us") - F.col("start"))
         .filter(p.isNull() | ((t >= p - F.lit(band_s)) & (t <= p + F.lit(band_s))))
         .select("run_path", "transaction_name", "start_time_us", "latency_us", "worker_id", "time_s", "patch_time_s")

@@ -8,10 +8,11 @@ status marker file names the outcome too, but may be missing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from xml.etree import ElementTree
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from patchlens.functions.columns import parent_path, segment
 
@@ -131,42 +132,40 @@ def status_disagreements(manifests: DataFrame) -> DataFrame:
     )
 
 
-WORKLOAD_CONFIG_SCHEMA = T.StructType([
-    T.StructField("scalefactor", T.StringType()),
-    T.StructField("terminals", T.StringType()),
-    T.StructField("works", T.StructType([
-        T.StructField("work", T.StructType([
-            T.StructField("warmup", T.StringType()),
-            T.StructField("time", T.StringType()),
-            T.StructField("rate", T.StringType()),
-        ])),
-    ])),
-])
+def config_fields(documents: Column) -> Column:
+    """The workload settings of XML documents as text; NULL for a document that is not well formed or has another root."""
 
-# Name of the document's root element, after an optional prolog and comments.
-_ROOT_ELEMENT = r"^\s*(<\?xml[^>]*\?>)?\s*(<!--(?s:.*?)-->\s*)*<([A-Za-z_][A-Za-z0-9_.:-]*)"
+    @F.arrow_udf("scalefactor string, terminals string, warmup string, time string, rate string")
+    def fields(texts: pa.Array) -> pa.Array:
+        paths = {"scalefactor": "scalefactor", "terminals": "terminals", "warmup": "works/work/warmup", "time": "works/work/time", "rate": "works/work/rate"}
+        rows = []
+        for text in texts.to_pylist():
+            try:
+                root = ElementTree.fromstring(text or "")
+            except ElementTree.ParseError:
+                root = None
+            known = root is not None and root.tag == "configuration"
+            rows.append({name: (root.findtext(path) or "").strip() or None if known else None for name, path in paths.items()})
+        return pa.array(rows, pa.struct([(name, pa.string()) for name in paths]))
+
+    return fields(documents)
 
 
 def workload_configs(manifests: DataFrame) -> DataFrame:
     """Parse each run's workload XML config (root ``configuration``).
 
     Missing optional elements give NULL; a document that is not well formed,
-    or whose root is not ``configuration``, gives NULL in every column.
+    or whose root is not ``configuration``, gives NULL in every column. There is
+    one small document per run, so a full XML parser reads them in Arrow batches.
     """
-    x = F.col("config_xml")
-    parsed = manifests.filter(x.isNotNull()).select(
-        "run_path",
-        F.when(F.regexp_extract(x, _ROOT_ELEMENT, 3) == "configuration",
-               F.from_xml(x, WORKLOAD_CONFIG_SCHEMA, {"mode": "PERMISSIVE"})).alias("c"),
-    )
-    work = F.col("c.works.work")
+    parsed = manifests.filter(F.col("config_xml").isNotNull()).select("run_path", config_fields(F.col("config_xml")).alias("c"))
     return parsed.select(
         "run_path",
         F.col("c.scalefactor").try_cast("int").alias("benchmark_scalefactor"),
         F.col("c.terminals").try_cast("int").alias("benchmark_terminals"),
-        work.warmup.try_cast("int").alias("benchmark_warmup_s"),
-        work.time.try_cast("int").alias("benchmark_duration_s"),
-        work.rate.alias("benchmark_rate"),
+        F.col("c.warmup").try_cast("int").alias("benchmark_warmup_s"),
+        F.col("c.time").try_cast("int").alias("benchmark_duration_s"),
+        F.col("c.rate").alias("benchmark_rate"),
     )
 
 

@@ -194,7 +194,7 @@ def thread_block_intervals(events: DataFrame, markers: DataFrame, manifests: Dat
     # NULL; the later joins leave such a row unmatched, so it stays single.
     run = F.col("run_path")
     blocks = (
-        runs.join(reach, (run == F.col("_rr")) & (F.col("strategy") != "Baseline"), "left")
+        runs.join(reach, (run == F.col("_rr")) & ~F.col("strategy").eqNullSafe("Baseline"), "left")
         .join(finished, (run == F.col("_fr")) & F.col("thread_id").isNotNull(), "left")
         .join(migrated, (run == F.col("_mr")) & (F.col("thread_id") == F.col("_mt")) & ~F.col("global"), "left")
         .join(p, (run == F.col("_pr")) & F.col("thread_id").isNotNull(), "left")

@@ -62,6 +62,11 @@ def run_labels(spark: SparkSession, root: str) -> DataFrame:
         "run_path", "strategy", "workload_key", "workload", "is_big", "thread_model", "db_cores", "client_cores")
 
 
+def core_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Server and client core counts per run."""
+    return run_labels(spark, root).select("run_path", "db_cores", "client_cores")
+
+
 def select_versions(spark: SparkSession, root: str, commits: Sequence[str] = ()) -> DataFrame:
     return runs.select_versions(spark, _t(spark, root).run_manifests, commits)
 
@@ -188,6 +193,22 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return events.parse_events(_t(spark, root).event_log)
 
 
+def _all_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events of the benchmark runs' logs and of the Redis logs."""
+    t = _t(spark, root)
+    return events.parse_events(t.event_log.unionByName(t.redis_logs))
+
+
+def patch_cycle_report(spark: SparkSession, root: str) -> DataFrame:
+    """Threads expected, stopped and migrated per patch cycle of every log, and whether it got stuck."""
+    return events.patch_cycle_report(_all_events(spark, root))
+
+
+def thread_switch_by_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Switch time of every thread in every patch cycle."""
+    return events.thread_switch_by_cycle(_all_events(spark, root))
+
+
 def load_event_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes one table per event kind and ``out/event_rejects_per_log``; returns all kept events.
 
@@ -476,6 +497,15 @@ def merge_suite_stores(spark: SparkSession, root: str, work: str | None = None)
     return st.store_row_counts(spark, f"{work}/merged")
 
 
+def store_row_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Load all runs into a fresh store below ``work`` and count its rows per table and run."""
+    from patchlens.plans import store as st
+
+    work = work or scratch_path(spark, "store")
+    st.load_runs(spark, _t(spark, root), work)
+    return st.store_row_counts(spark, work)
+
+
 # The latency report of a store: per experiment and run, the recorded
 # requests at or above a latency floor and the largest latency among them.
 STORE_LATENCY_REPORT = """

@@ -24,7 +24,7 @@ from patchlens.functions.columns import parent_path, segment
 from patchlens.operators import artifacts, events, markers, requests, runs
 from patchlens.session import checkpoint_root, path_exists
 from patchlens.sources.reports import WRITE_PARALLELISM, write_parquet
-from patchlens.sources.tables import SCHEMAS, Tables
+from patchlens.sources.tables import Tables
 
 FACT_TABLES = ["benchmark", "latencies", "benchmark_log_warmup", "benchmark_log_done", "patch_file", "patch_elf"]
 STORE_TABLES = ["run", *FACT_TABLES, *events.EVENT_TABLES.values()]
@@ -35,6 +35,9 @@ COMMITS_DIR = "_commits"
 def restrict(tables: Tables, run_paths: DataFrame) -> Tables:
     """The raw tables cut down to the given runs (a one-column DataFrame of run_path)."""
     keys = run_paths.select("run_path").distinct()
+    # Bounds on the path let the scan skip row groups that hold other runs only.
+    first, last = keys.agg(F.min("run_path"), F.max("run_path")).first()
+    bounded = tables.request_log.where(F.col("run_path").between(first, last))
     logs = keys.select(F.concat(F.col("run_path"), F.lit(events.RUNTIME_LOG)).alias("log_path"))
     folders = keys.select(parent_path("run_path").alias("folder")).distinct()
     objects = (
@@ -44,7 +47,7 @@ def restrict(tables: Tables, run_paths: DataFrame) -> Tables:
     return Tables.from_frames(
         tables.spark,
         run_manifests=tables.run_manifests.join(keys, "run_path", "left_semi"),
-        request_log=tables.request_log.join(keys, "run_path", "left_semi"),
+        request_log=bounded.join(keys, "run_path", "left_semi"),
         marker_log=tables.marker_log.join(keys, "run_path", "left_semi"),
         event_log=tables.event_log.join(logs, "log_path", "left_semi"),
         patch_objects=objects,
@@ -93,19 +96,27 @@ def write_batch(spark: SparkSession, store: str, frames: dict[str, DataFrame], r
     return batch
 
 
-def committed_batches(spark: SparkSession, store: str) -> DataFrame:
+def committed_batches(spark: SparkSession, store: str) -> list[str]:
+    """Ids of the committed batches, one per load.
+
+    The schema is declared, so markers that a stopped load left half written
+    count as no marker at all.
+    """
     if not path_exists(spark, f"{store}/{COMMITS_DIR}"):
-        return spark.createDataFrame([], "batch_id string")
-    return spark.read.parquet(f"{store}/{COMMITS_DIR}").select(F.col("batch_id").cast("string")).distinct()
+        return []
+    marks = spark.read.schema("committed string").parquet(f"{store}/{COMMITS_DIR}")
+    return sorted(row.committed for row in marks.distinct().collect())
 
 
 def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """Committed rows of one table of the store."""
-    path = f"{store}/{name}"
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("string"))
-    return df.join(committed_batches(spark, store), "batch_id", "left_semi").drop("batch_id")
+    """Committed rows of one table of the store; None if no committed batch has the table.
+
+    Only the folders of committed batches are read. Those were written whole,
+    whatever else a stopped load has left beside them.
+    """
+    paths = [f"{store}/{name}/batch_id={batch}" for batch in committed_batches(spark, store)]
+    paths = [path for path in paths if path_exists(spark, path)]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def loaded_runs(spark: SparkSession, store: str) -> DataFrame:
@@ -189,10 +200,6 @@ def suite_slice(tables: Tables, suite: str) -> Tables:
     return restrict(tables, keys)
 
 
-def raw_table_names() -> list[str]:
-    return list(SCHEMAS)
-
-
 # Reference SQL (DuckDB, over the raw tables as views): rows per table and
 # run_path of a full load of every run, which is what a merge of per-suite
 # stores must hold.

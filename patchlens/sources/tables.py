@@ -54,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "marker_log": _struct(
         ("run_path", _STR), ("line_no", _LONG), ("application", _STR), ("time", _DBL), ("latency_us", _LONG)),
     "event_log": _struct(("log_path", _STR), ("line_no", _LONG), ("line", _STR)),
+    "redis_logs": _struct(("log_path", _STR), ("line_no", _LONG), ("line", _STR)),
     "patch_objects": _struct(
         ("object_path", _STR), ("size_bytes", _LONG), ("sections", T.ArrayType(SECTION))),
     "fork_requests": _struct(

@@ -79,8 +79,10 @@ def committed_rows(spark: SparkSession, out: str, name: str, schema: str) -> Dat
     if not path_exists(spark, f"{out}/{COMMITTED}") or not path_exists(spark, f"{out}/{name}"):
         return spark.createDataFrame([], schema)
     keys = [F.col("batch_id").cast("long").alias("batch_id"), F.col("attempt").cast("string").alias("attempt")]
-    committed = spark.read.parquet(f"{out}/{COMMITTED}").select(*keys).distinct()
-    rows = spark.read.parquet(f"{out}/{name}")
+    # With declared schemas a folder that a stopped batch left without files reads as empty.
+    parts = "batch_id long, attempt string"
+    committed = spark.read.schema(f"marker bigint, {parts}").parquet(f"{out}/{COMMITTED}").select(*keys).distinct()
+    rows = spark.read.schema(f"{schema}, {parts}").parquet(f"{out}/{name}")
     data = [c for c in rows.columns if c not in ("batch_id", "attempt")]
     return rows.select(*data, *keys).join(committed, ["batch_id", "attempt"], "left_semi").select(*data)
 

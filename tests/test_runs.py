@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from patchlens.operators.runs import run_fingerprint
+from patchlens.operators.runs import run_fingerprint, workload_configs
 from patchlens.sources.tables import Tables
 
 
@@ -45,3 +45,12 @@ def test_any_manifest_change_changes_the_id(spark, data_dir):
     for change in changes:
         after = _ids(manifests.withColumn("manifest", change))
         assert all(after[k] != before[k] for k in before)
+
+
+def test_workload_configs_need_whole_documents(spark):
+    good = "<configuration><scalefactor> 10 </scalefactor><works><work><time>30</time><rate>unlimited</rate></work></works></configuration>"
+    texts = {"good": good, "doctype": f"<!DOCTYPE configuration>{good}", "trailing": good + " more", "cut": good[:-5],
+             "bare": good.replace("<works>", "<note>a & b</note><works>"), "root": "<other/>", "none": None}
+    rows = spark.createDataFrame(list(texts.items()), "run_path string, config_xml string")
+    found = {r["run_path"]: (r["benchmark_scalefactor"], r["benchmark_duration_s"], r["benchmark_rate"]) for r in workload_configs(rows).collect()}
+    assert found == {name: (10, 30, "unlimited") if name in ("good", "doctype") else (None, None, None) for name in texts if name != "none"}

@@ -38,7 +38,7 @@ def root(data_dir):
 
 
 def _batches(spark, store) -> int:
-    return st.committed_batches(spark, store).count()
+    return len(st.committed_batches(spark, store))
 
 
 def test_incremental_load_into_empty_store_equals_full_load(spark, root, scratch):
@@ -77,6 +77,15 @@ def test_load_resumes_after_a_partial_store_and_a_stopped_attempt(spark, root, s
     assert _batches(spark, store) == 2
 
 
+@pytest.mark.parametrize("stopped", [st.RUNS_DIR, st.COMMITS_DIR, "latencies"])
+def test_first_load_stopped_while_writing_leaves_a_usable_store(spark, root, scratch, stopped):
+    store = os.path.join(scratch, "store")
+    os.makedirs(f"{store}/{stopped}/batch_id=stopped/_temporary/0")
+    assert st.loaded_runs(spark, store).count() == 0
+    runs = jobs.load_new_runs(spark, root, store)
+    _same_multiset(runs, jobs.load_run_catalog(spark, root).select(*runs.columns))
+
+
 def test_runs_already_loaded_are_skipped(spark, root, scratch):
     store = os.path.join(scratch, "store")
     tables = Tables(spark, root)
