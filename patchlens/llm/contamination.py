@@ -106,7 +106,7 @@ def with_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id
         if part:
             docs = staged(docs, "scanned")
         own = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)
-        found = Windows([(row.item, bytes(row.window)) for row in own.toLocalIterator()])
+        found = Windows([(row.item, bytes(row.window)) for row in own.collect()])
         docs = docs.withColumn(hits, finder(found, docs.sparkSession)(F.col(text), F.col(hits)))
     return docs
 

@@ -97,9 +97,9 @@ def token_counts(docs: DataFrame, size: int) -> np.ndarray:
                 cells += np.bincount((token_sets(texts, size, None)[-1] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         yield pa.RecordBatch.from_pydict({"cell": np.flatnonzero(cells), "n": cells[cells > 0]})
 
+    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CELLS, np.int64)
-    for row in docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[row.cell] = row.n
+    counts[np.asarray(found["cell"])] = np.asarray(found["n"])
     return counts
 
 
@@ -154,8 +154,8 @@ def repeated_lines(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> D
     meets = staged(tokens.join(shared, "token"), "meets")
     marks = np.zeros(BITS // 8, np.uint8)
     bits = meets.select(F.col("set").bitwiseAND(F.lit(BITS - 1)).alias("bit")).groupBy(F.shiftright("bit", 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(bit & 7 as int))")).alias("bits"))
-    for row in bits.toLocalIterator():
-        marks[row.byte] = row.bits
+    found = bits.toArrow()
+    marks[np.asarray(found["byte"])] = np.asarray(found["bits"])
     whole = staged(docs.mapInArrow(whole_sets(counts, context.broadcast(marks), size), "set long, tokens array<long>").groupBy("set").agg(F.first("tokens").alias("tokens")), "whole")
 
     def matched(pairs: DataFrame) -> DataFrame:
