@@ -20,16 +20,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchlens.llm.texts import WORD, byte_texts, staged
 
-#: Cells that tokens are counted in, and bits that mark sets to look up.
-CELLS, BITS = 1 << 16, 1 << 24
+#: Leading bits of a token that name the cell it is counted in, and bits that mark sets to look up.
+CELL, BITS = 16, 1 << 24
+SHIFT = np.uint64(64 - CELL)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text whose tokens are worked on at a time; a longer text is taken alone.
 TOGETHER = 1 << 22
+#: Byte values that belong to words, and masks that keep the first 0 to 8 of eight bytes.
+INSIDE = np.array([WORD.match(bytes([value])) is not None for value in range(256)])
+FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+#: Words above this many bytes are hashed one by one.
+LONG = 128
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -37,43 +44,71 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """A hash of each run of ``size`` words, or of all words if there are fewer."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
-    size = min(size, len(words))
-    rolled = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        rolled = mixed(rolled + hashes[i : len(hashes) - size + 1 + i])
-    return rolled
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its hash, in lower-case text that begins with a line break and ends with eight."""
+    inside = INSIDE[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray((len(text) - 7,), "<u8", text, 0, (1,))
+    hashes = mixed(mixed((eights[starts] & FIRST[np.minimum(sizes, 8)]) + sizes.astype(np.uint64)))
+    at, longer = 8, np.flatnonzero((sizes > 8) & (sizes <= LONG))
+    while len(longer):
+        part = eights[starts[longer] + at] & FIRST[np.minimum(sizes[longer] - at, 8)]
+        hashes[longer] = mixed(mixed(hashes[longer] + part))
+        at += 8
+        longer = longer[sizes[longer] > at]
+    for i in np.flatnonzero(sizes > LONG).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(text[starts[i] : starts[i] + sizes[i]])
+    return starts, hashes
+
+
+def line_tokens(texts: list[bytes], size: int) -> tuple[np.ndarray, ...]:
+    """For each line that has words its text, number and count of tokens; then the tokens of all lines as they stand.
+
+    A token is a run of ``size`` words, or all words of a line that has fewer.
+    """
+    text = b"\n".join([b"", *texts, bytes(8).replace(b"\0", b"\n")]).lower()
+    starts, hashes = word_hashes(text)
+    breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == 10)
+    until = np.searchsorted(starts, breaks)
+    lines = np.flatnonzero(np.diff(until))
+    first, counts = until[lines], np.diff(until)[lines]
+    runs, short = hashes, []
+    for i in range(min(size, len(hashes))):
+        runs = mixed(runs[:-1] + hashes[i:] if i else hashes)
+        whole = first[counts == i + 1]
+        short.append((whole, runs[whole]))
+    tokens = np.append(runs, np.zeros(len(hashes) - len(runs), np.uint64))
+    for whole, values in short:
+        tokens[whole] = values
+    begins = np.searchsorted(breaks, np.cumsum([0, *[len(text) + 1 for text in texts]])[:-1])
+    owners = np.searchsorted(begins, lines, "right") - 1
+    sizes = np.maximum(counts - size + 1, 1)
+    return owners, lines - begins[owners], sizes, tokens[spread(first, sizes)]
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all stretches of ``sizes`` from ``starts``, one after another."""
+    stops = np.cumsum(sizes)
+    return np.repeat(starts - (stops - sizes), sizes) + np.arange(stops[-1] if len(stops) else 0)
 
 
-def token_sets(texts: list[bytes], size: int, counts: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """Tokens of all lines: for each line that has words its text and number, start and token count; then all tokens.
+def ordered_sets(tokens: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct tokens, those of rare cells first, and how many there are.
 
-    A line's tokens are distinct and in order of their count, rarest first, if
-    ``counts`` is given; else they are all there, as they stand.
+    A token's cell gives way to the cell's rank, so tokens sort as plain numbers.
     """
-    owners, numbers, tokens = [], [], []
-    for owner, text in enumerate(texts):
-        for number, line in enumerate(text.lower().split(b"\n")):
-            if words := WORD.findall(line):
-                owners.append(owner)
-                numbers.append(number)
-                tokens.append(shingle_hashes(words, size))
-    sizes = np.array([len(own) for own in tokens], np.int64)
-    every = np.concatenate(tokens) if tokens else np.zeros(0, np.uint64)
-    if counts is not None and len(every):
-        line = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.lexsort((every, counts[every % np.uint64(CELLS)], line))
-        every, line = every[order], line[order]
-        new = np.append(True, (every[1:] != every[:-1]) | (line[1:] != line[:-1]))
-        every, sizes = every[new], np.bincount(line[new], minlength=len(sizes))
-    return np.array(owners, np.int64), np.array(numbers, np.int64), np.cumsum(sizes) - sizes, sizes, every
-
-
-def set_digests(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One number for each set, whatever the order of its tokens."""
-    return np.add.reduceat(mixed(mixed(tokens)), starts).view(np.int64) if len(starts) else np.zeros(0, np.int64)
+    tokens = (ranks[tokens >> SHIFT] << SHIFT) | (tokens & ((np.uint64(1) << SHIFT) - np.uint64(1)))
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    tokens = tokens[np.lexsort((tokens, line))]
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
+    return tokens[new], np.bincount(line[new], minlength=len(sizes))
+
+
+def line_names(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One number for each line, the same for lines of the same tokens in any order."""
+    return np.add.reduceat(mixed(mixed(tokens)), np.cumsum(sizes) - sizes).view(np.int64) if len(sizes) else np.zeros(0, np.int64)
 
 
 def portions(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -87,56 +122,58 @@ def portions(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes
             texts, start, held = [], i + 1, 0
 
 
-def token_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many tokens of all documents fall into each cell."""
+def cell_ranks(docs: DataFrame, size: int) -> np.ndarray:
+    """The place of each cell when cells are ordered by how many tokens of all documents fall into them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.int64)
+        cells = np.zeros(1 << CELL, np.int64)
         for batch in batches:
             for _, texts in portions(batch):
-                cells += np.bincount((token_sets(texts, size, None)[-1] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+                cells += np.bincount((line_tokens(texts, size)[-1] >> SHIFT).astype(np.int64), minlength=1 << CELL)
         yield pa.RecordBatch.from_pydict({"cell": np.flatnonzero(cells), "n": cells[cells > 0]})
 
     found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CELLS, np.int64)
+    counts, ranks = np.zeros(1 << CELL, np.int64), np.zeros(1 << CELL, np.uint64)
     counts[np.asarray(found["cell"])] = np.asarray(found["n"])
-    return counts
+    ranks[np.argsort(counts, kind="stable")] = np.arange(1 << CELL, dtype=np.uint64)
+    return ranks
 
 
 def listed(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Lists of the first ``sizes`` values from each start."""
-    stops = np.cumsum(sizes)
-    at = np.repeat(starts - (stops - sizes), sizes) + np.arange(stops[-1] if len(stops) else 0)
-    return pa.ListArray.from_arrays(pa.array(np.append(0, stops), pa.int32()), pa.array(values[at].view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values[spread(starts, sizes)].view(np.int64)))
 
 
-def line_sets(counts: Column, size: int, similarity: float) -> Callable:
-    """Each line's set, its number of tokens and its prefix."""
+def line_sets(ranks: Broadcast, size: int, similarity: float) -> Callable:
+    """Each line's name, its number of distinct tokens and its prefix."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in portions(batch):
-                owners, numbers, starts, sizes, tokens = token_sets(texts, size, counts.value)
+                owners, numbers, sizes, tokens = line_tokens(texts, size)
+                names = line_names(tokens, sizes)
+                tokens, sizes = ordered_sets(tokens, sizes, ranks.value)
                 prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
                 own = part.select(["id", "digest"]).take(pa.array(owners))
-                yield pa.RecordBatch.from_arrays([own["id"], own["digest"], pa.array(numbers), pa.array(set_digests(tokens, starts)), pa.array(sizes), listed(tokens, starts, prefix)],
+                yield pa.RecordBatch.from_arrays([own["id"], own["digest"], pa.array(numbers), pa.array(names), pa.array(sizes), listed(tokens, np.cumsum(sizes) - sizes, prefix)],
                                                  ["id", "digest", "line", "set", "size", "prefix"])
 
     return lines
 
 
-def whole_sets(counts, marks, size: int) -> Callable:
+def whole_sets(ranks: Broadcast, marks: Broadcast, size: int) -> Callable:
     """The whole sets of lines that ``marks`` may name."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in portions(batch):
-                _, _, starts, sizes, tokens = token_sets(texts, size, counts.value)
-                names = set_digests(tokens, starts)
+                _, _, sizes, tokens = line_tokens(texts, size)
+                names = line_names(tokens, sizes)
                 bit = names & (BITS - 1)
-                wanted = (marks.value[bit >> 3] >> (bit & 7)) & 1 > 0
-                _, first = np.unique(names[wanted], return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(names[wanted][first]), listed(tokens, starts[wanted][first], sizes[wanted][first])], ["set", "tokens"])
+                wanted = np.flatnonzero((marks.value[bit >> 3] >> (bit & 7)) & 1)
+                wanted = wanted[np.unique(names[wanted], return_index=True)[1]]
+                own, distinct = ordered_sets(tokens[spread((np.cumsum(sizes) - sizes)[wanted], sizes[wanted])], sizes[wanted], ranks.value)
+                yield pa.RecordBatch.from_arrays([pa.array(names[wanted]), listed(own, np.cumsum(distinct) - distinct, distinct)], ["set", "tokens"])
 
     return sets
 
@@ -144,8 +181,8 @@ def whole_sets(counts, marks, size: int) -> Callable:
 def repeated_lines(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """``id``, ``digest`` and ``lines`` (numbers from 0) to remove, for rows of ``id``, ``digest`` and ``text`` that have any."""
     context = docs.sparkSession.sparkContext
-    counts = context.broadcast(token_counts(docs, size))
-    lines = staged(docs.mapInArrow(line_sets(counts, size, similarity), f"id {docs.schema['id'].dataType.simpleString()}, digest long, line long, set long, size long, prefix array<long>"), "lines")
+    ranks = context.broadcast(cell_ranks(docs, size))
+    lines = staged(docs.mapInArrow(line_sets(ranks, size, similarity), f"id {docs.schema['id'].dataType.simpleString()}, digest long, line long, set long, size long, prefix array<long>"), "lines")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "digest", "line").alias("first")
     sets = staged(lines.select("set", "size", "prefix", place).groupBy("set").agg(F.min("first").alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix")), "sets")
 
@@ -156,7 +193,7 @@ def repeated_lines(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> D
     bits = meets.select(F.col("set").bitwiseAND(F.lit(BITS - 1)).alias("bit")).groupBy(F.shiftright("bit", 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(bit & 7 as int))")).alias("bits"))
     found = bits.toArrow()
     marks[np.asarray(found["byte"])] = np.asarray(found["bits"])
-    whole = staged(docs.mapInArrow(whole_sets(counts, context.broadcast(marks), size), "set long, tokens array<long>").groupBy("set").agg(F.first("tokens").alias("tokens")), "whole")
+    whole = staged(docs.mapInArrow(whole_sets(ranks, context.broadcast(marks), size), "set long, tokens array<long>").groupBy("set").agg(F.first("tokens").alias("tokens")), "whole")
 
     def matched(pairs: DataFrame) -> DataFrame:
         """Sets of ``set`` whose similarity with ``other_set`` is enough."""
