@@ -184,11 +184,13 @@ def repeated_lines(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> D
     ranks = context.broadcast(cell_ranks(docs, size))
     lines = staged(docs.mapInArrow(line_sets(ranks, size, similarity), f"id {docs.schema['id'].dataType.simpleString()}, digest long, line long, set long, size long, prefix array<long>"), "lines")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "digest", "line").alias("first")
-    sets = staged(lines.select("set", "size", "prefix", place).groupBy("set").agg(F.min("first").alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix")), "sets")
+    sets = staged(lines.select("set", place).groupBy("set").agg(F.min("first").alias("first")), "sets")
 
-    tokens = sets.select("set", "first", "size", F.posexplode("prefix").alias("at", "token"))
-    shared = staged(tokens.groupBy("token").agg(F.count("*").alias("n"), F.min(F.struct("first", "set", "size", "at")).alias("other")).where("n > 1").drop("n"), "shared")
-    meets = staged(tokens.join(shared, "token"), "meets")
+    # Most tokens stand in one set only. Finding the others takes two numbers a token; all else is joined to those few.
+    tokens = lines.select("set", "size", F.posexplode("prefix").alias("at", "token"))
+    shared = staged(tokens.groupBy("token").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a != b").select("token"), "shared")
+    meets = staged(tokens.join(shared, "token").distinct().join(sets, "set"), "meets")
+    earliest = staged(meets.groupBy("token").agg(F.min(F.struct("first", "set", "size", "at")).alias("other")), "earliest")
     marks = np.zeros(BITS // 8, np.uint8)
     bits = meets.select(F.col("set").bitwiseAND(F.lit(BITS - 1)).alias("bit")).groupBy(F.shiftright("bit", 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(bit & 7 as int))")).alias("bits"))
     found = bits.toArrow()
@@ -200,7 +202,8 @@ def repeated_lines(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> D
         left, right = whole.toDF("set", "left"), whole.toDF("other_set", "right")
         both = F.size(F.array_intersect("left", "right"))
         enough = both >= similarity * (F.size("left") + F.size("right") - both) - 1e-9
-        return staged(pairs.select("set", "other_set").distinct().join(left, "set").join(right, "other_set").where(enough).select("set").distinct(), "matched")
+        pairs = staged(pairs.select("set", "other_set").distinct(), "pairs")
+        return staged(pairs.join(left, "set").join(right, "other_set").where(enough).select("set").distinct(), "matched")
 
     def possible(other_size: Column, other_at: Column) -> Column:
         """Whether sizes and places leave room for enough common tokens."""
@@ -208,12 +211,12 @@ def repeated_lines(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> D
         return overlap >= similarity / (1 + similarity) * (F.col("size") + other_size) - 1e-9
 
     other = F.col("other")
-    first = matched(meets.where((F.col("set") != other["set"]) & possible(other["size"], other["at"])).select("set", other["set"].alias("other_set")))
-    still = meets.join(first, "set", "left_anti").drop("other")
+    first = matched(meets.join(earliest, "token").where((F.col("set") != other["set"]) & possible(other["size"], other["at"])).select("set", other["set"].alias("other_set")))
+    still = meets.join(first, "set", "left_anti")
     earlier = meets.select("token", F.col("set").alias("other_set"), F.col("first").alias("other_first"), F.col("size").alias("other_size"), F.col("at").alias("other_at"))
     rest = matched(still.join(earlier, "token").where((F.col("other_first") < F.col("first")) & possible(F.col("other_size"), F.col("other_at"))))
 
-    gone = staged(sets.select("set", "first").join(first.union(rest).withColumn("gone", F.lit(True)), "set", "left"), "gone")
+    gone = staged(sets.join(first.union(rest).withColumn("gone", F.lit(True)), "set", "left"), "gone")
     named = lines.select("set", "id", "digest", "line", place.alias("here")).join(gone, "set")
     return named.where(F.coalesce("gone", F.lit(False)) | (F.col("here") != F.col("first"))).groupBy("id", "digest").agg(F.collect_set("line").alias("lines"))
 
