@@ -99,10 +99,15 @@ def ordered_sets(tokens: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> tu
     A token's cell gives way to the cell's rank, so tokens sort as plain numbers.
     """
     tokens = (ranks[tokens >> SHIFT] << SHIFT) | (tokens & ((np.uint64(1) << SHIFT) - np.uint64(1)))
-    line = np.repeat(np.arange(len(sizes)), sizes)
-    tokens = tokens[np.lexsort((tokens, line))]
+    line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    bits = np.uint64(len(sizes).bit_length())
+    ordered = tokens[np.argsort((line << (np.uint64(64) - bits)) | (tokens >> bits))] if len(sizes) else tokens
+    same = line[1:] == line[:-1]
+    if np.any(same & (ordered[1:] < ordered[:-1])):  # Tokens that differ only in the bits left out.
+        ordered = tokens[np.lexsort((tokens, line))]
+    tokens, line = ordered, line.astype(np.int64)
     new = np.ones(len(tokens), bool)
-    new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
+    new[1:] = (tokens[1:] != tokens[:-1]) | ~same
     return tokens[new], np.bincount(line[new], minlength=len(sizes))
 
 
@@ -206,9 +211,8 @@ def repeated_lines(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> D
         return staged(pairs.join(left, "set").join(right, "other_set").where(enough).select("set").distinct(), "matched")
 
     def possible(other_size: Column, other_at: Column) -> Column:
-        """Whether sizes and places leave room for enough common tokens."""
-        overlap = F.least("at", other_at) + 1 + F.least(F.col("size") - F.col("at"), other_size - other_at) - 1
-        return overlap >= similarity / (1 + similarity) * (F.col("size") + other_size) - 1e-9
+        """Whether sizes and places leave room for enough common tokens if this is the first; every similar pair meets at its first."""
+        return F.least(F.col("size") - F.col("at"), other_size - other_at) >= similarity / (1 + similarity) * (F.col("size") + other_size) - 1e-9
 
     other = F.col("other")
     first = matched(meets.join(earliest, "token").where((F.col("set") != other["set"]) & possible(other["size"], other["at"])).select("set", other["set"].alias("other_set")))
