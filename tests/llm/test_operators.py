@@ -116,6 +116,22 @@ def test_repeated_lines_match_brute_force(docs, texts):
     assert len(rows) == len(texts) and {r["doc_id"]: r["removed_lines"] for r in rows} == expected
 
 
+def test_line_tokens_tell_the_same_word_runs_apart_as_plain_text():
+    rng = random.Random(3)
+    own = ["a", "B", "ab", "eightlet", "ninelette", "ninelettf", "é" * 40, "x" * 128, "x" * 129, "x" * 300, "y" + "x" * 299]
+    texts = ["\n".join(" ".join(rng.choices(own, k=rng.randrange(9))) for _ in range(6)).encode() for _ in range(60)] + [b"", b"\n", b"a"]
+    places, runs = [], []
+    for owner, text in enumerate(texts):
+        for number, line in enumerate(text.split(b"\n")):
+            if found := words(line.decode()):
+                places.append((owner, number, max(1, len(found) - 4)))
+                runs += [tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))]
+    owners, numbers, sizes, tokens = lines.line_tokens(texts, 5)
+    assert list(zip(owners.tolist(), numbers.tolist(), sizes.tolist())) == places
+    assert len(tokens) == len(runs) and len(set(runs)) == len(set(tokens.tolist())) == len(set(zip(runs, tokens.tolist())))
+    assert [len(part) for part in lines.line_tokens([b"", b" "], 5)] == [0, 0, 0, 0]
+
+
 def test_repeated_strings_match_brute_force(docs, texts):
     values = [(i, (text or "").encode()) for i, text in texts]
     seen = Counter(text[at : at + 70] for _, text in values for at in range(len(text) - 69))
