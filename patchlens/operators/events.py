@@ -84,7 +84,7 @@ def classify_lines(event_log: DataFrame) -> DataFrame:
     or 'bad_number'. Lines not starting with '- [' are left out.
     """
     line = F.col("line")
-    body = F.regexp_replace(F.substring(line, 4, 1 << 30), r"\]$", "")
+    body = F.regexp_replace(F.substring(line, F.lit(4), F.length(line)), r"\]$", "")
     lines = (
         event_log.filter(line.startswith(LINE_PREFIX))
         .withColumn("fields", F.transform(F.split(body, ",", -1), strip_ws))
@@ -92,7 +92,7 @@ def classify_lines(event_log: DataFrame) -> DataFrame:
         # filter on the kind stays cheap wherever the optimizer moves it.
         .withColumn("name", strip_ws(F.substring_index(body, ",", 1)))
         .withColumn("kind", _kind_of(F.col("name")))
-        .withColumn("lead", strip_ws(F.substring_index(F.substring(line, 4, 1 << 30), ",", 1)))
+        .withColumn("lead", strip_ws(F.substring_index(F.substring(line, F.lit(4), F.length(line)), ",", 1)))
     )
     kind = F.col("kind")
     n = F.size("fields")
@@ -295,7 +295,7 @@ def redis_patch_times(event_log: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.regexp_extract("log_path", REDIS_PATCH_LOG, 2).alias("mode"),
         "line",
     ).filter(F.col("commit") != "")
-    body = F.regexp_replace(F.substring(F.col("line"), 4, 1 << 30), r"\]$", "")
+    body = F.regexp_replace(F.substring("line", F.lit(4), F.length("line")), r"\]$", "")
     fields = F.split(body, ",", -1)
     ms = parse_double(strip_ws(F.get(fields, 1)))
     patched = F.col("line").startswith("- [patched") & (F.size(fields) >= 2) & ms.isNotNull()

@@ -185,7 +185,7 @@ def parse_disassembly(disassembly: DataFrame) -> DataFrame:
         F.regexp_replace(F.regexp_extract(p, DISASSEMBLY, 3), r"\.dis$", "").alias("object"),
         symbol.alias("symbol"),
         function_name(symbol).alias("function"),
-        F.when(nl > 0, F.substring(F.col("block"), nl + 1, 1 << 30)).otherwise(F.lit("")).alias("body"),
+        F.when(nl > 0, F.substring("block", nl + 1, F.length("block"))).otherwise(F.lit("")).alias("body"),
     )
 
 
