@@ -67,8 +67,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Each document's two best SentencePiece segmentations, and whether the ids give the whole text back."""
-    own = pieces.Pieces.load(model or pieces.default_model())
-    found = table(spark, root, "documents").select("doc_id", pieces.encode(F.col("text"), own, spark, n=2).alias("found"))
+    docs = table(spark, root, "documents")
+    own = pieces.Pieces.fit(docs, model or pieces.default_model())
+    found = docs.select("doc_id", pieces.encode(F.col("text"), own, spark, n=2).alias("found"))
     first, second = F.get("found", F.lit(0)), F.get("found", F.lit(1))
     return found.select("doc_id", first["ids"].alias("ids"), first["score"].alias("score"), second["ids"].alias("next_ids"), second["score"].alias("next_score"),
                         F.forall("found", lambda one: one["exact"]).alias("exact"))
@@ -103,7 +104,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
 def with_piece_ids(docs: DataFrame, model: str | None = None) -> DataFrame:
     """The documents with their best and second-best SentencePiece ids."""
-    own = pieces.Pieces.load(model or pieces.default_model())
+    own = pieces.Pieces.fit(docs, model or pieces.default_model())
     found = docs.withColumn("segmentations", pieces.encode(F.col("text"), own, docs.sparkSession, n=2))
     return found.select(*docs.columns, F.get("segmentations", F.lit(0))["ids"].alias("ids"), F.get("segmentations", F.lit(1))["ids"].alias("next_ids"))
 

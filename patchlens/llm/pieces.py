@@ -1,7 +1,8 @@
 """Texts as SentencePiece ids and back, with the n best segmentations.
 
 A text is a lattice of the model's pieces, and a segmentation is a path through
-it whose score is the sum of its pieces' scores. A forward Viterbi pass gives
+it whose score is the sum of its pieces' scores: the logarithms of how often the
+model itself uses them. A forward Viterbi pass gives
 the best score from the start to every position. An A* search from the end back
 to the start uses these as its heuristic; they are exact, so paths leave the
 search in order of their score.
@@ -15,13 +16,15 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
+from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchlens.llm.texts import byte_texts
@@ -52,11 +55,18 @@ class Pieces:
         self.words = re.compile(".+" if crossing else f"[{stops}]| +[^ {stops}]*|[^ {stops}]+", re.DOTALL)
 
     @classmethod
-    def load(cls, path: str) -> Pieces:
+    def fit(cls, texts: DataFrame, path: str) -> Pieces:
+        """A model file's pieces, scored by their smoothed log share of the model's own encoding of column ``text``.
+
+        The scores in the file of a BPE model only rank its merges; their sum
+        would favour many short pieces over one whole word.
+        """
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        ids = range(model.get_piece_size())
+        counts = piece_counts(texts, model)
+        scores = np.log((counts + 1) / (counts.sum() + len(counts))).tolist()
+        ids = range(len(counts))
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        scored = {model.id_to_piece(i).replace("▁", " "): (i, model.get_score(i)) for i in plain}
+        scored = {model.id_to_piece(i).replace("▁", " "): (i, scores[i]) for i in plain}
         return cls(scored, [i for i in ids if model.is_byte(i)])
 
     def segment(self, word: str, n: int) -> list[tuple[float, list[int]]]:
@@ -93,6 +103,39 @@ class Pieces:
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:]
 
 
+def piece_counts(texts: DataFrame, model: sentencepiece.SentencePieceProcessor) -> np.ndarray:
+    """How often each id stands in the model's own encoding of all rows of column ``text``."""
+    size = model.get_piece_size()
+    crossing = any(" " in model.id_to_piece(i).replace("▁", " ").lstrip(" ") for i in range(size))
+    # The model puts a space before each text, so a part that begins with one is encoded as it is inside its text.
+    parts = re.compile(".+" if crossing else r" +[^ ]+(?: +\Z)?| +", re.DOTALL)
+    shared = texts.sparkSession.sparkContext.broadcast(model.serialized_model_proto())
+
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, total, seen = sentencepiece.SentencePieceProcessor(model_proto=shared.value), np.zeros(size, np.int64), Counter()
+
+        def add() -> None:
+            for part, n in seen.items():
+                for i in own.encode(part[1:]):
+                    total[i] += n
+            seen.clear()
+
+        for batch in batches:
+            for text in byte_texts(batch.column(0)):
+                if text:
+                    seen.update(parts.findall(" " + text.decode()))
+                if len(seen) >= REMEMBERED:
+                    add()
+        add()
+        used = total.nonzero()[0]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["id", "n"])
+
+    counts = np.zeros(size, np.int64)
+    for row in texts.select("text").mapInArrow(count_ids, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[row.id] = row.n
+    return counts
+
+
 class Encoder:
     """Encodes whole texts and remembers the words it has seen."""
 

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
@@ -171,6 +172,18 @@ def test_best_segmentations_match_brute_force():
         assert all(model.decode(np.frombuffer(ids, np.int32)).decode() == text for _, ids in found)
 
 
+def test_pieces_are_scored_by_the_models_own_encoding_and_common_words_stay_whole(spark):
+    texts = ["the international license", "the  license\nof the\tpeople ", " ", "", None, "  the international é▁ people"] * 3
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    used = Counter(i for text in texts for i in model.encode(text or ""))
+    counts = pieces.piece_counts(docs, model)
+    assert {i: n for i, n in enumerate(counts.tolist()) if n} == used
+    encoder = pieces.Encoder(pieces.Pieces.fit(docs, pieces.default_model()), 2)
+    for text in ("the international license", "people of the license"):
+        assert np.frombuffer(encoder.encode(text)[0][1], np.int32).tolist() == model.encode(text)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = random.Random(1)
     rows = [(i, [rng.choice([-0.5, 0.25, 0.75]) for _ in range(4)]) for i in range(60)]
