@@ -31,6 +31,10 @@ from patchlens.llm.texts import byte_texts
 
 #: Distinct words that a task remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Open paths that the search holds before it drops those that can't be among the best.
+OPEN = 1000
+#: Scores are multiples of 1 / GRAIN, so their sums are exact and equal paths tie.
+GRAIN = 1 << 20
 #: What a character that no piece covers costs beyond the worst single character.
 UNKNOWN = 10.0
 
@@ -63,7 +67,7 @@ class Pieces:
         """
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         counts = piece_counts(texts, model)
-        scores = np.log((counts + 1) / (counts.sum() + len(counts))).tolist()
+        scores = (np.round(np.log((counts + 1) / (counts.sum() + len(counts))) * GRAIN) / GRAIN).tolist()
         ids = range(len(counts))
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         scored = {model.id_to_piece(i).replace("▁", " "): (i, scores[i]) for i in plain}
@@ -71,20 +75,26 @@ class Pieces:
 
     def segment(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The word's n best segmentations (fewer if it has fewer), best first; of equal scores, those with the longer last piece."""
-        end, begun = len(word), self.begun
+        end, known = len(word), self.begun.get
         best, into = [0.0] + [-float("inf")] * end, [[] for _ in range(end + 1)]
         for i in range(end):
             here, j = best[i], i + 1
-            if not begun.get(word[i]):
+            found = known(word[i], False)
+            if not found:
                 into[j].append((i, [self.byte_ids[b] for b in word[i].encode()], self.unknown))
                 best[j] = max(best[j], here + self.unknown)
-            while j <= end and (part := word[i:j]) in begun:
-                if found := begun[part]:
-                    into[j].append((i, (found[0],), found[1]))
-                    if here + found[1] > best[j]:
-                        best[j] = here + found[1]
+            while found is not False:
+                if found:
+                    id, score = found
+                    into[j].append((i, (id,), score))
+                    if here + score > best[j]:
+                        best[j] = here + score
                 j += 1
-        order, paths = count(), []
+                if j > end:
+                    break
+                found = known(word[i:j], False)
+        # The latest of equal paths comes first, so one is completed before the others grow.
+        order, paths = count(0, -1), []
         open_ = [(-best[end], 0, end, 0.0, None)]
         while open_ and len(paths) < n:
             _, _, at, after, path = heappop(open_)
@@ -94,8 +104,10 @@ class Pieces:
                     ids += step[0]
                     step = step[1]
                 paths.append((after, ids))
-            for i, ids, score in into[at]:
+            for i, ids, score in reversed(into[at]):
                 heappush(open_, (-(best[i] + score + after), next(order), i, score + after, (ids, path)))
+            if len(open_) > OPEN:  # each open path leads to a whole one with the score it is ordered by
+                open_ = nsmallest(n, open_)
         return paths
 
     def decode(self, ids: np.ndarray) -> bytes:

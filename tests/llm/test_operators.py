@@ -184,6 +184,17 @@ def test_pieces_are_scored_by_the_models_own_encoding_and_common_words_stay_whol
         assert np.frombuffer(encoder.encode(text)[0][1], np.int32).tolist() == model.encode(text)
 
 
+@pytest.mark.parametrize("symbol", ["#", "-", " ", "é"])
+def test_long_runs_of_one_symbol_are_segmented_at_once(symbol):
+    scored = {symbol * n: (n, -8.0 - n % 3) for n in range(1, 17)} | {"a": (17, -3.0)}
+    encoder = pieces.Encoder(pieces.Pieces(scored, list(range(20, 276))), 3)
+    for n in (1007, 20_000):
+        text = "a" + symbol * n
+        found = encoder.encode(text)
+        assert len({ids for _, ids in found}) == 3 and found == sorted(found, key=lambda one: -one[0])
+        assert all(encoder.pieces.decode(np.frombuffer(ids, np.int32)).decode() == text for _, ids in found)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = random.Random(1)
     rows = [(i, [rng.choice([-0.5, 0.25, 0.75]) for _ in range(4)]) for i in range(60)]
