@@ -87,9 +87,14 @@ def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that do not score as toxic, unchanged; held-out labels teach nothing here either."""
+    """The documents that do not score as toxic, unchanged; held-out labels teach nothing here either.
+
+    Where the labels can't teach the two kinds apart, all documents stay.
+    """
     known = labels.where(fold("doc_id", 4) != 2).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     model = fit_toxicity(docs.select(F.col("doc_id").alias("id"), "text"), known)
+    if not model.trees:
+        return docs
     own = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), "text")
     return model.score(own).where(F.col("score") < THRESHOLD).select("row.*")
 

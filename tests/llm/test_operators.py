@@ -15,7 +15,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from patchlens.llm import contamination, licenses, lines, pieces, quality, shards, simhash, substrings, topk, toxicity
+from patchlens.llm import contamination, jobs, licenses, lines, pieces, quality, shards, simhash, substrings, topk, toxicity
 from patchlens.llm.texts import WORD, word_lists
 
 VOCABULARY = [f"w{i}" for i in range(40)]
@@ -222,6 +222,12 @@ def test_classifiers_rank_held_out_texts(spark):
     assert {r["score"] for r in held.select(quality.fit_quality(none, none).score(F.col("text"), spark).alias("score")).collect()} == {0.5}
 
 
+def test_no_document_is_dropped_as_toxic_without_labels_to_learn_from(spark, docs, texts):
+    for known in ([], [(i, None) for i in range(50)], [(i, 1) for i in range(50)]):
+        kept = jobs.drop_toxic(docs, spark.createDataFrame(known, "doc_id long, toxic int"))
+        assert kept.columns == docs.columns and kept.count() == len(texts)
+
+
 @pytest.mark.parametrize("operator", [licenses.scan_licenses, simhash.near_duplicates, simhash.drop_near_duplicates, lines.drop_repeated_lines, substrings.drop_repeated_strings, shards.assign_shards])
 def test_empty_tables_give_no_rows(docs, operator):
     assert operator(docs.where("false")).count() == 0
