@@ -1,13 +1,14 @@
 """Long strings that stand in more than one place, cut from all of them.
 
-A suffix array of every byte would be many times the text. This one is sparse:
-of the suffixes that begin inside any ``length``-byte window, the one whose first
+A suffix array of every byte would be many times the text. Hashes of a few
+suffixes take its place, and equal ones meet by joins, not by their order: of
+the suffixes that begin inside any ``length``-byte window, the one whose first
 ``KEY`` bytes hash lowest is indexed. Equal windows pick the same suffix at the
 same offset, so a repeated window always shows as a repeated suffix.
 
-Documents arrive in batches. Each batch gets its own sorted array, is
-merge-scanned against the levels that stand, and levels of equal size merge, so
-a suffix is rewritten only a logarithmic number of times.
+Documents arrive in batches. Each batch gets its own table of hashes, is joined
+with the levels that stand, and levels of equal size merge, so a suffix is
+rewritten only a logarithmic number of times.
 
 A suffix stands for a run of windows. Runs that repeat as a whole are settled by
 their hash. Only runs that repeat in part, where a copied passage begins or
@@ -85,7 +86,7 @@ def sparse_suffixes(docs: DataFrame, length: int) -> DataFrame:
 
 
 class SuffixIndex:
-    """A family of sorted suffix arrays whose sizes double from level to level."""
+    """Tables of hashed suffixes whose sizes double from level to level."""
 
     def __init__(self):
         self.levels: dict[int, DataFrame] = {}
