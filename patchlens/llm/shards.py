@@ -75,3 +75,15 @@ def assign_shards(docs: DataFrame, id: str = "doc_id", text: str = "text", limit
     depths = [row.depth for row in directory.select("depth").distinct().collect()]
     keyed = fits.withColumn("shard", F.explode(F.array(*[prefix(F.lit(depth)) for depth in depths])))
     return keyed.join(directory, "shard").select("id", "n_bytes", "shard", "depth", "shard_bytes").union(alone).withColumnRenamed("id", id)
+
+
+def write_shards(docs: DataFrame, path: str, text: str = "text", limit: int = 64 << 20) -> None:
+    """Write all rows and columns as Parquet below ``path``, which must not exist yet, with one folder for each shard.
+
+    The folders are named ``shard=s`` and the shard's name, so that readers take
+    it as text. ``docs`` has no columns ``shard`` and ``place``.
+    """
+    # Written once, so that each row keeps its place, by which it meets its shard.
+    rows = staged(docs.withColumn("place", F.monotonically_increasing_id()), "placed")
+    shards = assign_shards(rows, "place", text, limit).select("place", F.concat(F.lit("s"), "shard").alias("shard"))
+    rows.join(shards, "place").drop("place").repartition("shard").write.partitionBy("shard").parquet(path)

@@ -156,6 +156,17 @@ def test_shards_fit_their_limit(docs, texts):
         assert not any(a != b and b.startswith(a) for a in names for b in names)
 
 
+def test_written_shards_hold_every_row_once(spark, docs, scratch):
+    for limit in (300, 1 << 20):
+        path = f"{scratch}/{limit}"
+        shards.write_shards(docs, path, limit=limit)
+        rows = spark.read.parquet(path)
+        assert Counter(map(tuple, rows.select(*docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+        sizes = rows.groupBy("shard").agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n_bytes")).collect()
+        assert all(r["shard"].startswith("s") and (r["n_bytes"] <= limit or r["n"] == 1) for r in sizes)
+        assert (len(sizes) > 1) == (limit == 300)
+
+
 def test_best_segmentations_match_brute_force():
     model = pieces.Pieces({" a": (0, -1.0), "a": (1, -2.0), "b": (2, -2.5), "ab": (3, -3.0), "ba": (4, -4.0), "aba": (5, -5.5), " ": (6, -3.0)}, list(range(10, 266)))
 
