@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchlens.llm import contamination, licenses, lines, pieces, shards, simhash, substrings, topk
+from patchlens.llm import articles, contamination, licenses, lines, pieces, shards, simhash, substrings, topk
 from patchlens.llm.quality import fit_quality
 from patchlens.llm.texts import fold, table
 from patchlens.llm.toxicity import fit_toxicity
@@ -117,3 +117,9 @@ def with_piece_ids(docs: DataFrame, model: str | None = None) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
     """Each document's bytes outside 200-byte strings that stand in more than one place, counted and digested."""
     return substrings.drop_repeated_strings(table(spark, root, "documents")).drop("kept")
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's main text and how many characters it has."""
+    return articles.with_articles(table(spark, root, "pages").select("page_id", "url", "html"), text="text").select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
