@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchlens.llm import articles, contamination, licenses, lines, pieces, shards, simhash, substrings, topk
+from patchlens.llm import alignment, articles, contamination, licenses, lines, pieces, shards, simhash, substrings, topk
 from patchlens.llm.quality import fit_quality
 from patchlens.llm.texts import fold, table
 from patchlens.llm.toxicity import fit_toxicity
@@ -123,3 +123,8 @@ def article_texts(spark: SparkSession, root: str) -> DataFrame:
     """Each page's main text and how many characters it has."""
     return articles.with_articles(table(spark, root, "pages").select("page_id", "url", "html"), text="text").select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How each document's tokens by a byte-level vocabulary and by a piece model lie over each other."""
+    return alignment.link_scores(alignment.linked(table(spark, root, "documents"))).withColumnRenamed("id", "doc_id")
