@@ -315,6 +315,25 @@ def redis_patch_times(event_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return times, skipped
 
 
+# Redis logs of one patch, and of one patch at a given page-table size, without the row's other part.
+REDIS_LOG = r"^(?:redis-patches/patch-([^/]+)/rt_log_([01])|redis-breakdown/([^/]+)/rt_log_([01])_[^/_]+)$"
+
+
+def redis_runs(logs: DataFrame, events: DataFrame) -> DataFrame:
+    """Redis patch logs as runs; they have no manifest, so the path tells commit and quiescence mode.
+
+    ``logs`` are the raw lines and ``events`` what ``parse_events`` keeps of
+    them. Logs without a page-table line have no class and stay, as do logs
+    without events.
+    """
+    part = lambda i: F.regexp_extract("log_path", REDIS_LOG, i)
+    paths = logs.select("log_path").distinct().where(F.col("log_path").rlike(REDIS_LOG))
+    kept = events.groupBy("log_path").agg(F.count(F.lit(1)).alias("events"))
+    return paths.join(page_table_class(logs), "log_path", "left").join(kept, "log_path", "left").select(
+        "log_path", F.concat(part(1), part(3)).alias("commit"), (F.concat(part(2), part(4)) == "1").alias("global"),
+        "pte_kb", F.col("class").alias("page_table"), F.coalesce("events", F.lit(0).cast("bigint")).alias("events"))
+
+
 def migration_span(events: DataFrame, manifests: DataFrame) -> DataFrame:
     """How long patching held threads, per successful run.
 

@@ -284,10 +284,15 @@ def stack_reachability(changed: DataFrame, samples: DataFrame, parent: str = DIS
     under = F.array_contains(F.slice(F.col("frames"), 2, 1 << 30), parent)
     per_leaf = samples.filter(leaf.isNotNull()).groupBy("profile_path", leaf.alias("function")).agg(
         F.count(F.lit(1)).alias("samples"), F.count_if(under).alias("under_parent"))
+    return _reached(functions, profiles, per_leaf)
+
+
+def _reached(functions: DataFrame, profiles: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every function with each profile of its commit, its sample counts there, and the status that follows from them."""
     s, u = F.col("samples"), F.col("under_parent")
     return (
         functions.join(profiles, "commit")
-        .join(per_leaf, ["profile_path", "function"], "left")
+        .join(counts, ["profile_path", "function"], "left")
         .select(
             "commit", "function", "profile_path",
             F.coalesce(s, F.lit(0).cast("bigint")).alias("samples"),
@@ -303,6 +308,26 @@ def stack_reachability(changed: DataFrame, samples: DataFrame, parent: str = DIS
     )
 
 
+def call_path_reachability(changed: DataFrame, samples: DataFrame, parent: str = DISPATCHER) -> DataFrame:
+    """Per changed function and profile of its commit: sampled anywhere on a call path, and always, never or partly with ``parent`` on it.
+
+    An index from every distinct frame to its samples answers this. Each sample
+    is cut to the frames that its commit changed before anything is shuffled,
+    and a function that recurs on a path counts once.
+    """
+    functions = changed.where(F.col("function").isNotNull()).select("commit", "function").distinct()
+    # One row per commit; a commit changes a few hundred functions at most.
+    per_commit = functions.groupBy("commit").agg(F.collect_set("function").alias("_changed"))
+    counts = (
+        samples.join(per_commit, "commit")
+        .select("profile_path", F.array_contains("frames", parent).alias("_under"),
+                F.explode(F.array_intersect("frames", "_changed")).alias("function"))
+        .groupBy("profile_path", "function")
+        .agg(F.count(F.lit(1)).alias("samples"), F.count_if("_under").alias("under_parent"))
+    )
+    return _reached(functions, samples.select("commit", "profile_path").distinct(), counts)
+
+
 def commit_reachability(reach: DataFrame) -> DataFrame:
     """Per commit: its distinct statuses in report order, and whether any runs under the dispatcher."""
     rank = None
@@ -564,3 +589,18 @@ SELECT b.system, b.commit, b.status AS build_status, r.patch_success, c.statuses
        coalesce(c.selected, false) AS selected, b.status = 'success' AND coalesce(c.selected, false) AS usable
 FROM builds b LEFT JOIN regressions r USING (commit) LEFT JOIN commit_reach c USING (commit)
 """
+
+CALL_PATH_REACHABILITY_SQL = f"""
+WITH functions AS (SELECT DISTINCT commit, function FROM ({CHANGED_FUNCTIONS_SQL}) WHERE function IS NOT NULL),
+stacks AS ({PARSE_STACK_SAMPLES_SQL}),
+profiles AS (SELECT DISTINCT commit, profile_path FROM stacks),
+counts AS (
+    SELECT f.commit, f.function, s.profile_path, count(*) AS samples,
+           count(*) FILTER (WHERE list_contains(s.frames, '{DISPATCHER}')) AS under_parent
+    FROM functions f JOIN stacks s ON s.commit = f.commit AND list_contains(s.frames, f.function)
+    GROUP BY ALL)
+SELECT commit, function, profile_path, coalesce(samples, 0) AS samples, coalesce(under_parent, 0) AS under_parent,
+       CASE WHEN coalesce(samples, 0) = 0 THEN 'NOT_EXECUTED' WHEN under_parent = samples THEN 'SIBLING'
+            WHEN under_parent = 0 THEN 'NO_SIBLING' ELSE 'SIBLING_AND_MORE' END AS status
+FROM functions JOIN profiles USING (commit) LEFT JOIN counts USING (commit, function, profile_path)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchlens.functions.labels import with_labels
-from patchlens.operators import artifacts, events, figures, fork, markers, quality, requests, rollout, runs, sync, triage
+from patchlens.operators import artifacts, events, figures, fork, manifests, markers, objects, overlap, quality, requests, rollout, runs, sync, triage
 from patchlens.session import scratch_path
 from patchlens.sources.reports import write_concurrently, write_parquet
 from patchlens.sources.tables import Tables
@@ -45,6 +45,16 @@ def load_run_catalog(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/run")
 
 
+def load_manifest_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decodes the YAML manifests; writes ``out/run`` and ``out/run_quarantine``; returns the run table."""
+    out = _out(spark, out, "manifest-files")
+    files = _t(spark, root).manifest_files
+    write_parquet({f"{out}/decoded_manifests": files.select("run_path", manifests.decoded(F.col("text")).alias("m"))})
+    table, quarantine = manifests.manifest_catalog(spark.read.parquet(f"{out}/decoded_manifests"))
+    write_parquet({f"{out}/run": table, f"{out}/run_quarantine": quarantine})
+    return spark.read.parquet(f"{out}/run")
+
+
 def run_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_fingerprint(_t(spark, root).run_manifests)
 
@@ -267,6 +277,25 @@ def load_redis_patch_times(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.parquet(f"{out}/redis_run")
 
 
+def load_redis_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loads the Redis logs of both trials; writes ``out/redis_log_run`` and one table per event kind; returns the runs."""
+    t = _t(spark, root)
+    logs = t.event_log.where(F.col("log_path").startswith("redis-patches/")).unionByName(t.redis_logs).where(F.col("log_path").rlike(events.REDIS_LOG))
+    out = _out(spark, out, "redis-log-runs")
+    write_parquet({f"{out}/parsed_events": events.parse_events(logs)})
+    parsed = spark.read.parquet(f"{out}/parsed_events")
+    write_parquet({
+        f"{out}/redis_log_run": events.redis_runs(logs, parsed),
+        **{f"{out}/{name}": events.event_table(parsed, kind) for kind, name in events.EVENT_TABLES.items()},
+    })
+    return spark.read.parquet(f"{out}/redis_log_run")
+
+
+def requests_during_patching(spark: SparkSession, root: str) -> DataFrame:
+    """Number and latency of the requests in flight during each finished patch cycle."""
+    return overlap.requests_during_patching(_t(spark, root).request_log, _events(spark, root))
+
+
 def latency_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Patch latency breakdown: per suite and phase, plus the Redis address-space creation range."""
     t = _t(spark, root)
@@ -332,6 +361,16 @@ def load_patch_sections(spark: SparkSession, root: str, out: str | None = None)
     return frames[0].unionByName(frames[1]).select(*table.drop("db").columns)
 
 
+def load_object_sections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reads the crawled builds' object files; writes ``out/build_elf`` and ``out/damaged_objects``; returns the sections."""
+    out = _out(spark, out, "object-sections")
+    write_parquet({f"{out}/section_tables": objects.section_tables(_t(spark, root).build_objects)})
+    tables = spark.read.parquet(f"{out}/section_tables")
+    damaged = tables.where("damage IS NOT NULL").select("object_path", "file_bytes", "damage")
+    write_parquet({f"{out}/build_elf": objects.object_sections(tables), f"{out}/damaged_objects": damaged})
+    return spark.read.parquet(f"{out}/build_elf")
+
+
 def artifact_footprint(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return artifacts.artifact_footprint(artifacts.patch_sections(t.patch_objects, t.run_manifests))
@@ -408,6 +447,25 @@ def _build_outcomes(t: Tables) -> DataFrame:
     return triage.build_outcomes(triage.clean_commit_lists(t.commit_lists), t.commit_logs)
 
 
+def patch_work_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The changed object pairs of every crawled commit.
+
+    Writes ``out/work_list`` with one folder per system and commit, so that a
+    patch build reads only its own list, and ``out/idle_commits``, the commits
+    without a pair to patch. Returns the work list.
+    """
+    out = _out(spark, out, "patch-work")
+    write_parquet({f"{out}/build_files": objects.build_files(_t(spark, root).build_objects)})
+    pairs, idle = objects.patch_work(spark.read.parquet(f"{out}/build_files"))
+    folders = ["system", "commit"]
+    write_concurrently([
+        lambda: pairs.repartition(*folders).write.mode("errorifexists").partitionBy(*folders).parquet(f"{out}/work_list"),
+        lambda: idle.write.mode("errorifexists").parquet(f"{out}/idle_commits"),
+    ])
+    # Folder names are text, also where a commit looks like a number.
+    return spark.read.schema(pairs.schema).parquet(f"{out}/work_list").select(*pairs.columns)
+
+
 def build_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build status per commit; writes the sorted lists of success and partial commits per system."""
     table = _build_outcomes(_t(spark, root))
@@ -452,6 +510,11 @@ def stack_reachability(spark: SparkSession, root: str) -> DataFrame:
     return triage.stack_reachability(changed_functions(spark, root), parse_stack_samples(spark, root))
 
 
+def call_path_reachability(spark: SparkSession, root: str) -> DataFrame:
+    """Whether changed functions run anywhere on the sampled call paths."""
+    return triage.call_path_reachability(changed_functions(spark, root), parse_stack_samples(spark, root))
+
+
 def commit_reachability(spark: SparkSession, root: str) -> DataFrame:
     return triage.commit_reachability(stack_reachability(spark, root))
 

@@ -69,6 +69,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "commit_lists": _struct(("list_path", _STR), ("line_no", _LONG), ("line", _STR)),
     "stack_samples": _struct(("profile_path", _STR), ("sample_no", _LONG), ("block", _STR)),
     "disassembly": _struct(("object_path", _STR), ("block_no", _LONG), ("block", _STR)),
+    "manifest_files": _struct(("run_path", _STR), ("text", _STR)),
+    "build_objects": _struct(("object_path", _STR), ("content", T.BinaryType())),
 }
 
 
