@@ -235,6 +235,30 @@ def phase_breakdown(events: DataFrame) -> DataFrame:
     )
 
 
+PHASES = {"address-space-new": "as_new", "patched": "patched", "reach-quiescence-point": "reach_quiescence"}
+
+
+def phase_cost_by_mode(events: DataFrame, manifests: DataFrame, redis: DataFrame) -> DataFrame:
+    """Number, smallest and largest duration of each patch phase, per system, quiescence mode and page-table size.
+
+    ``events`` are those of all logs and ``redis`` the runs of ``redis_runs``.
+    A thread's switch counts from its own stop in the same cycle. Logs whose run
+    has no manifest keep their rows, without a mode.
+    """
+    durations = events.where(F.col("kind").isin(*PHASES)).select(
+        "log_path", F.create_map(*[F.lit(x) for pair in PHASES.items() for x in pair])[F.col("kind")].alias("phase"), F.col("duration_ms").alias("ms"))
+    switches = thread_switch_by_cycle(events).select("log_path", F.lit("switch").alias("phase"), F.col("switch_ms").alias("ms"))
+    # One row per log and phase meets the descriptions of the logs, not one per event.
+    per_log = durations.unionByName(switches).where(F.col("ms").isNotNull()).groupBy("log_path", "phase").agg(
+        F.count(F.lit(1)).alias("events"), F.min("ms").alias("min_ms"), F.max("ms").alias("max_ms"))
+    runs = manifests.select(F.concat("run_path", F.lit(RUNTIME_LOG)).alias("log_path"), F.col("manifest.patch.global_quiescence").alias("global"))
+    benchmark = per_log.where(is_benchmark_log()).join(runs, "log_path", "left").select(
+        segment("log_path", 1).alias("source"), "global", F.lit(None).cast("string").alias("page_table"), *per_log.columns[1:])
+    trials = per_log.join(redis.select("log_path", "global", "page_table"), "log_path").select(F.lit("redis").alias("source"), "global", "page_table", *per_log.columns[1:])
+    return benchmark.unionByName(trials).groupBy("source", "global", "page_table", "phase").agg(
+        F.sum("events").alias("events"), F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms"))
+
+
 def memory_map_summary(events: DataFrame) -> DataFrame:
     """Per log, generation and snapshot: mapping count and memory totals, anonymous apart."""
     vma = of_kind(events, VMA).filter(F.col("name").isin("vma-count-before", "vma-count-after"))

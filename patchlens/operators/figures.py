@@ -7,16 +7,19 @@ run labels (one row per run) are joined last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchlens.functions.labels import BASELINE, GLOBAL_Q, LOCAL_Q
 from patchlens.operators.events import with_run_path, of_kind
+from patchlens.operators.quantiles import exact_quantiles
 from patchlens.operators.requests import (
-    SAMPLE_RATE, SAMPLED_COLUMNS, request_buckets, request_intervals, requests_around_patch, sampled, with_run_values,
-    tail_threshold, throughput_per_run,
+    SAMPLE_RATE, SAMPLED_COLUMNS, TAIL_QUANTILE, recorded_requests, request_buckets, request_intervals,
+    requests_around_patch, sampled, with_run_values, tail_threshold, throughput_per_run,
+)
+from patchlens.operators.requests import (
+    AROUND_CTE, BUCKETS_CTE, INTERVAL_ROWS_CTE, RECORDED_SQL, THROUGHPUT_PER_RUN_SQL,
 )
-from patchlens.operators.requests import AROUND_CTE, BUCKETS_CTE, INTERVAL_ROWS_CTE, THROUGHPUT_PER_RUN_SQL
 from patchlens.operators.runs import LABELS_CTE
 from patchlens.operators.sync import BLOCKS_CTE, labelled_runs, thread_block_intervals
 
@@ -76,6 +79,32 @@ def throughput_overview(requests: DataFrame, markers: DataFrame, manifests: Data
     )
 
 
+STRATEGY_GROUP = ["commit", "thread_model", "workload", "strategy"]
+
+
+def strategy_comparison(requests: DataFrame, markers: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Throughput and tail latency of each patching strategy, and their ratios to the unpatched baseline.
+
+    The tail is taken over all of a group's requests together, by exact ranks,
+    so no task holds a group. Groups without a baseline have no ratios.
+    """
+    runs = labelled_runs(manifests).filter(~F.col("is_big")).select("run_path", *STRATEGY_GROUP)
+    rates = runs.join(throughput_per_run(requests, markers), "run_path", "left").groupBy(*STRATEGY_GROUP).agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("qps").alias("mean_qps"))
+    grouped = with_run_values(recorded_requests(requests).select("run_path", "start_time_us", "worker_id", "latency_us"), runs)
+    tails = exact_quantiles(grouped, STRATEGY_GROUP, "latency_us", {"tail_us": TAIL_QUANTILE}).drop("n")
+    # Grouping, unlike a join, meets NULL labels with each other.
+    both = rates.unionByName(tails, allowMissingColumns=True).groupBy(*STRATEGY_GROUP).agg(
+        *[F.max(c).alias(c) for c in ("runs", "mean_qps", "tail_us")])
+    beside = Window.partitionBy("commit", "thread_model", "workload")
+
+    def ratio(column: str) -> Column:
+        base = F.max(F.when(F.col("strategy") == BASELINE, F.col(column))).over(beside)
+        return F.when(base != 0, F.col(column) / base)
+
+    return both.select(*STRATEGY_GROUP, "runs", "mean_qps", "tail_us", ratio("mean_qps").alias("qps_ratio"), ratio("tail_us").alias("tail_ratio"))
+
+
 def peak_requests(requests: DataFrame, markers: DataFrame, manifests: DataFrame,
                   band_s: float = CUTOUT_BAND_S) -> DataFrame:
     """Requests with the group's largest latency near the patch, ties kept."""
@@ -251,3 +280,21 @@ rows AS (
 SELECT r.run_path, t.strategy, t.workload, t.thread_model, r.kind, r.phase, r.worker, r.start_s, r.end_s
 FROM rows r JOIN timeline_runs t USING (run_path)
 """
+
+STRATEGY_COMPARISON_SQL = f"""
+WITH {FIGURE_RUNS_CTE}, per_run AS ({THROUGHPUT_PER_RUN_SQL}),
+rates AS (
+    SELECT r.commit, r.thread_model, r.workload, r.strategy, count(*) AS runs, avg(q.qps) AS mean_qps
+    FROM figure_runs r LEFT JOIN per_run q USING (run_path) GROUP BY ALL),
+tails AS (
+    SELECT r.commit, r.thread_model, r.workload, r.strategy, quantile_cont(l.latency_us, {TAIL_QUANTILE}) AS tail_us
+    FROM figure_runs r JOIN request_log l USING (run_path) WHERE {RECORDED_SQL} GROUP BY ALL),
+groups AS (
+    SELECT r.*, t.tail_us FROM rates r LEFT JOIN tails t
+    ON t.commit IS NOT DISTINCT FROM r.commit AND t.thread_model = r.thread_model AND t.workload IS NOT DISTINCT FROM r.workload
+       AND t.strategy IS NOT DISTINCT FROM r.strategy)
+SELECT g.commit, g.thread_model, g.workload, g.strategy, g.runs, g.mean_qps, g.tail_us,
+       g.mean_qps / nullif(b.mean_qps, 0) AS qps_ratio, g.tail_us / nullif(b.tail_us, 0) AS tail_ratio
+FROM groups g LEFT JOIN (SELECT * FROM groups WHERE strategy = 'Baseline') b
+ON b.commit IS NOT DISTINCT FROM g.commit AND b.thread_model = g.thread_model AND b.workload IS NOT DISTINCT FROM g.workload
+"""

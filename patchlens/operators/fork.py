@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patchlens.session import checkpoint_root
+
 TRIAL = r"-([0-9]+)g/result-([0-9]+)-([0-9]+)$"
 METHOD_LABELS = {0: "Baseline", 5: "New AS", 6: "Fork"}
 NEW_AS_METHOD = 5
@@ -77,19 +79,34 @@ def stall_vs_memory(stalls: DataFrame) -> DataFrame:
         (F.col("pte_size_kb") / F.lit(1000.0)).alias("pte_size_mb"), "stall_s")
 
 
-def request_start_gaps(requests: DataFrame) -> DataFrame:
+def request_start_gaps(requests: DataFrame, pieces: int | None = None) -> DataFrame:
     """Per trial and thread: the largest pause to the next request start of any thread.
 
-    The window is partitioned by trial; trial traces are bounded by the load
-    tool's request count.
+    Of the requests that start together only the last thread's has a pause; the
+    others are followed at once. So the distinct start times of each trial are
+    cut into ``pieces`` ranges (default: ``spark.sql.shuffle.partitions``), and a
+    trial of any size spreads over many tasks. Pauses are taken inside each
+    piece, whose last start gets its successor from the first of the next piece.
     """
-    order = Window.partitionBy("trial_path").orderBy("time", "thread_id")
-    gaps = requests.select(
-        "trial_path", "thread_id",
-        ((F.lead("time").over(order) - F.col("time")) / F.lit(1000.0)).alias("gap_s"),
+    spark = requests.sparkSession
+    pieces = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    cut = (
+        requests.groupBy("trial_path", "time").agg(F.max("thread_id").alias("thread_id"))
+        .repartitionByRange(pieces, "trial_path", "time").withColumn("_piece", F.spark_partition_id()).checkpoint()
     )
-    return gaps.groupBy("trial_path", "thread_id").agg(
-        F.count(F.lit(1)).alias("requests"), F.max("gap_s").alias("max_gap_s"))
+    in_piece = Window.partitionBy("trial_path", "_piece").orderBy("time")
+    across = Window.partitionBy("trial_path").orderBy("_piece")
+    firsts = cut.groupBy("trial_path", "_piece").agg(F.min("time").alias("_first"))
+    following = firsts.select("trial_path", "_piece", F.lead("_first").over(across).alias("_following"))
+    pauses = cut.withColumn("_next", F.lead("time").over(in_piece)).join(following, ["trial_path", "_piece"]).select(
+        "trial_path", "thread_id", ((F.coalesce("_next", "_following") - F.col("time")) / F.lit(1000.0)).alias("gap_s"))
+    own = pauses.groupBy("trial_path", "thread_id").agg(F.max("gap_s").alias("gap_s"), F.bool_or(F.col("gap_s").isNull()).alias("_ends"))
+    counts = requests.groupBy("trial_path", "thread_id").agg(F.count(F.lit(1)).alias("requests"))
+    # Nothing follows a trial's very last request.
+    alone = (F.col("requests") == 1) & F.coalesce("_ends", F.lit(False))
+    return counts.join(own, ["trial_path", "thread_id"], "left").select(
+        "trial_path", "thread_id", "requests", F.coalesce("gap_s", F.when(~alone, F.lit(0.0))).alias("max_gap_s"))
 
 
 def address_space_cost_range(actions: DataFrame) -> DataFrame:

@@ -191,6 +191,29 @@ def select_versions(spark: SparkSession, manifests: DataFrame, commits: Sequence
     return runs.join(F.broadcast(aliases), "commit", "inner").select("run_path", "commit", "alias")
 
 
+REPEATED_RUN = r"^([^/]+/[^/]+)/([^/]+)/[0-9]+-([^/]*)$"
+
+
+def runs_to_repeat(manifests: DataFrame) -> DataFrame:
+    """Configurations of which a commit has fewer successful runs than the best commit of its folder.
+
+    Within a folder every commit is meant to run every configuration equally
+    often, and at least once, so a pair that was never tried is listed too. The
+    list is empty once all missing runs have succeeded.
+    """
+    path = F.col("run_path")
+    tried = manifests.where(path.rlike(REPEATED_RUN)).select(
+        *[F.regexp_extract(path, REPEATED_RUN, i).alias(name) for i, name in enumerate(["folder", "commit_folder", "configuration"], 1)],
+        F.coalesce("manifest.success", F.lit(False)).alias("success"),
+    ).groupBy("folder", "commit_folder", "configuration").agg(F.count(F.lit(1)).alias("attempts"), F.count_if("success").alias("successful"))
+    needed = tried.groupBy("folder", "configuration").agg(F.greatest(F.max("successful"), F.lit(1)).alias("needed"))
+    expected = tried.select("folder", "commit_folder").distinct().join(needed, "folder")
+    none = F.lit(0).cast("bigint")
+    return expected.join(tried, ["folder", "commit_folder", "configuration"], "left").select(
+        "folder", "commit_folder", "configuration", F.coalesce("attempts", none).alias("attempts"), F.coalesce("successful", none).alias("successful"), "needed",
+    ).where("successful < needed").withColumn("missing", F.col("needed") - F.col("successful"))
+
+
 def patch_time_order(manifests: DataFrame) -> DataFrame:
     """Distinct configured patch-time labels in display order ('-' first, then numeric)."""
     t = F.col("manifest.patch.time")

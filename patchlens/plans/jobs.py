@@ -10,7 +10,7 @@ collected on the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,10 @@ def select_versions(spark: SparkSession, root: str, commits: Sequence[str] = ())
     return runs.select_versions(spark, _t(spark, root).run_manifests, commits)
 
 
+def runs_to_repeat(spark: SparkSession, root: str) -> DataFrame:
+    return runs.runs_to_repeat(_t(spark, root).run_manifests)
+
+
 def patch_time_order(spark: SparkSession, root: str) -> DataFrame:
     return runs.patch_time_order(_t(spark, root).run_manifests)
 
@@ -182,6 +186,11 @@ def throughput_overview(spark: SparkSession, root: str) -> DataFrame:
     return figures.throughput_overview(t.request_log, t.marker_log, t.run_manifests)
 
 
+def strategy_comparison(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return figures.strategy_comparison(t.request_log, t.marker_log, t.run_manifests)
+
+
 def peak_requests(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return figures.peak_requests(t.request_log, t.marker_log, t.run_manifests)
@@ -296,10 +305,20 @@ def requests_during_patching(spark: SparkSession, root: str) -> DataFrame:
     return overlap.requests_during_patching(_t(spark, root).request_log, _events(spark, root))
 
 
+def phase_cost_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Duration range of each patch phase for all systems, by quiescence mode and page-table size."""
+    t, parsed = _t(spark, root), _all_events(spark, root)
+    return events.phase_cost_by_mode(parsed, t.run_manifests, events.redis_runs(t.event_log.unionByName(t.redis_logs), parsed))
+
+
 def latency_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Patch latency breakdown: per suite and phase, plus the Redis address-space creation range."""
     t = _t(spark, root)
-    phases = events.phase_breakdown(events.parse_events(t.event_log)).select(
+    return _latency_breakdown(t, events.parse_events(t.event_log))
+
+
+def _latency_breakdown(t: Tables, parsed: DataFrame) -> DataFrame:
+    phases = events.phase_breakdown(parsed).select(
         F.col("suite").alias("source"), "phase", "min_ms", "max_ms")
     redis = fork.address_space_cost_range(t.fork_actions).filter(F.col("trials") > 0).select(
         F.lit("redis").alias("source"), F.lit("as_new").alias("phase"), "min_ms", "max_ms")
@@ -561,12 +580,15 @@ def merge_suite_stores(spark: SparkSession, root: str, work: str | None = None)
 
 
 def store_row_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Load all runs into a fresh store below ``work`` and count its rows per table and run."""
+    """Load all runs into a fresh store below ``work`` and count its rows per table and run.
+
+    Event tables go by the short names that the counts of other loads use.
+    """
     from patchlens.plans import store as st
 
     work = work or scratch_path(spark, "store")
     st.load_runs(spark, _t(spark, root), work)
-    return st.store_row_counts(spark, work)
+    return st.store_row_counts(spark, work).withColumn("table_name", F.regexp_replace("table_name", "^wf_log_", ""))
 
 
 # The latency report of a store: per experiment and run, the recorded
@@ -608,6 +630,48 @@ def export_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.text(out)
 
 
+# The whole analysis
+
+def published_results(t: Tables, parsed: DataFrame) -> dict[str, DataFrame]:
+    """The table behind every published figure and table, from the raw tables and the parsed runtime logs."""
+    telemetry = t.request_log, t.marker_log
+    return {
+        "version_rollout": rollout.version_rollout(t.rollout_requests, parsed),
+        "throughput_timeline": figures.throughput_timeline(*telemetry, t.run_manifests),
+        "throughput_overview": figures.throughput_overview(*telemetry, t.run_manifests),
+        "worker_timeline": figures.worker_timeline(*telemetry, parsed, t.run_manifests),
+        "sync_time_distribution": sync.sync_time_distribution(parsed, t.run_manifests),
+        "stall_vs_memory": fork.stall_vs_memory(fork.action_stall(fork.fork_trials(t.fork_requests, t.fork_actions))),
+        "patch_cost_by_size": artifacts.patch_cost_by_size(t.patch_objects, t.run_manifests, parsed, t.event_log),
+        "latency_breakdown": _latency_breakdown(t, parsed),
+        "deadlock_summary": sync.deadlock_summary(t.run_manifests, parsed, t.request_log),
+    }
+
+
+def reproduce_analysis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repeat the whole analysis: load everything into a fresh store and write every published result.
+
+    The runtime logs, which most results need, are parsed once and written
+    first. The store ``out/store`` and the tables ``out/results/<name>`` are
+    then written side by side. Returns the row count of every result; the
+    latency cut-out is written too but not counted, since it holds a sample.
+    """
+    from patchlens.plans import store as st
+
+    t, out = _t(spark, root), _out(spark, out, "analysis")
+    write_parquet({f"{out}/parsed_events": events.parse_events(t.event_log)})
+    parsed = spark.read.parquet(f"{out}/parsed_events")
+    results = published_results(t, parsed)
+    cutout = {"latency_cutout": figures.latency_cutout(t.request_log, t.marker_log, t.run_manifests, parsed)}
+    write_concurrently([
+        lambda: st.load_parsed(spark, t, parsed, f"{out}/store"),
+        lambda: write_parquet({f"{out}/results/{name}": df for name, df in (results | cutout).items()}),
+    ])
+    counts = [spark.read.schema(df.schema).parquet(f"{out}/results/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result"), "row_count")
+              for name, df in results.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # Streams
 
 def stream_request_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -54,8 +54,11 @@ def restrict(tables: Tables, run_paths: DataFrame) -> Tables:
     )
 
 
-def build_tables(tables: Tables) -> dict[str, DataFrame]:
-    """A full load of every run in ``tables.run_manifests``: the store's tables, keyed by run_path."""
+def build_tables(tables: Tables, parsed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """A full load of every run in ``tables.run_manifests``: the store's tables, keyed by run_path.
+
+    ``parsed`` are the events of the runs' logs, where a job has them already.
+    """
     manifests = tables.run_manifests
     run_table, _ = runs.run_catalog(manifests)
     configs = runs.workload_configs(manifests)
@@ -64,8 +67,10 @@ def build_tables(tables: Tables) -> dict[str, DataFrame]:
     sections = artifacts.patch_sections(tables.patch_objects, manifests)
     # The twelve event tables are projections of one parse; cut its lineage
     # so the log is read and parsed once, not once per table.
-    checkpoint_root(tables.spark)
-    parsed = events.with_run_path(events.parse_events(tables.event_log)).checkpoint()
+    if parsed is None:
+        checkpoint_root(tables.spark)
+        parsed = events.parse_events(tables.event_log).checkpoint()
+    parsed = events.with_run_path(parsed)
     out = {
         "run": run_table,
         "benchmark": markers.benchmark_windows(tables.marker_log, configs),
@@ -130,6 +135,13 @@ def load_runs(spark: SparkSession, tables: Tables, store: str, run_paths: DataFr
     return write_batch(spark, store, build_tables(restrict(tables, keys)), keys)
 
 
+def load_parsed(spark: SparkSession, tables: Tables, parsed: DataFrame, store: str) -> str:
+    """Load all runs into the store as one committed batch, with the events that ``parsed`` holds of their logs."""
+    keys = tables.run_manifests.select("run_path")
+    logs = keys.select(F.concat("run_path", F.lit(events.RUNTIME_LOG)).alias("log_path"))
+    return write_batch(spark, store, build_tables(restrict(tables, keys), parsed.join(logs, "log_path", "left_semi")), keys)
+
+
 def load_new_runs(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
     """Incremental load: add only runs not yet committed to the store, in one atomic batch.
 
@@ -223,3 +235,6 @@ STORE_ROW_COUNTS_SQL = "\nUNION ALL\n".join([
     f"count(*) AS row_count FROM ({events.LOAD_EVENT_TABLES_SQL}) WHERE log_path LIKE '%{events.RUNTIME_LOG}' "
     "GROUP BY ALL",
 ])
+
+# The same counts under the event tables' short names.
+SHORT_NAME_COUNTS_SQL = f"SELECT regexp_replace(table_name, '^wf_log_', '') AS table_name, run_path, row_count FROM ({STORE_ROW_COUNTS_SQL})"

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from patchlens.operators import artifacts, events, figures, fork, markers, quality, requests, rollout, runs, sync, triage
+from patchlens.operators import artifacts, events, figures, fork, markers, objects, quality, requests, rollout, runs, sync, triage
 from patchlens.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -48,6 +48,7 @@ CASES = [
     (jobs.throughput_timeline, figures.THROUGHPUT_TIMELINE_SQL),
     (jobs.throughput_range, figures.THROUGHPUT_RANGE_SQL),
     (jobs.throughput_overview, figures.THROUGHPUT_OVERVIEW_SQL),
+    (jobs.strategy_comparison, figures.STRATEGY_COMPARISON_SQL),
     (jobs.peak_requests, figures.PEAK_REQUESTS_SQL),
     (jobs.worker_timeline, figures.WORKER_TIMELINE_SQL),
     (jobs.load_patch_files, artifacts.LOAD_PATCH_FILES_SQL),
@@ -76,6 +77,8 @@ CASES = [
     (jobs.changed_objects, triage.CHANGED_OBJECTS_SQL),
     (jobs.patched_object_pairs, triage.PATCHED_OBJECT_PAIRS_SQL),
     (jobs.stack_reachability, triage.STACK_REACHABILITY_SQL),
+    (jobs.call_path_reachability, triage.CALL_PATH_REACHABILITY_SQL),
+    (jobs.patch_work_list, objects.PATCH_WORK_LIST_SQL),
     (jobs.commit_reachability, triage.COMMIT_REACHABILITY_SQL),
     (jobs.commit_triage, triage.COMMIT_TRIAGE_SQL),
     (jobs.validate_store, quality.VALIDATE_STORE_SQL),
