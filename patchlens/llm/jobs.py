@@ -108,10 +108,15 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
 
 def with_piece_ids(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """The documents with their best and second-best SentencePiece ids."""
+    """The documents with their best and second-best SentencePiece ids, ``ids`` and ``next_ids``.
+
+    These replace columns of the same names. A null text has null ids and an
+    empty one an empty list. Repeated rows stay, and an empty table stays empty.
+    """
     own = pieces.Pieces.fit(docs, model or pieces.default_model())
-    found = docs.withColumn("segmentations", pieces.encode(F.col("text"), own, docs.sparkSession, n=2))
-    return found.select(*docs.columns, F.get("segmentations", F.lit(0))["ids"].alias("ids"), F.get("segmentations", F.lit(1))["ids"].alias("next_ids"))
+    kept = [F.col(f"`{name}`") for name in docs.columns if name not in ("ids", "next_ids")]
+    found = docs.select(F.struct(*kept).alias("row"), pieces.encode(F.col("text"), own, docs.sparkSession, n=2).alias("found"))
+    return found.select("row.*", F.get("found", F.lit(0))["ids"].alias("ids"), F.get("found", F.lit(1))["ids"].alias("next_ids"))
 
 
 def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,10 @@ the best score from the start to every position. An A* search from the end back
 to the start uses these as its heuristic; they are exact, so paths leave the
 search in order of their score.
 
-No piece spans the end of a word, so the lattice falls apart there. The search
-runs once per distinct word, and a document's n best segmentations are the n
-best sums over its words.
+No piece spans the end of a word, so the lattice falls apart there. Each
+distinct word gets its best path and, from a backward Viterbi pass, what its next
+one loses. A document's next segmentations change the words that lose least, and
+only those are searched.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 
 from patchlens.llm.texts import byte_texts
 
-#: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Bytes of words that a task remembers before it starts afresh, and what a word takes besides its characters.
+REMEMBERED, WORD_BYTES = 64 << 20, 300
 #: Open paths that the search holds before it drops those that can't be among the best.
 OPEN = 1000
 #: Scores are multiples of 1 / GRAIN, so their sums are exact and equal paths tie.
@@ -49,8 +50,14 @@ class Pieces:
 
     def __init__(self, scored: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.scored, self.byte_ids = scored, byte_ids
-        #: Pieces, and None for what a longer piece begins with.
-        self.begun = {piece[:i]: None for piece in scored for i in range(1, len(piece))} | scored
+        #: By character, the id and score of the piece that ends there (None if none does), and how longer ones go on.
+        self.tree: dict[str, list] = {}
+        for piece, found in scored.items():
+            nodes = self.tree
+            for character in piece[:-1]:
+                nodes = nodes.setdefault(character, [None, {}])[1]
+            nodes.setdefault(piece[-1], [None, {}])[0] = found
+        self.longest = max(map(len, scored), default=1)
         self.unknown = min((score for piece, (_, score) in scored.items() if len(piece) == 1), default=0.0) - UNKNOWN
         self.texts = {i: piece.encode() for piece, (i, _) in scored.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
         inner = {c for piece in scored for c in piece}
@@ -73,26 +80,57 @@ class Pieces:
         scored = {model.id_to_piece(i).replace("▁", " "): (i, scores[i]) for i in plain}
         return cls(scored, [i for i in ids if model.is_byte(i)])
 
+    def edges(self, word: str) -> tuple[list[tuple], list[float], list[tuple]]:
+        """The word's pieces as edges (start, end, ids, score) by start, the best score up to each position, and the longest last edge that gives it."""
+        best, last, edges = [0.0] + [-float("inf")] * len(word), [()] * (len(word) + 1), []
+        for i, character in enumerate(word):
+            here, j, nodes = best[i], i, self.tree
+            if character not in nodes or not nodes[character][0]:
+                edges.append(edge := (i, i + 1, [self.byte_ids[b] for b in character.encode()], self.unknown))
+                if here + self.unknown > best[i + 1]:
+                    best[i + 1], last[i + 1] = here + self.unknown, edge
+            for character in word[i : i + self.longest]:
+                node = nodes.get(character)
+                if node is None:
+                    break
+                j += 1
+                found, nodes = node
+                if found:
+                    edges.append(edge := (i, j, (found[0],), found[1]))
+                    score = here + found[1]
+                    if score > best[j]:
+                        best[j], last[j] = score, edge
+        return edges, best, last
+
+    def best(self, word: str, next_too: bool = True) -> tuple[float, list[int], float]:
+        """The best segmentation's score and ids, and what the next best one loses against it (endless if there is none)."""
+        edges, best, last = self.edges(word)
+        parts, at, taken = [], len(word), set()
+        while at:
+            edge = last[at]
+            parts.append(edge[2])
+            at = edge[0]
+            taken.add(id(edge))
+        ids = [i for part in reversed(parts) for i in part]
+        if not next_too or len(edges) == len(taken):
+            return best[-1], ids, float("inf")
+        # A path that is not the best one has an edge that the best one lacks.
+        after, other = [-float("inf")] * len(word) + [0.0], -float("inf")
+        for edge in reversed(edges):
+            i, j, _, score = edge
+            score += after[j]
+            if score > after[i]:
+                after[i] = score
+            if best[i] + score > other and id(edge) not in taken:
+                other = best[i] + score
+        return best[-1], ids, best[-1] - other
+
     def segment(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The word's n best segmentations (fewer if it has fewer), best first; of equal scores, those with the longer last piece."""
-        end, known = len(word), self.begun.get
-        best, into = [0.0] + [-float("inf")] * end, [[] for _ in range(end + 1)]
-        for i in range(end):
-            here, j = best[i], i + 1
-            found = known(word[i], False)
-            if not found:
-                into[j].append((i, [self.byte_ids[b] for b in word[i].encode()], self.unknown))
-                best[j] = max(best[j], here + self.unknown)
-            while found is not False:
-                if found:
-                    id, score = found
-                    into[j].append((i, (id,), score))
-                    if here + score > best[j]:
-                        best[j] = here + score
-                j += 1
-                if j > end:
-                    break
-                found = known(word[i:j], False)
+        edges, best, _ = self.edges(word)
+        end, into = len(word), [[] for _ in range(len(word) + 1)]
+        for i, j, ids, score in edges:
+            into[j].append((i, ids, score))
         # The latest of equal paths comes first, so one is completed before the others grow.
         order, paths = count(0, -1), []
         open_ = [(-best[end], 0, end, 0.0, None)]
@@ -124,7 +162,7 @@ def piece_counts(texts: DataFrame, model: sentencepiece.SentencePieceProcessor)
     shared = texts.sparkSession.sparkContext.broadcast(model.serialized_model_proto())
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, total, seen = sentencepiece.SentencePieceProcessor(model_proto=shared.value), np.zeros(size, np.int64), Counter()
+        own, total, seen, held = sentencepiece.SentencePieceProcessor(model_proto=shared.value), np.zeros(size, np.int64), Counter(), 0
 
         def add() -> None:
             for part, n in seen.items():
@@ -134,10 +172,15 @@ def piece_counts(texts: DataFrame, model: sentencepiece.SentencePieceProcessor)
 
         for batch in batches:
             for text in byte_texts(batch.column(0)):
+                held += len(text)
                 if text:
                     seen.update(parts.findall(" " + text.decode()))
-                if len(seen) >= REMEMBERED:
-                    add()
+                # The words take no more than their texts; most repeat, so they are counted only now and then.
+                if held >= REMEMBERED // 4:
+                    held = sum(map(len, seen)) + WORD_BYTES * len(seen)
+                    if held >= REMEMBERED:
+                        add()
+                        held = 0
         add()
         used = total.nonzero()[0]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["id", "n"])
@@ -152,33 +195,43 @@ class Encoder:
     """Encodes whole texts and remembers the words it has seen."""
 
     def __init__(self, pieces: Pieces, n: int):
-        self.pieces, self.n, self.seen = pieces, n, {}
-
-    def word(self, word: str) -> tuple[bytes, float, list[tuple[float, bytes]], float]:
-        """The ids of the best segmentation, its score, the others with what they lose against it, and the least loss."""
-        if len(self.seen) >= REMEMBERED:
+        self.pieces, self.n, self.seen, self.held = pieces, n, {}, 0
+        #: Words that their ids don't give back.
+        self.inexact: set[str] = set()
+
+    def word(self, word: str) -> tuple[bytes, float, float]:
+        """The ids of the best segmentation, its score, and what the next best one loses against it."""
+        score, ids, loss = self.pieces.best(word, self.n > 1)
+        if b"".join(map(self.pieces.texts.__getitem__, ids)) != word.encode():
+            self.inexact.add(word)
+        self.held += len(word) + WORD_BYTES
+        if self.held >= REMEMBERED:
             self.seen.clear()
-        (score, ids), *others = self.pieces.segment(word, self.n)
-        as_bytes = lambda found: np.array(found, np.int32).tobytes()
-        losses = [(score - worse, as_bytes(found)) for worse, found in others]
-        self.seen[word] = known = as_bytes(ids), score, losses, losses[0][0] if losses else float("inf")
+            self.held = 0
+        self.seen[word] = known = np.array(ids, np.int32).tobytes(), score, loss
         return known
 
+    def exact(self, text: str) -> bool:
+        """Whether the text's ids give it back, once it is encoded."""
+        return not self.inexact or self.inexact.isdisjoint(self.pieces.words.findall(" " + text))
+
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         """Score and ids (32-bit) of the text's n best segmentations, best first; one without ids for an empty text."""
         if not text:
             return [(0.0, b"")]
-        seen = self.seen
-        words = [seen.get(word) or self.word(word) for word in self.pieces.words.findall(" " + text)]
+        seen, parts = self.seen, self.pieces.words.findall(" " + text)
+        words = [seen.get(word) or self.word(word) for word in parts]
         best, score = [word[0] for word in words], sum([word[1] for word in words])
         # n - 1 changes are cheapest at n - 1 places, so no other place can matter.
-        places, losses = [], [word[3] for word in words]
+        places, losses = {}, [word[2] for word in words]
         while len(places) < self.n - 1 and (least := min(losses)) < float("inf"):
-            places.append(losses.index(least))
-            losses[places[-1]] = float("inf")
+            place = losses.index(least)
+            (first, _), *others = self.pieces.segment(parts[place], self.n)
+            places[place] = [(first - worse, np.array(ids, np.int32).tobytes()) for worse, ids in others]
+            losses[place] = float("inf")
         sums = [(0.0, ())]
-        for i in places:
-            sums = nsmallest(self.n, sums + [(lost + more, (*changes, (i, ids))) for lost, changes in sums for more, ids in words[i][2]], key=lambda x: x[0])
+        for i, others in places.items():
+            sums = nsmallest(self.n, sums + [(lost + more, (*changes, (i, ids))) for lost, changes in sums for more, ids in others], key=lambda x: x[0])
         found = []
         for lost, changes in sums:
             changed = best.copy() if changes else best
@@ -197,14 +250,19 @@ def encode(text: Column, pieces: Pieces, spark: SparkSession, n: int = 1) -> Col
 
     @F.arrow_udf("array<struct<score: double, ids: array<int>, exact: boolean>>")
     def segmentations(texts: pa.Array) -> pa.Array:
-        own = ENCODERS.setdefault((id(shared.value), n), Encoder(shared.value, n))
+        own = ENCODERS.get(n)
+        if own is None or own.pieces is not shared.value:
+            ENCODERS.clear()
+            own = ENCODERS[n] = Encoder(shared.value, n)
         stops, scores, ids, exact, sizes = [0], [], [], [], [0]
         for text in byte_texts(texts):
-            for score, found in own.encode(text.decode()):
+            found_of_text = own.encode(text.decode())
+            whole = own.exact(text.decode())
+            for score, found in found_of_text:
                 scores.append(score)
                 ids.append(found)
                 sizes.append(sizes[-1] + len(found) // 4)
-                exact.append(own.pieces.decode(np.frombuffer(found, np.int32)) == text)
+                exact.append(whole)
             stops.append(len(scores))
         lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         rows = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists, pa.array(exact, pa.bool_())], ["score", "ids", "exact"])
@@ -213,8 +271,8 @@ def encode(text: Column, pieces: Pieces, spark: SparkSession, n: int = 1) -> Col
     return F.when(text.isNotNull(), segmentations(text))
 
 
-#: The encoders of this worker process, which later tasks use again.
-ENCODERS: dict[tuple[int, int], Encoder] = {}
+#: The encoder of this worker process by its n, which later tasks with the same pieces use again.
+ENCODERS: dict[int, Encoder] = {}
 
 
 def decode(ids: Column, pieces: Pieces, spark: SparkSession) -> Column:
