@@ -32,6 +32,8 @@ from patchlens.llm.texts import byte_texts
 
 #: Bytes of words that a task remembers before it starts afresh, and what a word takes besides its characters.
 REMEMBERED, WORD_BYTES = 64 << 20, 300
+#: Characters from which on a word is long, and characters of texts whose words are learned together.
+LONG, TOGETHER = 40, 1 << 20
 #: Open paths that the search holds before it drops those that can't be among the best.
 OPEN = 1000
 #: Scores are multiples of 1 / GRAIN, so their sums are exact and equal paths tie.
@@ -57,6 +59,8 @@ class Pieces:
             for character in piece[:-1]:
                 nodes = nodes.setdefault(character, [None, {}])[1]
             nodes.setdefault(piece[-1], [None, {}])[0] = found
+        self.single = {piece for piece in scored if len(piece) == 1}
+        self.arrays: tuple[np.ndarray, ...] | None = None
         self.longest = max(map(len, scored), default=1)
         self.unknown = min((score for piece, (_, score) in scored.items() if len(piece) == 1), default=0.0) - UNKNOWN
         self.texts = {i: piece.encode() for piece, (i, _) in scored.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
@@ -125,6 +129,80 @@ class Pieces:
                 other = best[i] + score
         return best[-1], ids, best[-1] - other
 
+    def table(self) -> tuple[np.ndarray, ...]:
+        """The tree as arrays: sorted keys (node and character), the node each leads to, and per node the id (-1 for none) and score of its piece."""
+        if self.arrays is None:
+            keys, targets, ids, scores, open_ = [], [], [-1], [0.0], [(0, self.tree)]
+            while open_:
+                node, children = open_.pop()
+                for character, (found, further) in children.items():
+                    keys.append(node << 21 | ord(character))
+                    targets.append(len(ids))
+                    open_.append((len(ids), further))
+                    id, score = found or (-1, 0.0)
+                    ids.append(id)
+                    scores.append(score)
+            order = np.argsort(keys)
+            self.arrays = np.array(keys, np.int64)[order], np.array(targets, np.int64)[order], np.array(ids, np.int32), np.array(scores)
+        return self.arrays
+
+    def best_of_all(self, words: list[str]) -> Iterator[tuple[float, bytes, float]]:
+        """What ``best`` gives for each of many words, with the ids as bytes. All words advance together, one character at a time."""
+        keys, targets, piece, worth = self.table()
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        stops, deepest = sizes.cumsum(), int(sizes.max())
+        word = np.repeat(np.arange(len(words)), sizes)
+        depth = np.arange(len(characters)) - (stops - sizes)[word]
+        # Follow the tree from every position, those nearest to their word's start first. Pieces of one length and start end at different words.
+        at = np.argsort(depth.astype(np.int16), kind="stable")
+        node, pieces_by_length = np.zeros(len(at), np.int64), []
+        for length in range(1, self.longest + 1):
+            key = node << 21 | characters[at + length - 1]
+            place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            hit = keys[place] == key
+            at, node = at[hit], targets[place[hit]]
+            some = piece[node] >= 0
+            starts = np.searchsorted(depth[at[some]], np.arange(deepest + 1)).tolist()
+            pieces_by_length.append((word[at[some]], node[some], worth[node[some]], starts))
+            inside = at + length < stops[word[at]]
+            at, node = at[inside], node[inside]
+
+        def found(start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+            """Length, words, nodes and scores of the pieces that begin at a depth."""
+            for length, (owners, nodes, scores, starts) in enumerate(pieces_by_length, 1):
+                part = slice(starts[start], starts[start + 1])
+                if part.start < part.stop:
+                    yield length, owners[part], nodes[part], scores[part]
+
+        best = np.full((deepest + 1, len(words)), -np.inf)
+        after, last, chosen = best.copy(), np.zeros(best.shape, np.int64), np.zeros(best.shape, np.int64)
+        best[0] = after[sizes, np.arange(len(words))] = 0
+        for start in range(deepest):
+            for length, own, nodes, scores in found(start):
+                scores = best[start, own] + scores
+                better = scores > best[start + length, own]
+                own = own[better]
+                best[start + length, own], last[start + length, own], chosen[start + length, own] = scores[better], length, nodes[better]
+        # Walk back along the best paths, then see what the best path through any other piece would give.
+        taken, steps, left, end = np.zeros(best.shape, np.int64), [], np.arange(len(words)), sizes
+        while len(left):
+            steps.append((left, piece[chosen[end, left]]))
+            length = last[end, left]
+            end = end - length
+            taken[end, left] = length
+            left, end = left[end > 0], end[end > 0]
+        others = np.full(len(words), -np.inf)
+        for start in reversed(range(deepest)):
+            for length, own, _, scores in found(start):
+                scores = scores + after[start + length, own]
+                after[start, own] = np.maximum(after[start, own], scores)
+                others[own] = np.maximum(others[own], np.where(taken[start, own] == length, -np.inf, best[start, own] + scores))
+        owners, ids = map(np.concatenate, zip(*reversed(steps)))
+        ids, ends = ids[np.argsort(owners, kind="stable")].tobytes(), (4 * np.bincount(owners).cumsum()).tolist()
+        total = best[sizes, np.arange(len(words))]
+        return zip(total.tolist(), [ids[low:high] for low, high in zip([0, *ends], ends)], (total - others).tolist())
+
     def segment(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The word's n best segmentations (fewer if it has fewer), best first; of equal scores, those with the longer last piece."""
         edges, best, _ = self.edges(word)
@@ -199,17 +277,25 @@ class Encoder:
         #: Words that their ids don't give back.
         self.inexact: set[str] = set()
 
-    def word(self, word: str) -> tuple[bytes, float, float]:
-        """The ids of the best segmentation, its score, and what the next best one loses against it."""
-        score, ids, loss = self.pieces.best(word, self.n > 1)
-        if b"".join(map(self.pieces.texts.__getitem__, ids)) != word.encode():
-            self.inexact.add(word)
-        self.held += len(word) + WORD_BYTES
+    def learn(self, words: list[str]) -> None:
+        """Remember of each word the ids of the best segmentation, its score, and what the next best one loses against it."""
+        new = [word for word in dict.fromkeys(words) if word not in self.seen]
+        self.held += sum(map(len, new)) + WORD_BYTES * len(new)
         if self.held >= REMEMBERED:
             self.seen.clear()
-            self.held = 0
-        self.seen[word] = known = np.array(ids, np.int32).tobytes(), score, loss
-        return known
+            new, self.held = list(dict.fromkeys(words)), 0
+        # Long words and characters without a piece are rare and go one by one.
+        plain = [word for word in new if len(word) <= LONG and self.pieces.single.issuperset(word)]
+        if plain:
+            for word, (score, ids, loss) in zip(plain, self.pieces.best_of_all(plain)):
+                self.seen[word] = ids, score, loss
+        for word in new:
+            if word not in self.seen:
+                score, ids, loss = self.pieces.best(word, self.n > 1)
+                self.seen[word] = np.array(ids, np.int32).tobytes(), score, loss
+        known = b"".join([self.seen[word][0] for word in new])
+        if b"".join(map(self.pieces.texts.__getitem__, np.frombuffer(known, np.int32).tolist())) != "".join(new).encode():
+            self.inexact.update(word for word in new if b"".join(map(self.pieces.texts.__getitem__, np.frombuffer(self.seen[word][0], np.int32).tolist())) != word.encode())
 
     def exact(self, text: str) -> bool:
         """Whether the text's ids give it back, once it is encoded."""
@@ -219,8 +305,10 @@ class Encoder:
         """Score and ids (32-bit) of the text's n best segmentations, best first; one without ids for an empty text."""
         if not text:
             return [(0.0, b"")]
-        seen, parts = self.seen, self.pieces.words.findall(" " + text)
-        words = [seen.get(word) or self.word(word) for word in parts]
+        parts = self.pieces.words.findall(" " + text)
+        if not self.seen.keys() >= set(parts):
+            self.learn(parts)
+        words = list(map(self.seen.__getitem__, parts))
         best, score = [word[0] for word in words], sum([word[1] for word in words])
         # n - 1 changes are cheapest at n - 1 places, so no other place can matter.
         places, losses = {}, [word[2] for word in words]
@@ -241,6 +329,18 @@ class Encoder:
         return found
 
 
+def portions(texts: Iterator[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists that end once they hold ``TOGETHER`` characters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= TOGETHER:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 def encode(text: Column, pieces: Pieces, spark: SparkSession, n: int = 1) -> Column:
     """Each text's n best segmentations as an array of ``score``, ``ids`` and ``exact`` (decoding gives the text back).
 
@@ -255,15 +355,16 @@ def encode(text: Column, pieces: Pieces, spark: SparkSession, n: int = 1) -> Col
             ENCODERS.clear()
             own = ENCODERS[n] = Encoder(shared.value, n)
         stops, scores, ids, exact, sizes = [0], [], [], [], [0]
-        for text in byte_texts(texts):
-            found_of_text = own.encode(text.decode())
-            whole = own.exact(text.decode())
-            for score, found in found_of_text:
-                scores.append(score)
-                ids.append(found)
-                sizes.append(sizes[-1] + len(found) // 4)
-                exact.append(whole)
-            stops.append(len(scores))
+        for part in portions(map(bytes.decode, byte_texts(texts))):
+            own.learn(own.pieces.words.findall("".join([" " + text for text in part if text])))
+            for text in part:
+                best, whole = own.encode(text), own.exact(text)
+                for score, found in best:
+                    scores.append(score)
+                    ids.append(found)
+                    sizes.append(sizes[-1] + len(found) // 4)
+                    exact.append(whole)
+                stops.append(len(scores))
         lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         rows = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists, pa.array(exact, pa.bool_())], ["score", "ids", "exact"])
         return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from patchlens.llm import jobs, pieces
@@ -26,6 +27,7 @@ def test_best_path_and_loss_match_all_paths():
     rng = random.Random(3)
     scored = {piece: (256 + i, -float(rng.randrange(1, 9))) for i, piece in enumerate(["a", "b", " ", "ab", "ba", "aab", " a", " ab", "bab", "abab"])}
     own = pieces.Pieces(scored, list(range(256)))
+    tried = []
     for _ in range(300):
         word = "".join(rng.choices("ab cé", weights=[5, 5, 2, 1, 1], k=rng.randrange(1, 9)))
         score, ids, loss = own.best(word)
@@ -34,6 +36,10 @@ def test_best_path_and_loss_match_all_paths():
         assert (score, ids) == own.segment(word, 1)[0]
         assert [path for path, _ in own.segment(word, 3)] == every[:3]
         assert b"".join(own.texts[i] for i in ids) == word.encode()
+        tried.append((word, score, ids, loss))
+    plain = [row for row in tried if own.single.issuperset(row[0])]
+    together = own.best_of_all([row[0] for row in plain])
+    assert [(score, np.frombuffer(ids, np.int32).tolist(), loss) for score, ids, loss in together] == [row[1:] for row in plain]
 
 
 def test_remembered_words_are_bounded_and_forgetting_changes_nothing(monkeypatch):
@@ -45,7 +51,7 @@ def test_remembered_words_are_bounded_and_forgetting_changes_nothing(monkeypatch
     small = pieces.Encoder(own, 2)
     for text, found in zip(texts, expected):
         assert small.encode(text) == found
-        assert len(small.seen) <= 3
+        assert len(small.seen) <= 6
 
 
 def test_stage_adds_ids_beside_columns_of_the_same_names(spark):
