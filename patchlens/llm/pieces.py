@@ -20,7 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -243,9 +243,10 @@ def piece_counts(texts: DataFrame, model: sentencepiece.SentencePieceProcessor)
         own, total, seen, held = sentencepiece.SentencePieceProcessor(model_proto=shared.value), np.zeros(size, np.int64), Counter(), 0
 
         def add() -> None:
-            for part, n in seen.items():
-                for i in own.encode(part[1:]):
-                    total[i] += n
+            found = own.encode([part[1:] for part in seen], num_threads=1)
+            ids = np.fromiter(chain.from_iterable(found), np.int64)
+            often = np.repeat(np.fromiter(seen.values(), np.int64), np.fromiter(map(len, found), np.int64))
+            np.add.at(total, ids, often)
             seen.clear()
 
         for batch in batches:
@@ -297,18 +298,21 @@ class Encoder:
         if b"".join(map(self.pieces.texts.__getitem__, np.frombuffer(known, np.int32).tolist())) != "".join(new).encode():
             self.inexact.update(word for word in new if b"".join(map(self.pieces.texts.__getitem__, np.frombuffer(self.seen[word][0], np.int32).tolist())) != word.encode())
 
-    def exact(self, text: str) -> bool:
-        """Whether the text's ids give it back, once it is encoded."""
-        return not self.inexact or self.inexact.isdisjoint(self.pieces.words.findall(" " + text))
+    def exact(self, parts: list[str]) -> bool:
+        """Whether the ids of a text's words give it back, once it is encoded."""
+        return not self.inexact or self.inexact.isdisjoint(parts)
 
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         """Score and ids (32-bit) of the text's n best segmentations, best first; one without ids for an empty text."""
-        if not text:
-            return [(0.0, b"")]
-        parts = self.pieces.words.findall(" " + text)
-        if not self.seen.keys() >= set(parts):
+        return self.encode_words(self.pieces.words.findall(" " + text)) if text else [(0.0, b"")]
+
+    def encode_words(self, parts: list[str]) -> list[tuple[float, bytes]]:
+        """``encode`` for a text that is cut into words already."""
+        try:
+            words = list(map(self.seen.__getitem__, parts))
+        except KeyError:
             self.learn(parts)
-        words = list(map(self.seen.__getitem__, parts))
+            words = list(map(self.seen.__getitem__, parts))
         best, score = [word[0] for word in words], sum([word[1] for word in words])
         # n - 1 changes are cheapest at n - 1 places, so no other place can matter.
         places, losses = {}, [word[2] for word in words]
@@ -356,9 +360,10 @@ def encode(text: Column, pieces: Pieces, spark: SparkSession, n: int = 1) -> Col
             own = ENCODERS[n] = Encoder(shared.value, n)
         stops, scores, ids, exact, sizes = [0], [], [], [], [0]
         for part in portions(map(bytes.decode, byte_texts(texts))):
-            own.learn(own.pieces.words.findall("".join([" " + text for text in part if text])))
-            for text in part:
-                best, whole = own.encode(text), own.exact(text)
+            cut = [own.pieces.words.findall(" " + text) if text else [] for text in part]
+            own.learn(list(chain.from_iterable(cut)))
+            for words in cut:
+                best, whole = own.encode_words(words) if words else [(0.0, b"")], own.exact(words)
                 for score, found in best:
                     scores.append(score)
                     ids.append(found)
