@@ -33,7 +33,7 @@ from patchlens.llm.texts import byte_texts
 #: Bytes of words that a task remembers before it starts afresh, and what a word takes besides its characters.
 REMEMBERED, WORD_BYTES = 64 << 20, 300
 #: Characters from which on a word is long, and characters of texts whose words are learned together.
-LONG, TOGETHER = 40, 1 << 20
+LONG, TOGETHER = 40, 1 << 19
 #: Open paths that the search holds before it drops those that can't be among the best.
 OPEN = 1000
 #: Scores are multiples of 1 / GRAIN, so their sums are exact and equal paths tie.
@@ -176,7 +176,7 @@ class Pieces:
                     yield length, owners[part], nodes[part], scores[part]
 
         best = np.full((deepest + 1, len(words)), -np.inf)
-        after, last, chosen = best.copy(), np.zeros(best.shape, np.int64), np.zeros(best.shape, np.int64)
+        after, last, chosen = best.copy(), np.zeros(best.shape, np.int16), np.zeros(best.shape, np.int32)
         best[0] = after[sizes, np.arange(len(words))] = 0
         for start in range(deepest):
             for length, own, nodes, scores in found(start):
@@ -185,7 +185,7 @@ class Pieces:
                 own = own[better]
                 best[start + length, own], last[start + length, own], chosen[start + length, own] = scores[better], length, nodes[better]
         # Walk back along the best paths, then see what the best path through any other piece would give.
-        taken, steps, left, end = np.zeros(best.shape, np.int64), [], np.arange(len(words)), sizes
+        taken, steps, left, end = np.zeros(best.shape, np.int16), [], np.arange(len(words)), sizes
         while len(left):
             steps.append((left, piece[chosen[end, left]]))
             length = last[end, left]
@@ -358,7 +358,7 @@ def encode(text: Column, pieces: Pieces, spark: SparkSession, n: int = 1) -> Col
         if own is None or own.pieces is not shared.value:
             ENCODERS.clear()
             own = ENCODERS[n] = Encoder(shared.value, n)
-        stops, scores, ids, exact, sizes = [0], [], [], [], [0]
+        stops, scores, ids, exact, sizes = [0], [], bytearray(), [], [0]
         for part in portions(map(bytes.decode, byte_texts(texts))):
             cut = [own.pieces.words.findall(" " + text) if text else [] for text in part]
             own.learn(list(chain.from_iterable(cut)))
@@ -366,11 +366,11 @@ def encode(text: Column, pieces: Pieces, spark: SparkSession, n: int = 1) -> Col
                 best, whole = own.encode_words(words) if words else [(0.0, b"")], own.exact(words)
                 for score, found in best:
                     scores.append(score)
-                    ids.append(found)
+                    ids += found
                     sizes.append(sizes[-1] + len(found) // 4)
                     exact.append(whole)
                 stops.append(len(scores))
-        lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
         rows = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists, pa.array(exact, pa.bool_())], ["score", "ids", "exact"])
         return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), rows)
 
