@@ -307,7 +307,10 @@ def requests_during_patching(spark: SparkSession, root: str) -> DataFrame:
 
 def phase_cost_by_mode(spark: SparkSession, root: str) -> DataFrame:
     """Duration range of each patch phase for all systems, by quiescence mode and page-table size."""
-    t, parsed = _t(spark, root), _all_events(spark, root)
+    t, out = _t(spark, root), scratch_path(spark, "phase-cost")
+    # Durations, switches and runs all need the events, so the logs are parsed once.
+    write_parquet({out: _all_events(spark, root)})
+    parsed = spark.read.parquet(out)
     return events.phase_cost_by_mode(parsed, t.run_manifests, events.redis_runs(t.event_log.unionByName(t.redis_logs), parsed))
 
 
