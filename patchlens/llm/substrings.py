@@ -11,13 +11,15 @@ with the levels that stand, and levels of equal size merge, so a suffix is
 rewritten only a logarithmic number of times.
 
 A suffix stands for a run of windows. Runs that repeat as a whole are settled by
-their hash. Only runs that repeat in part, where a copied passage begins or
-ends, are compared window by window.
+their hash. Runs that repeat in part, where a copied passage begins or ends, are
+divided into blocks of windows: all windows of a block repeat if the string that
+covers them does, and none does if the string that they share stands only once.
+Only the blocks in between are compared window by window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -29,6 +31,8 @@ from patchlens.llm.texts import byte_texts, staged
 
 #: Bytes that name a suffix, and windows that are worked on at a time.
 KEY, SLICE = 32, 1 << 21
+#: Windows in the blocks that a partly repeated run is divided into, from coarse to single ones.
+STEPS = (16, 1)
 ODD, LOW = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFFFFFFFF)
 RUN = "key long, run long, low int, high int"
 
@@ -53,8 +57,8 @@ def window_hashes(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, hashes
 
 
-def runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The sparse suffixes of a text: key, hash of the whole run, first and last window of the run, and all window hashes with the slice's start."""
+def picked(text: bytes, length: int) -> Iterator[tuple]:
+    """For each slice of a text: its start, the hashes of all keys and windows, and for each run the picked suffix and the first and last window."""
     for begin in range(0, len(text) - length + 1, SLICE):
         keys, windows = window_hashes(text[begin : begin + SLICE + length - 1], length)
         least = (keys & ~LOW) | np.arange(len(keys), dtype=np.uint64)
@@ -66,18 +70,46 @@ def runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         suffix = (least & LOW).astype(np.int64)
         low = np.flatnonzero(np.diff(suffix, prepend=-1))
         high = np.append(low[1:], len(suffix)) - 1
-        at = suffix[low]
+        yield begin, keys, windows, suffix[low], low, high
+
+
+def runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The fields of ``RUN`` for the sparse suffixes of a text."""
+    for begin, keys, windows, at, low, high in picked(text, length):
         whole = np.add.reduceat((windows ^ (windows >> np.uint64(31))) * ODD, low) + joined((at - low).astype(np.uint64), (high - low).astype(np.uint64))
-        yield keys[at].view(np.int64), whole.view(np.int64), low + begin, high + begin, windows.view(np.int64), begin
+        yield keys[at].view(np.int64), whole.view(np.int64), low + begin, high + begin
 
 
-def sparse_suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """One row per run of windows: ``id``, ``digest`` and the fields of ``RUN``."""
+def blocks(text: bytes, length: int, step: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The fields of ``RUN`` for blocks of ``step`` windows, cut from the runs or blocks that begin at the sorted windows ``wanted`` and end at its second column.
+
+    Blocks are counted from the run's suffix, so equal windows lie in blocks of
+    equal place. The key is the hash of the string that all windows of a whole
+    block share, also where the run holds only part of the block.
+    """
+    for begin, _, windows, suffix, first, _ in picked(text, length):
+        low, high = wanted[(wanted[:, 0] >= begin) & (wanted[:, 0] < begin + SLICE)].T - begin
+        if not len(low):
+            continue
+        at = suffix[np.searchsorted(first, low, "right") - 1]
+        start = (low - at) // step
+        count = (high - at) // step - start + 1
+        place = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        at, low, high = (np.repeat(of, count) for of in (at, low, high))
+        low, high = np.maximum(low, at + place * step), np.minimum(high, at + place * step + step - 1)
+        shared = windows if step == 1 else window_hashes(text[begin : begin + SLICE + length - 1], length - step + 1)[1]
+        key = joined(shared[at + place * step + step - 1], place.astype(np.uint64))
+        cover = joined(joined(windows[low], windows[high]), joined((low - at).astype(np.uint64), (high - at).astype(np.uint64)))
+        yield key.view(np.int64), cover.view(np.int64), low + begin, high + begin
+
+
+def located(docs: DataFrame, find: Callable[[bytes, dict | None], Iterator[tuple[np.ndarray, ...]]]) -> DataFrame:
+    """``id``, ``digest`` and the fields of ``RUN`` for all that ``find`` yields for a text and its column ``partial``, if there is one."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(byte_texts(batch["text"])):
-                for key, run, low, high, *_ in runs(text, length):
+                for key, run, low, high in find(text, batch["partial"][i].as_py() if "partial" in batch.schema.names else None):
                     own = batch.select(["id", "digest"]).take(pa.array(np.full(len(key), i)))
                     yield pa.RecordBatch.from_arrays([*own.columns, pa.array(key), pa.array(run), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))],
                                                      ["id", "digest", "key", "run", "low", "high"])
@@ -85,6 +117,23 @@ def sparse_suffixes(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(found, f"id {docs.schema['id'].dataType.simpleString()}, digest long, {RUN}")
 
 
+def sparse_suffixes(docs: DataFrame, length: int) -> DataFrame:
+    """One row per run of windows."""
+    return located(docs, lambda text, _: runs(text, length))
+
+
+def divided(docs: DataFrame, length: int, step: int) -> DataFrame:
+    """One row per block of ``step`` windows in the stretches that the column ``partial`` lists."""
+    return located(docs, lambda text, partial: blocks(text, length, step, np.array(sorted((one["low"], one["high"]) for one in partial), np.int64)))
+
+
+def verdicts(entries: DataFrame) -> DataFrame:
+    """For each ``key`` and ``run`` with its number ``n``: ``whole`` if the run itself repeats, ``mixed`` if a run of its key does not."""
+    entries = staged(entries.select("key", "run", (F.col("n") > 1).alias("whole")), "runs")
+    single = entries.where("not whole").select("key", F.lit(True).alias("mixed")).distinct()
+    return staged(entries.join(single, "key", "left").select("key", "run", "whole", F.coalesce("mixed", F.lit(False)).alias("mixed")), "runs")
+
+
 class SuffixIndex:
     """Tables of hashed suffixes whose sizes double from level to level."""
 
@@ -107,30 +156,9 @@ class SuffixIndex:
         return entries.groupBy("key", "run").agg(F.sum("n").alias("n")).sortWithinPartitions("key")
 
     def runs(self) -> DataFrame:
-        """The runs of repeated keys: ``whole`` if the run itself repeats, ``mixed`` if a run of its key does not."""
+        """The verdicts on all runs of repeated keys."""
         keys = reduce(DataFrame.union, self.repeated).distinct()
-        entries = self.sorted(reduce(DataFrame.union, self.levels.values())).join(keys, "key", "left_semi")
-        entries = staged(entries.select("key", "run", (F.col("n") > 1).alias("whole")), "runs")
-        single = entries.where("not whole").select("key", F.lit(True).alias("mixed")).distinct()
-        return staged(entries.join(single, "key", "left").select("key", "run", "whole", F.coalesce("mixed", F.lit(False)).alias("mixed")), "runs")
-
-
-def partial_windows(docs: DataFrame, length: int) -> DataFrame:
-    """``key``, ``hash`` and start ``at`` of each window in the runs that the column ``partial`` lists."""
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text in enumerate(byte_texts(batch["text"])):
-                wanted = np.array(batch["partial"][i].as_py(), np.int64)
-                for key, _, low, high, windows, begin in runs(text, length):
-                    mine = np.isin(low, wanted)
-                    sizes = (high - low + 1)[mine]
-                    at = np.repeat(low[mine] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                    own = batch.select(["id", "digest"]).take(pa.array(np.full(len(at), i)))
-                    yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.repeat(key[mine], sizes)), pa.array(windows[at - begin]), pa.array(at.astype(np.int32))],
-                                                     ["id", "digest", "key", "hash", "at"])
-
-    return docs.mapInArrow(found, f"id {docs.schema['id'].dataType.simpleString()}, digest long, key long, hash long, at int")
+        return verdicts(self.sorted(reduce(DataFrame.union, self.levels.values())).join(keys, "key", "left_semi"))
 
 
 def same_row(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -162,12 +190,17 @@ def drop_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "text
     for batch in range(batches):
         index.add(suffixes.where(F.pmod("digest", F.lit(batches)) == batch))
     marked = staged(suffixes.join(index.runs(), ["key", "run"]), "marked")
-    # Of a run that repeats as a whole, one place is enough to compare its windows with partial runs of its key.
-    chosen = marked.where("whole and mixed").groupBy("key", "run").agg(F.min(F.struct("digest", "low", "id")).alias("one")).select("one.*")
-    partial = marked.where("not whole").select("digest", "low", "id").union(chosen).groupBy("id", "digest").agg(F.collect_set("low").alias("partial"))
-    windows = staged(partial_windows(same_row(rows, partial, "inner").select("id", "digest", "text", "partial"), length), "windows")
-    twice = staged(windows.groupBy("key", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "twice")
-    starts = marked.where("whole").select("id", "digest", "low", "high").union(windows.join(twice, ["key", "hash"]).select("id", "digest", "at", "at"))
+    starts = marked.where("whole")
+    for step in STEPS:
+        # Of a run that repeats as a whole, one place is enough to compare its windows with partial runs of its key.
+        chosen = marked.where("whole and mixed").groupBy("key", "run").agg(F.min(F.struct("digest", "low", "high", "id")).alias("one")).select("one.*")
+        partial = marked.where("not whole").select("digest", "low", "high", "id").union(chosen) \
+            .groupBy("id", "digest").agg(F.collect_set(F.struct("low", "high")).alias("partial"))
+        parts = staged(divided(same_row(rows, partial, "inner").select("id", "digest", "text", "partial"), length, step), "parts")
+        counts = staged(parts.groupBy("key", "run").agg(F.count("*").alias("n")), "counts")
+        repeated = counts.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
+        marked = staged(parts.join(verdicts(counts.join(repeated, "key", "left_semi")), ["key", "run"]), "marked")
+        starts = starts.union(marked.where("whole"))
     found = starts.groupBy("id", "digest").agg(F.collect_set(F.struct("low", "high")).alias("starts"))
 
     @F.arrow_udf("n_bytes long, n_spans long, kept binary")

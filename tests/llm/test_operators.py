@@ -133,15 +133,17 @@ def test_line_tokens_tell_the_same_word_runs_apart_as_plain_text():
     assert [len(part) for part in lines.line_tokens([b"", b" "], 5)] == [0, 0, 0, 0]
 
 
-def test_repeated_strings_match_brute_force(docs, texts):
+@pytest.mark.parametrize("length, batches", [(70, 2), (130, 4)])
+def test_repeated_strings_match_brute_force(docs, texts, length, batches):
     values = [(i, (text or "").encode()) for i, text in texts]
-    seen = Counter(text[at : at + 70] for _, text in values for at in range(len(text) - 69))
+    seen = Counter(text[at : at + length] for _, text in values for at in range(len(text) - length + 1))
     expected = Counter()
     for i, text in values:
-        gone = {at + k for at in range(len(text) - 69) if seen[text[at : at + 70]] > 1 for k in range(70)}
+        gone = {at + k for at in range(len(text) - length + 1) if seen[text[at : at + length]] > 1 for k in range(length)}
         kept = bytes(byte for at, byte in enumerate(text) if at not in gone)
         expected[i, len(text), len(gone), len([at for at in gone if at - 1 not in gone]), hashlib.sha256(kept).hexdigest()] += 1
-    assert Counter(map(tuple, substrings.drop_repeated_strings(docs, length=70).drop("kept").collect())) == expected
+    found = substrings.drop_repeated_strings(docs, length=length, batches=batches).drop("kept")
+    assert Counter(map(tuple, found.collect())) == expected
 
 
 def test_shards_fit_their_limit(docs, texts):
