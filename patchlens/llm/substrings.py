@@ -31,6 +31,8 @@ from patchlens.llm.texts import byte_texts, staged
 
 #: Bytes that name a suffix, and windows that are worked on at a time.
 KEY, SLICE = 32, 1 << 21
+#: Rows that a task hands over at a time, about.
+ROWS = 1 << 17
 #: Windows in the blocks that a partly repeated run is divided into, from coarse to single ones.
 STEPS = (16, 1)
 ODD, LOW = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFFFFFFFF)
@@ -81,38 +83,71 @@ def runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def blocks(text: bytes, length: int, step: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The fields of ``RUN`` for blocks of ``step`` windows, cut from the runs or blocks that begin at the sorted windows ``wanted`` and end at its second column.
+    """The fields of ``RUN`` for blocks of ``step`` windows of the runs whose first and last windows are the sorted rows of ``wanted``.
 
     Blocks are counted from the run's suffix, so equal windows lie in blocks of
     equal place. The key is the hash of the string that all windows of a whole
     block share, also where the run holds only part of the block.
     """
     for begin, _, windows, suffix, first, _ in picked(text, length):
-        low, high = wanted[(wanted[:, 0] >= begin) & (wanted[:, 0] < begin + SLICE)].T - begin
+        low, high = within(wanted, begin)
         if not len(low):
             continue
         at = suffix[np.searchsorted(first, low, "right") - 1]
         start = (low - at) // step
-        count = (high - at) // step - start + 1
-        place = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        at, low, high = (np.repeat(of, count) for of in (at, low, high))
-        low, high = np.maximum(low, at + place * step), np.minimum(high, at + place * step + step - 1)
-        shared = windows if step == 1 else window_hashes(text[begin : begin + SLICE + length - 1], length - step + 1)[1]
+        run, place = spread((high - at) // step - start + 1)
+        at, place = at[run], place + start[run]
+        low, high = np.maximum(low[run], at + place * step), np.minimum(high[run], at + place * step + step - 1)
+        shared = window_hashes(text[begin : begin + SLICE + length - 1], length - step + 1)[1]
         key = joined(shared[at + place * step + step - 1], place.astype(np.uint64))
         cover = joined(joined(windows[low], windows[high]), joined((low - at).astype(np.uint64), (high - at).astype(np.uint64)))
         yield key.view(np.int64), cover.view(np.int64), low + begin, high + begin
 
 
+def single_windows(text: bytes, length: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The fields of ``RUN`` for each window of the blocks whose first and last windows are the sorted rows of ``wanted``; key and run are its ``KEY`` bytes and itself."""
+    for begin in range(0, len(text) - length + 1, SLICE):
+        low, high = within(wanted, begin)
+        if len(low):
+            keys, windows = window_hashes(text[begin : begin + SLICE + length - 1], length)
+            block, place = spread(high - low + 1)
+            at = low[block] + place
+            yield keys[at].view(np.int64), windows[at].view(np.int64), at + begin, at + begin
+
+
+def within(wanted: np.ndarray, begin: int) -> np.ndarray:
+    """First and last windows, counted from ``begin``, of the stretches in the slice that starts there."""
+    return wanted[(wanted[:, 0] >= begin) & (wanted[:, 0] < begin + SLICE)].T - begin
+
+
+def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For as many rows as ``counts`` adds up to: which count each belongs to, and its place from 0 there."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def located(docs: DataFrame, find: Callable[[bytes, dict | None], Iterator[tuple[np.ndarray, ...]]]) -> DataFrame:
     """``id``, ``digest`` and the fields of ``RUN`` for all that ``find`` yields for a text and its column ``partial``, if there is one."""
 
+    def together(batch: pa.RecordBatch, owners: list[np.ndarray], fields: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        own = batch.select(["id", "digest"]).take(pa.array(np.concatenate(owners)))
+        key, run, low, high = map(np.concatenate, zip(*fields))
+        return pa.RecordBatch.from_arrays([*own.columns, pa.array(key), pa.array(run), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))],
+                                          ["id", "digest", "key", "run", "low", "high"])
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            owners, fields, held = [], [], 0
             for i, text in enumerate(byte_texts(batch["text"])):
-                for key, run, low, high in find(text, batch["partial"][i].as_py() if "partial" in batch.schema.names else None):
-                    own = batch.select(["id", "digest"]).take(pa.array(np.full(len(key), i)))
-                    yield pa.RecordBatch.from_arrays([*own.columns, pa.array(key), pa.array(run), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))],
-                                                     ["id", "digest", "key", "run", "low", "high"])
+                for part in find(text, batch["partial"][i].as_py() if "partial" in batch.schema.names else None):
+                    owners.append(np.full(len(part[0]), i))
+                    fields.append(part)
+                    held += len(part[0])
+                    if held >= ROWS:
+                        yield together(batch, owners, fields)
+                        owners, fields, held = [], [], 0
+            if held:
+                yield together(batch, owners, fields)
 
     return docs.mapInArrow(found, f"id {docs.schema['id'].dataType.simpleString()}, digest long, {RUN}")
 
@@ -123,15 +158,19 @@ def sparse_suffixes(docs: DataFrame, length: int) -> DataFrame:
 
 
 def divided(docs: DataFrame, length: int, step: int) -> DataFrame:
-    """One row per block of ``step`` windows in the stretches that the column ``partial`` lists."""
-    return located(docs, lambda text, partial: blocks(text, length, step, np.array(sorted((one["low"], one["high"]) for one in partial), np.int64)))
+    """One row per block of ``step`` windows, or per window if that is 1, in the stretches that the column ``partial`` lists."""
+
+    def find(text: bytes, partial: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
+        wanted = np.array(sorted((one["low"], one["high"]) for one in partial), np.int64)
+        return single_windows(text, length, wanted) if step == 1 else blocks(text, length, step, wanted)
+
+    return located(docs, find)
 
 
-def verdicts(entries: DataFrame) -> DataFrame:
-    """For each ``key`` and ``run`` with its number ``n``: ``whole`` if the run itself repeats, ``mixed`` if a run of its key does not."""
-    entries = staged(entries.select("key", "run", (F.col("n") > 1).alias("whole")), "runs")
-    single = entries.where("not whole").select("key", F.lit(True).alias("mixed")).distinct()
-    return staged(entries.join(single, "key", "left").select("key", "run", "whole", F.coalesce("mixed", F.lit(False)).alias("mixed")), "runs")
+def verdicts(counts: DataFrame) -> DataFrame:
+    """For a written table of ``key``, ``run`` and number ``n``, the runs of repeated keys: ``whole`` if the run itself repeats, ``mixed`` if a run of its key does not."""
+    keys = counts.groupBy("key").agg(F.sum("n").alias("total"), (F.min("n") == 1).alias("mixed")).where("total > 1").drop("total")
+    return staged(counts.join(keys, "key").select("key", "run", (F.col("n") > 1).alias("whole"), "mixed"), "runs")
 
 
 class SuffixIndex:
@@ -157,8 +196,9 @@ class SuffixIndex:
 
     def runs(self) -> DataFrame:
         """The verdicts on all runs of repeated keys."""
-        keys = reduce(DataFrame.union, self.repeated).distinct()
-        return verdicts(self.sorted(reduce(DataFrame.union, self.levels.values())).join(keys, "key", "left_semi"))
+        keys, levels = reduce(DataFrame.union, self.repeated).distinct(), [*self.levels.values()]
+        entries = levels[0] if len(levels) == 1 else self.sorted(reduce(DataFrame.union, levels))
+        return verdicts(staged(entries.join(keys, "key", "left_semi"), "entries"))
 
 
 def same_row(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -198,8 +238,7 @@ def drop_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "text
             .groupBy("id", "digest").agg(F.collect_set(F.struct("low", "high")).alias("partial"))
         parts = staged(divided(same_row(rows, partial, "inner").select("id", "digest", "text", "partial"), length, step), "parts")
         counts = staged(parts.groupBy("key", "run").agg(F.count("*").alias("n")), "counts")
-        repeated = counts.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
-        marked = staged(parts.join(verdicts(counts.join(repeated, "key", "left_semi")), ["key", "run"]), "marked")
+        marked = staged(parts.join(verdicts(counts), ["key", "run"]), "marked")
         starts = starts.union(marked.where("whole"))
     found = starts.groupBy("id", "digest").agg(F.collect_set(F.struct("low", "high")).alias("starts"))
 
