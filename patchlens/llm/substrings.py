@@ -168,7 +168,7 @@ def divided(docs: DataFrame, length: int, step: int) -> DataFrame:
 
 
 def verdicts(counts: DataFrame) -> DataFrame:
-    """For a written table of ``key``, ``run`` and number ``n``, the runs of repeated keys: ``whole`` if the run itself repeats, ``mixed`` if a run of its key does not."""
+    """For a table of ``key``, ``run`` and number ``n``, the runs of repeated keys: ``whole`` if the run itself repeats, ``mixed`` if a run of its key does not."""
     keys = counts.groupBy("key").agg(F.sum("n").alias("total"), (F.min("n") == 1).alias("mixed")).where("total > 1").drop("total")
     return staged(counts.join(keys, "key").select("key", "run", (F.col("n") > 1).alias("whole"), "mixed"), "runs")
 
@@ -237,7 +237,7 @@ def drop_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "text
         partial = marked.where("not whole").select("digest", "low", "high", "id").union(chosen) \
             .groupBy("id", "digest").agg(F.collect_set(F.struct("low", "high")).alias("partial"))
         parts = staged(divided(same_row(rows, partial, "inner").select("id", "digest", "text", "partial"), length, step), "parts")
-        counts = staged(parts.groupBy("key", "run").agg(F.count("*").alias("n")), "counts")
+        counts = parts.groupBy("key", "run").agg(F.count("*").alias("n"))
         marked = staged(parts.join(verdicts(counts), ["key", "run"]), "marked")
         starts = starts.union(marked.where("whole"))
     found = starts.groupBy("id", "digest").agg(F.collect_set(F.struct("low", "high")).alias("starts"))
