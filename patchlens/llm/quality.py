@@ -41,15 +41,14 @@ def size_differences(good: bytes, bad: bytes, spark: SparkSession) -> Column:
     return difference
 
 
-def dictionary(rows: DataFrame, size: int, piece: int) -> bytes:
-    """A zstandard dictionary of at most ``size`` bytes, trained on a piece of ``piece`` characters of each row.
+def dictionary(rows: DataFrame, size: int, examples: int) -> bytes:
+    """A zstandard dictionary of at most ``size`` bytes, trained on every block of at most ``examples`` whole texts.
 
-    At most a hundred times ``size`` is gathered, rows in an order drawn from
-    their ids. Rows too few to train on are themselves the dictionary.
+    Rows are taken in an order drawn from their ids. Rows too few to train on
+    are themselves the dictionary.
     """
-    start = F.pmod(F.xxhash64("id", F.lit(3)), F.greatest(F.length("text") - piece, F.lit(1))).cast("int") + 1
-    pieces = rows.where(F.length("text") > 0).select("id", F.substring("text", start, F.lit(piece)).alias("piece"))
-    taken = [row.piece.encode() for row in pieces.orderBy(F.xxhash64("id", F.lit(2)), "piece").limit(100 * size // piece).collect()]
+    texts = rows.where(F.length("text") > 0).orderBy(F.xxhash64("id", F.lit(2)), "text").limit(examples).select(F.col("text").cast("binary"))
+    taken = [bytes(row.text[i : i + BLOCK]) for row in texts.toLocalIterator() for i in range(0, len(row.text), BLOCK)]
     try:
         return zstandard.train_dictionary(size, taken).as_bytes()
     except zstandard.ZstdError:
@@ -70,11 +69,12 @@ class QualityModel:
         return 1 / (1 + F.exp(-(self.slope * difference + self.offset)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = 20_000, size: int = 1 << 16, piece: int = 1024) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = 20_000, size: int = 1 << 16, examples: int = 2000) -> QualityModel:
     """Learn from documents (``id``, ``text``) and labels (``id``, ``label``).
 
-    About ``limit`` documents, chosen by id, are used at most: half fill the
-    dictionaries of ``size`` bytes, half fit the curve. Without both labels in
+    About ``limit`` documents, chosen by id, are used at most: half are for
+    the dictionaries of ``size`` bytes, each learned from up to ``examples`` whole
+    texts of its label, and half fit the curve. Without both labels in
     both halves every text gets the smoothed share of label 1 as its score.
     """
     rows = labelled_texts(docs, labels, limit)
@@ -82,7 +82,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = 20_000, size: i
     (first, share), (second, _) = prior(rows.where(words)), prior(rows.where(~words))
     if not (first and second):
         return QualityModel(share)
-    good, bad = (dictionary(rows.where(words & (F.col("label") == label)), size, piece) for label in (1, 0))
+    good, bad = (dictionary(rows.where(words & (F.col("label") == label)), size, examples) for label in (1, 0))
     if not (good and bad):
         return QualityModel(share)
     curve = rows.where(~words).select("label", array_to_vector(F.array(size_differences(good, bad, rows.sparkSession)(F.col("text")))).alias("vector"))

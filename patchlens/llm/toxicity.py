@@ -76,13 +76,13 @@ def feature_column(text: Column, learned: frozenset[bytes], spark: SparkSession)
     return rates(text)
 
 
-def learn_lexicon(rows: DataFrame, contexts: int = 4, purity: float = 0.95, size: int = 10_000) -> frozenset[bytes]:
+def learn_lexicon(rows: DataFrame, contexts: int = 4, purity: float = 0.95) -> frozenset[bytes]:
     """Words and stems that mark label 1 in rows of ``text`` and ``label``.
 
     A term counts once for each word that it follows, so copies of one text
     count as one. It is taken if it has at least ``contexts`` such words under
-    label 1 and they make up ``purity`` of all, both labels weighted alike; at
-    most the ``size`` most frequent terms are.
+    label 1 and they make up ``purity`` of all, both labels weighted alike. Of
+    the rows with label 0, about twice as many as there are of label 1 are read.
     """
 
     @F.arrow_udf("array<struct<term: binary, after: long>>")
@@ -107,7 +107,7 @@ def learn_lexicon(rows: DataFrame, contexts: int = 4, purity: float = 0.95, size
     weight = n_marked / max(1, fewer.count())
     counts = seen.groupBy("term").agg(F.sum("label").alias("ones"), F.sum(1 - F.col("label")).alias("zeros"))
     taken = counts.where((F.col("ones") >= contexts) & (F.col("ones") >= purity * (F.col("ones") + weight * F.col("zeros"))))
-    return frozenset(bytes(row.term) for row in taken.orderBy(F.desc("ones"), "term").limit(size).collect())
+    return frozenset(bytes(row.term) for row in taken.select("term").collect())
 
 
 class ToxicityModel:
@@ -135,7 +135,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = 30_000, trees:
     """Learn from documents (``id``, ``text``) and labels (``id``, ``label``).
 
     About ``limit`` documents, chosen by id, are used at most: half teach the
-    lexicon, a third grows the trees, the rest calibrates their margins. Without
+    lexicon (of those with label 0, at most about twice as many as with label 1), a third grows the trees, the rest calibrates their margins. Without
     both labels every text gets the smoothed share of label 1 as its score.
     """
     rows = labelled_texts(docs, labels, limit)
