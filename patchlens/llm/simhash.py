@@ -81,7 +81,9 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     own = F.col("a.bit").isin(starts[:-1]) | (F.getbit(differ, F.col("a.bit")) == 1)
     wanted = reduce(Column.__and__, earlier, own & (F.bit_count(differ) <= distance))
     same = (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
-    return a.join(b, same & (F.col("a.print") < F.col("b.print")) & wanted) \
+    # Spark estimates the variants by the size of the fingerprints, 64 times too
+    # low, and would gather them on the driver to broadcast them.
+    return a.join(b.hint("merge"), same & (F.col("a.print") < F.col("b.print")) & wanted) \
         .select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
 
 

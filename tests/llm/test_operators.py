@@ -80,6 +80,13 @@ def test_fingerprints_and_groups_match_brute_force(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_close_fingerprints_meet_on_the_executors(spark, scratch):
+    spark.range(1000).select(F.xxhash64("id").alias("print")).write.parquet(f"{scratch}/prints")
+    pairs = simhash.close_pairs(spark.read.parquet(f"{scratch}/prints"), 4)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_benchmark_words_match_brute_force_in_one_set_or_several(spark, docs, texts):
     items = [("b1", texts[0][1]), ("b2", "w1 w2"), ("b2", "w1 w2"), (None, texts[3][1]), ("b4", ""), ("b5", None)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
