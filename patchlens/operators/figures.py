@@ -107,11 +107,21 @@ def strategy_comparison(requests: DataFrame, markers: DataFrame, manifests: Data
 
 def peak_requests(requests: DataFrame, markers: DataFrame, manifests: DataFrame,
                   band_s: float = CUTOUT_BAND_S) -> DataFrame:
-    """Requests with the group's largest latency near the patch, ties kept."""
+    """Requests with the group's largest latency near the patch, ties kept.
+
+    A first pass finds each run's group maximum, one row per run. Requests meet
+    it before they meet any other table, so of all requests only those with
+    that latency are labelled and moved.
+    """
     runs = labelled_runs(manifests).filter(~F.col("is_big")).select(
         "run_path", "commit", "thread_model", "workload", "strategy")
-    near = requests_around_patch(requests, markers, manifests, band_s).join(runs, "run_path")
-    return group_peaks(near).select(*PEAK_GROUP, "run_path", "time_s", "latency_us", "worker_id")
+
+    def near(some: DataFrame) -> DataFrame:
+        return requests_around_patch(some, markers, manifests, band_s).join(runs, "run_path")
+
+    peaks = run_peaks(near(requests)).withColumnRenamed("_peak", "latency_us")
+    return near(requests.join(F.broadcast(peaks), ["run_path", "latency_us"])).select(
+        *PEAK_GROUP, "run_path", "time_s", "latency_us", "worker_id")
 
 
 def run_peaks(near: DataFrame) -> DataFrame:
@@ -128,11 +138,6 @@ def run_peaks(near: DataFrame) -> DataFrame:
     return per_run.select("run_path", F.max("_run_max").over(group).alias("_peak"))
 
 
-def group_peaks(near: DataFrame) -> DataFrame:
-    """Rows of ``near`` whose latency equals the largest of their ``PEAK_GROUP``, ties kept."""
-    return with_run_values(near, run_peaks(near)).filter(F.col("latency_us") == F.col("_peak")).drop("_peak")
-
-
 def latency_cutout(requests: DataFrame, markers: DataFrame, manifests: DataFrame, events: DataFrame,
                    band_s: float = CUTOUT_BAND_S, rate: float = SAMPLE_RATE) -> DataFrame:
     """Rows of the tail-latency figure near the patch of each successful, non-big run.

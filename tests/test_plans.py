@@ -35,6 +35,17 @@ def test_request_table_scans(spark, data_dir, job, scans):
     assert _scans(df, "request_log") == scans
 
 
+def test_requests_meet_the_group_peaks_where_they_are_read(spark, sf):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = jobs.peak_requests(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert re.search(r"BroadcastHashJoin \[[^\]]*latency_us", plan)
+
+
 def test_quality_checks_read_the_request_table_once(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.01"))
     df = quality.validate_store(t.request_log, t.run_manifests, t.patch_objects, t.fork_requests, t.fork_actions,
