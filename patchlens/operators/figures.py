@@ -150,8 +150,8 @@ def latency_cutout(requests: DataFrame, markers: DataFrame, manifests: DataFrame
 
     The requests in the band are read once for the rows they give: each
     request meets its run's threshold and its group's peak (one small table
-    of one row per run, joined on ``run_path``) and yields a tail or sample
-    row, a peak row, both or neither. No request is matched against another.
+    of one row per run, broadcast to where the requests are) and yields a tail
+    or sample row, a peak row, both or neither. No request is matched against another.
     """
     from patchlens.operators.events import migration_span
 
@@ -161,16 +161,15 @@ def latency_cutout(requests: DataFrame, markers: DataFrame, manifests: DataFrame
     near = requests_around_patch(requests, markers, manifests, band_s).join(runs, "run_path")
     per_run = thresholds.join(run_peaks(near), "run_path")
     latency = F.col("latency_us")
+    is_tail, in_sample, at_peak = latency >= F.col("threshold_us"), sampled(SAMPLED_COLUMNS, rate), latency == F.col("_peak")
     parts = F.filter(
-        F.array(
-            F.when(latency >= F.col("threshold_us"), F.lit("tail")).when(sampled(SAMPLED_COLUMNS, rate), F.lit("sample")),
-            F.when(latency == F.col("_peak"), F.lit("peak")),
-        ),
+        F.array(F.when(is_tail, F.lit("tail")).when(in_sample, F.lit("sample")), F.when(at_peak, F.lit("peak"))),
         lambda x: x.isNotNull(),
     )
     is_peak = F.col("part") == F.lit("peak")
     request_rows = (
-        near.join(per_run, "run_path")
+        near.join(F.broadcast(per_run), "run_path")
+        .where(is_tail | in_sample | at_peak)  # few requests have a part, and arrays are slow to build
         .select("*", F.explode(parts).alias("part"))
         .select(
             "run_path",

@@ -35,15 +35,16 @@ def test_request_table_scans(spark, data_dir, job, scans):
     assert _scans(df, "request_log") == scans
 
 
-def test_requests_meet_the_group_peaks_where_they_are_read(spark, sf):
+@pytest.mark.parametrize("job,key", [(jobs.peak_requests, "latency_us"), (jobs.latency_cutout, "run_path")])
+def test_requests_meet_the_group_peaks_where_they_are_read(spark, sf, job, key):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
     spark.conf.set(threshold, "-1")
     try:
-        plan = jobs.peak_requests(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(threshold, before)
-    assert re.search(r"BroadcastHashJoin \[[^\]]*latency_us", plan)
+    assert re.search(rf"BroadcastHashJoin \[[^\]]*{key}", plan)
 
 
 def test_quality_checks_read_the_request_table_once(spark, data_dir):

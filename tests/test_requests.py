@@ -1,4 +1,4 @@
-"""The approximate tail threshold stays within its stated rank error of the exact order."""
+"""The approximate tail threshold stays within its stated rank error, and times round to whole microseconds."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from patchlens.functions.columns import whole_micros
 from patchlens.operators.requests import TAIL_QUANTILE
 from patchlens.plans import jobs
 from patchlens.sources.tables import table_path
@@ -31,3 +33,11 @@ def test_approximate_threshold_rank_error(spark, data_dir, folder):
         target = math.ceil(TAIL_QUANTILE * n)
         nearest = min(max(target, below + 1), upto)
         assert abs(nearest - target) <= 0.0001 * n + 1
+
+
+def test_times_round_to_the_nearest_microsecond_and_halves_away_from_zero(spark):
+    micros = [0.0, 0.5, 1.5, 2.5, -0.5, -1.5, -2.5, 0.49999999999999994, 2.4999, -2.5001, 4503599627370497.0]
+    rows = spark.createDataFrame([(x / 1_000_000,) for x in micros] + [(None,)], "s double")
+    found = rows.select(whole_micros("s").alias("found"), F.round(F.col("s") * 1_000_000).cast("bigint").alias("rounded")).collect()
+    assert [r["found"] for r in found] == [r["rounded"] for r in found]
+    assert [r["found"] for r in found[:7]] == [0, 1, 2, 3, -1, -2, -3]
