@@ -6,6 +6,7 @@ import os
 import random
 
 import corpus_pipeline
+from patchlens.llm import simhash
 
 
 def test_stages_drop_copies_and_benchmark_passages_and_keep_the_rest(spark, scratch):
@@ -21,3 +22,17 @@ def test_stages_drop_copies_and_benchmark_passages_and_keep_the_rest(spark, scra
     found = {r["doc_id"]: r for r in corpus_pipeline.run(spark, scratch).collect()}
     assert {i for i, _ in clean} <= found.keys() and not {100, 101} & found.keys()
     assert all(found[i]["text"] == text and len(found[i]["ids"]) > 0 for i, text in clean)
+
+
+def test_near_copies_are_paired_without_the_driver(spark, monkeypatch):
+    plans = []
+
+    def components(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return found(links)
+
+    found = simhash.components
+    monkeypatch.setattr(simhash, "components", components)
+    docs = spark.createDataFrame([(i, f"text {i // 2} made up for the test") for i in range(10)], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {0, 2, 4, 6, 8}
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
