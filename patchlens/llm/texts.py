@@ -47,10 +47,11 @@ def staged(df: DataFrame, kind: str) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back.
 
     The copy cuts the lineage: a lost executor costs a re-read, not the work
-    before it, and what reads the table sees the same rows every time.
+    before it, and what reads the table sees the same rows every time. These
+    copies take most of the disk, hence the denser compression.
     """
     path = scratch_path(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
