@@ -234,19 +234,33 @@ def pair_counts(postings: DataFrame) -> DataFrame:
     return postings.where(F.col("cells").isNotNull()).groupBy("a", "b").agg(F.sum(documents).alias("n_documents"), F.sum(links).alias("n_links"))
 
 
-def returned(group: pa.Table) -> pa.Table:
-    """What the pairs of one chunk tell each of its documents."""
-    sizes = np.asarray(group["cells"].combine_chunks().value_lengths())
-    cells = np.asarray(group["cells"].combine_chunks().flatten())
+def returned(held: pa.Table, told: pa.Table) -> pa.Table:
+    """What the pairs of one chunk tell each of its documents: ``held`` has their bitmaps, ``told`` their counts, both in any order."""
+    sizes = np.asarray(held["cells"].combine_chunks().value_lengths())
+    cells = np.asarray(held["cells"].combine_chunks().flatten())
     plane, place = cells // PLANE, cells % PLANE // PLACE * WIDTH
     times = np.where(plane == 0, 1, 1 << np.maximum(plane - 1, 0))
-    count, best = (np.repeat(np.asarray(group[name]), sizes).astype(np.int64) * times for name in ("n_documents", "best"))
+    own, other = (np.asarray(side["a"]).astype(np.int64) << 32 | np.asarray(side["b"]) for side in (held, told))
+    order = np.argsort(other)
+    at = order[np.searchsorted(other, own, sorter=order)]
+    count, best = (np.repeat(np.asarray(told[name])[at], sizes).astype(np.int64) * times for name in ("n_documents", "best"))
     sums = np.zeros((int(place.max(initial=0)) + WIDTH, 2), np.int64)
     for bit in range(WIDTH):
         some = cells >> bit & 1 == 1
         np.add.at(sums, place[some] + bit, np.stack([best[some], count[some]], 1))
-    told = np.flatnonzero(sums[:, 1])
-    return pa.table({"chunk": np.full(len(told), group["chunk"][0].as_py()), "place": told.astype(np.int32), "n_best": sums[told, 0], "count_sum": sums[told, 1]})
+    found = np.flatnonzero(sums[:, 1])
+    return pa.table({"chunk": np.full(len(found), held["chunk"][0].as_py()), "place": found.astype(np.int32), "n_best": sums[found, 0], "count_sum": sums[found, 1]})
+
+
+def chunk_sums(postings: DataFrame, told: DataFrame) -> DataFrame:
+    """``n_best`` and ``count_sum`` by ``chunk`` and ``place``, from each pair's ``n_documents`` and ``best``.
+
+    The bitmaps are nearly all of the postings. They are moved once, to their
+    chunk; only the ids of a chunk's pairs go to the counts and come back.
+    """
+    held = postings.where(F.col("cells").isNotNull()).select("chunk", "a", "b", "cells")
+    counted = held.select(*[F.col(name).alias(name) for name in ("chunk", "a", "b")]).join(told, ["a", "b"])
+    return held.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(returned, "chunk long, place int, n_best long, count_sum long")
 
 
 def link_scores(postings: DataFrame) -> DataFrame:
@@ -261,8 +275,6 @@ def link_scores(postings: DataFrame) -> DataFrame:
     pairs = staged(pair_counts(postings), "pairs")
     most = pairs.groupBy("a").agg(F.max("n_documents").alias("most"))
     told = pairs.join(most, "a").select("a", "b", "n_documents", (F.col("n_documents") == F.col("most")).cast("int").alias("best"))
-    scored = postings.where(F.col("cells").isNotNull()).select("chunk", "a", "b", "cells").join(told, ["a", "b"])
-    sums = scored.groupBy("chunk").applyInArrow(returned, "chunk long, place int, n_best long, count_sum long")
     zero = F.lit(0).cast("long")
-    return postings.where(F.col("cells").isNull()).join(sums, ["chunk", "place"], "left").select(
+    return postings.where(F.col("cells").isNull()).join(chunk_sums(postings, told), ["chunk", "place"], "left").select(
         "id", *FIGURES, F.coalesce("n_best", zero).alias("n_best"), F.coalesce("count_sum", zero).alias("count_sum"), "groups_sha256")

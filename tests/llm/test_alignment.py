@@ -69,3 +69,13 @@ def test_links_and_counts_match_whole_texts_taken_one_by_one(spark, chunk):
 def test_no_documents_have_no_links(spark):
     postings = alignment.linked(spark.createDataFrame([], "doc_id long, text string"))
     assert alignment.link_scores(postings).count() == alignment.pair_counts(postings).count() == 0
+
+
+def test_counts_reach_pairs_without_their_bitmaps(spark):
+    postings = alignment.linked(spark.createDataFrame(made_up_texts(), "doc_id long, text string"))
+    nodes, joined = [alignment.link_scores(postings)._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        joined += [node.output().toString()] if node.nodeName() == "Join" else []
+    assert len(joined) == 3 and not any("cells" in columns for columns in joined)
