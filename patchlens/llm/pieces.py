@@ -16,24 +16,24 @@ only those are searched.
 from __future__ import annotations
 
 import os
-import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
-from itertools import chain, count
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchlens.llm.texts import byte_texts
-
-#: Bytes of words that a task remembers before it starts afresh, and what a word takes besides its characters.
-REMEMBERED, WORD_BYTES = 64 << 20, 300
-#: Characters from which on a word is long, and characters of texts whose words are learned together.
-LONG, TOGETHER = 40, 1 << 19
+#: Bytes of words that a task remembers before it starts afresh, and what a word takes besides its text and ids.
+REMEMBERED, WORD_BYTES = 32 << 20, 20
+#: Characters from which on a word is long, and bytes of texts whose words are looked up together.
+LONG, TOGETHER = 40, 4 << 20
+#: Pieces, found or not, that words of one length have room for while they are segmented together.
+ROOM = 1 << 19
 #: Open paths that the search holds before it drops those that can't be among the best.
 OPEN = 1000
 #: Scores are multiples of 1 / GRAIN, so their sums are exact and equal paths tie.
@@ -62,12 +62,11 @@ class Pieces:
         self.single = {piece for piece in scored if len(piece) == 1}
         self.arrays: tuple[np.ndarray, ...] | None = None
         self.longest = max(map(len, scored), default=1)
-        self.unknown = min((score for piece, (_, score) in scored.items() if len(piece) == 1), default=0.0) - UNKNOWN
+        self.unknown = min((scored[piece][1] for piece in self.single), default=0.0) - UNKNOWN
         self.texts = {i: piece.encode() for piece, (i, _) in scored.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
         inner = {c for piece in scored for c in piece}
-        stops = re.escape("".join(c for c in "\n\t\r" if c not in inner)) or "\n"
-        crossing = any(" " in piece.lstrip(" ") for piece in scored)
-        self.words = re.compile(".+" if crossing else f"[{stops}]| +[^ {stops}]*|[^ {stops}]+", re.DOTALL)
+        #: Characters that are words of their own; None if pieces cross spaces, so that a text is one word.
+        self.stops = None if crossing(scored) else "".join(c for c in "\n\t\r" if c not in inner).encode()
 
     @classmethod
     def fit(cls, texts: DataFrame, path: str) -> Pieces:
@@ -106,7 +105,7 @@ class Pieces:
                         best[j], last[j] = score, edge
         return edges, best, last
 
-    def best(self, word: str, next_too: bool = True) -> tuple[float, list[int], float]:
+    def best(self, word: str) -> tuple[float, list[int], float]:
         """The best segmentation's score and ids, and what the next best one loses against it (endless if there is none)."""
         edges, best, last = self.edges(word)
         parts, at, taken = [], len(word), set()
@@ -116,7 +115,7 @@ class Pieces:
             at = edge[0]
             taken.add(id(edge))
         ids = [i for part in reversed(parts) for i in part]
-        if not next_too or len(edges) == len(taken):
+        if len(edges) == len(taken):
             return best[-1], ids, float("inf")
         # A path that is not the best one has an edge that the best one lacks.
         after, other = [-float("inf")] * len(word) + [0.0], -float("inf")
@@ -130,78 +129,83 @@ class Pieces:
         return best[-1], ids, best[-1] - other
 
     def table(self) -> tuple[np.ndarray, ...]:
-        """The tree as arrays: sorted keys (node and character), the node each leads to, and per node the id (-1 for none) and score of its piece."""
+        """The tree as arrays: the node of each first character (0 for none), sorted keys (node and character) and the
+        nodes they lead to, and per node the id and score of its piece (-1 and endlessly bad for none)."""
         if self.arrays is None:
-            keys, targets, ids, scores, open_ = [], [], [-1], [0.0], [(0, self.tree)]
+            firsts, keys, targets, ids, scores, open_ = np.zeros(0x110000, np.int32), [], [], [-1], [-np.inf], [(0, self.tree)]
             while open_:
                 node, children = open_.pop()
                 for character, (found, further) in children.items():
                     keys.append(node << 21 | ord(character))
                     targets.append(len(ids))
                     open_.append((len(ids), further))
-                    id, score = found or (-1, 0.0)
+                    id, score = found or (-1, -np.inf)
                     ids.append(id)
                     scores.append(score)
             order = np.argsort(keys)
-            self.arrays = np.array(keys, np.int64)[order], np.array(targets, np.int64)[order], np.array(ids, np.int32), np.array(scores)
+            firsts[list(map(ord, self.tree))] = targets[: len(self.tree)]
+            self.arrays = firsts, np.array(keys, np.int64)[order], np.array(targets, np.int32)[order], np.array(ids, np.int32), np.array(scores)
         return self.arrays
 
     def best_of_all(self, words: list[str]) -> Iterator[tuple[float, bytes, float]]:
-        """What ``best`` gives for each of many words, with the ids as bytes. All words advance together, one character at a time."""
-        keys, targets, piece, worth = self.table()
+        """What ``best`` gives for each of many words, with the ids as bytes. Words of one length are segmented together."""
+        firsts, _, _, piece, _ = self.table()
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-        stops, deepest = sizes.cumsum(), int(sizes.max())
-        word = np.repeat(np.arange(len(words)), sizes)
-        depth = np.arange(len(characters)) - (stops - sizes)[word]
-        # Follow the tree from every position, those nearest to their word's start first. Pieces of one length and start end at different words.
-        at = np.argsort(depth.astype(np.int16), kind="stable")
-        node, pieces_by_length = np.zeros(len(at), np.int64), []
-        for length in range(1, self.longest + 1):
-            key = node << 21 | characters[at + length - 1]
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        begins = sizes.cumsum() - sizes
+        scores, ids, losses = np.zeros(len(words)), [b""] * len(words), np.zeros(len(words))
+        # Long words and characters without a piece are rare and go one by one.
+        alone = (sizes > LONG) | np.logical_or.reduceat(piece[firsts[characters]] < 0, begins)
+        for i in alone.nonzero()[0].tolist():
+            scores[i], found, losses[i] = self.best(words[i])
+            ids[i] = np.array(found, np.int32).tobytes()
+        for size in np.unique(sizes[~alone]).tolist():
+            same = ((sizes == size) & ~alone).nonzero()[0]
+            for own in np.array_split(same, len(same) * size * min(size, self.longest) // ROOM + 1):
+                scores[own], losses[own], path = self.best_of_equal(characters[begins[own] + np.arange(size)[:, None]])
+                used = path >= 0
+                found, ends = path[used].tobytes(), (4 * used.sum(axis=1).cumsum()).tolist()
+                for i, low, high in zip(own.tolist(), [0, *ends], ends):
+                    ids[i] = found[low:high]
+        return zip(scores.tolist(), ids, losses.tolist())
+
+    def best_of_equal(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For words of one length, a column of characters each: the best scores, what the next best paths lose, and a
+        row per word with the best path's ids where their pieces begin (-1 elsewhere)."""
+        firsts, keys, targets, piece, worth = self.table()
+        size, n = characters.shape
+        longest, characters = min(size, self.longest), characters.ravel()
+        # By length and start, the node that the tree leads to; all places advance together.
+        nodes = np.zeros((longest, size, n), np.int32)
+        at, node = np.arange(size * n), firsts[characters]
+        nodes[0] = node.reshape(size, n)
+        for length in range(1, longest):
+            inside = at[: np.searchsorted(at, (size - length) * n)]
+            key = node[: len(inside)].astype(np.int64) << 21 | characters[inside + length * n]
             place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             hit = keys[place] == key
-            at, node = at[hit], targets[place[hit]]
-            some = piece[node] >= 0
-            starts = np.searchsorted(depth[at[some]], np.arange(deepest + 1)).tolist()
-            pieces_by_length.append((word[at[some]], node[some], worth[node[some]], starts))
-            inside = at + length < stops[word[at]]
-            at, node = at[inside], node[inside]
-
-        def found(start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-            """Length, words, nodes and scores of the pieces that begin at a depth."""
-            for length, (owners, nodes, scores, starts) in enumerate(pieces_by_length, 1):
-                part = slice(starts[start], starts[start + 1])
-                if part.start < part.stop:
-                    yield length, owners[part], nodes[part], scores[part]
-
-        best = np.full((deepest + 1, len(words)), -np.inf)
-        after, last, chosen = best.copy(), np.zeros(best.shape, np.int16), np.zeros(best.shape, np.int32)
-        best[0] = after[sizes, np.arange(len(words))] = 0
-        for start in range(deepest):
-            for length, own, nodes, scores in found(start):
-                scores = best[start, own] + scores
-                better = scores > best[start + length, own]
-                own = own[better]
-                best[start + length, own], last[start + length, own], chosen[start + length, own] = scores[better], length, nodes[better]
-        # Walk back along the best paths, then see what the best path through any other piece would give.
-        taken, steps, left, end = np.zeros(best.shape, np.int16), [], np.arange(len(words)), sizes
-        while len(left):
-            steps.append((left, piece[chosen[end, left]]))
-            length = last[end, left]
+            at, node = inside[hit], targets[place[hit]]
+            nodes[length].ravel()[at] = node
+        best, following = np.full((2, size + 1, n), -np.inf)
+        last = np.zeros((size + 1, n), np.int8 if longest < 128 else np.int32)
+        best[0] = 0
+        for end in range(1, size + 1):
+            first, second = best[end], following[end]
+            for length in range(min(end, longest), 0, -1):
+                scores = worth[nodes[length - 1, end - length]]
+                score = best[end - length] + scores
+                scores += following[end - length]
+                np.maximum(second, scores, out=second)
+                np.maximum(second, np.minimum(first, score), out=second)
+                last[end][score > first] = length
+                np.maximum(first, score, out=first)
+        path, own, end = np.full((n, size), -1, np.int32), np.arange(n), np.full(n, size)
+        while len(own):
+            length = last[end, own]
             end = end - length
-            taken[end, left] = length
-            left, end = left[end > 0], end[end > 0]
-        others = np.full(len(words), -np.inf)
-        for start in reversed(range(deepest)):
-            for length, own, _, scores in found(start):
-                scores = scores + after[start + length, own]
-                after[start, own] = np.maximum(after[start, own], scores)
-                others[own] = np.maximum(others[own], np.where(taken[start, own] == length, -np.inf, best[start, own] + scores))
-        owners, ids = map(np.concatenate, zip(*reversed(steps)))
-        ids, ends = ids[np.argsort(owners, kind="stable")].tobytes(), (4 * np.bincount(owners).cumsum()).tolist()
-        total = best[sizes, np.arange(len(words))]
-        return zip(total.tolist(), [ids[low:high] for low, high in zip([0, *ends], ends)], (total - others).tolist())
+            path[own, end] = piece[nodes[length - 1, end, own]]
+            own, end = own[end > 0], end[end > 0]
+        return best[size], best[size] - following[size], path
 
     def segment(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The word's n best segmentations (fewer if it has fewer), best first; of equal scores, those with the longer last piece."""
@@ -231,36 +235,62 @@ class Pieces:
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:]
 
 
+def crossing(pieces: Iterable[str]) -> bool:
+    """Whether a piece holds a space after another character, so that texts can't be cut at spaces."""
+    return any(" " in piece.lstrip(" ") for piece in pieces)
+
+
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order as UTF-8 bytes, in parts of about ``TOGETHER`` bytes; a null text is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    part = pc.binary_length(texts).to_numpy().cumsum() // TOGETHER
+    for low, high in pairwise([0, *(np.diff(part).nonzero()[0] + 1).tolist(), len(texts)]):
+        yield texts[low:high]
+
+
+def cut(texts: pa.Array, stops: bytes | None) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and where each text's words begin and the last one's end. An empty text has none.
+
+    A text gets a space before it. A word begins with its spaces; those at the
+    end of a text belong to its last word. Each of ``stops`` is a word of its
+    own. If that is None, a text is one word.
+    """
+    blank = pa.scalar(b"", pa.large_binary())
+    spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), blank, pc.binary_join_element_wise(blank, texts, pa.scalar(b" ", pa.large_binary())))
+    _, offsets, held = spaced.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
+    data = np.frombuffer(held or b"", np.uint8)[: offsets[-1]]
+    begins, ends = offsets[:-1][np.diff(offsets) > 0], offsets[1:][np.diff(offsets) > 0]
+    first = np.zeros(len(data), bool)
+    if stops is not None:
+        space = data == ord(" ")
+        first[1:] = space[1:] & ~space[:-1]
+        for stop in stops:
+            here = data == stop
+            first |= here
+            first[1:] |= here[:-1]
+    first[begins] = True
+    first = first.nonzero()[0]
+    last = np.searchsorted(first, ends) - 1
+    first = np.delete(first, last[(data[ends - 1] == ord(" ")) & (first[last] > begins)])
+    words = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(np.append(first, len(data))), held])
+    return words, np.searchsorted(first, offsets)
+
+
 def piece_counts(texts: DataFrame, model: sentencepiece.SentencePieceProcessor) -> np.ndarray:
     """How often each id stands in the model's own encoding of all rows of column ``text``."""
     size = model.get_piece_size()
-    crossing = any(" " in model.id_to_piece(i).replace("▁", " ").lstrip(" ") for i in range(size))
-    # The model puts a space before each text, so a part that begins with one is encoded as it is inside its text.
-    parts = re.compile(".+" if crossing else r" +[^ ]+(?: +\Z)?| +", re.DOTALL)
+    # The model puts a space before each text, so a word that begins with one is encoded as it is inside its text.
+    stops = None if crossing(model.id_to_piece(i).replace("▁", " ") for i in range(size)) else b""
     shared = texts.sparkSession.sparkContext.broadcast(model.serialized_model_proto())
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, total, seen, held = sentencepiece.SentencePieceProcessor(model_proto=shared.value), np.zeros(size, np.int64), Counter(), 0
-
-        def add() -> None:
-            found = own.encode([part[1:] for part in seen], num_threads=1)
-            ids = np.fromiter(chain.from_iterable(found), np.int64)
-            often = np.repeat(np.fromiter(seen.values(), np.int64), np.fromiter(map(len, found), np.int64))
-            np.add.at(total, ids, often)
-            seen.clear()
-
-        for batch in batches:
-            for text in byte_texts(batch.column(0)):
-                held += len(text)
-                if text:
-                    seen.update(parts.findall(" " + text.decode()))
-                # The words take no more than their texts; most repeat, so they are counted only now and then.
-                if held >= REMEMBERED // 4:
-                    held = sum(map(len, seen)) + WORD_BYTES * len(seen)
-                    if held >= REMEMBERED:
-                        add()
-                        held = 0
-        add()
+        own, total = sentencepiece.SentencePieceProcessor(model_proto=shared.value), np.zeros(size, np.int64)
+        for part in chain.from_iterable(portions(batch.column(0)) for batch in batches):
+            words, often = cut(part, stops)[0].value_counts().flatten()
+            found = own.encode([word[1:] for word in words.to_numpy(zero_copy_only=False).tolist()], num_threads=1)
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            np.add.at(total, np.fromiter(chain.from_iterable(found), np.int64, lengths.sum()), np.repeat(often.to_numpy(), lengths))
         used = total.nonzero()[0]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["id", "n"])
 
@@ -274,75 +304,75 @@ class Encoder:
     """Encodes whole texts and remembers the words it has seen."""
 
     def __init__(self, pieces: Pieces, n: int):
-        self.pieces, self.n, self.seen, self.held = pieces, n, {}, 0
-        #: Words that their ids don't give back.
-        self.inexact: set[str] = set()
-
-    def learn(self, words: list[str]) -> None:
-        """Remember of each word the ids of the best segmentation, its score, and what the next best one loses against it."""
-        new = [word for word in dict.fromkeys(words) if word not in self.seen]
-        self.held += sum(map(len, new)) + WORD_BYTES * len(new)
-        if self.held >= REMEMBERED:
-            self.seen.clear()
-            new, self.held = list(dict.fromkeys(words)), 0
-        # Long words and characters without a piece are rare and go one by one.
-        plain = [word for word in new if len(word) <= LONG and self.pieces.single.issuperset(word)]
-        if plain:
-            for word, (score, ids, loss) in zip(plain, self.pieces.best_of_all(plain)):
-                self.seen[word] = ids, score, loss
-        for word in new:
-            if word not in self.seen:
-                score, ids, loss = self.pieces.best(word, self.n > 1)
-                self.seen[word] = np.array(ids, np.int32).tobytes(), score, loss
-        known = b"".join([self.seen[word][0] for word in new])
-        if b"".join(map(self.pieces.texts.__getitem__, np.frombuffer(known, np.int32).tolist())) != "".join(new).encode():
-            self.inexact.update(word for word in new if b"".join(map(self.pieces.texts.__getitem__, np.frombuffer(self.seen[word][0], np.int32).tolist())) != word.encode())
-
-    def exact(self, parts: list[str]) -> bool:
-        """Whether the ids of a text's words give it back, once it is encoded."""
-        return not self.inexact or self.inexact.isdisjoint(parts)
+        self.pieces, self.n = pieces, n
+        self.forget()
+
+    def forget(self) -> None:
+        #: By word, the ids of the best segmentation, its score, what the next best one loses against it, and whether the ids give the word back.
+        self.seen, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.large_binary())
+        self.scores, self.losses, self.exact = np.zeros(0), np.zeros(0), np.zeros(0, bool)
+        #: The n best segmentations of words that texts change most often.
+        self.search = lru_cache(10_000)(self.pieces.segment)
+
+    def learn(self, words: pa.Array) -> np.ndarray:
+        """Remember the words, all different, and return their places in ``seen``."""
+        places = pc.index_in(words, value_set=self.seen).fill_null(-1).to_numpy().copy()
+        new = (places < 0).nonzero()[0]
+        if not len(new):
+            return places
+        if self.seen.nbytes + self.ids.nbytes + WORD_BYTES * (len(self.seen) + len(new)) >= REMEMBERED:
+            self.forget()
+            new = np.arange(len(words))
+        places[new] = len(self.seen) + np.arange(len(new))
+        words = words.take(pa.array(new))
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        scores, ids, losses = zip(*self.pieces.best_of_all(texts))
+        exact = np.ones(len(new), bool)
+        if self.spell(b"".join(ids)) != "".join(texts).encode():
+            exact[:] = [self.spell(found) == text.encode() for found, text in zip(ids, texts)]
+        self.seen, self.ids = pa.concat_arrays([self.seen, words]), pa.concat_arrays([self.ids, pa.array(ids, pa.large_binary())])
+        self.scores, self.losses, self.exact = np.append(self.scores, scores), np.append(self.losses, losses), np.append(self.exact, exact)
+        return places
+
+    def spell(self, ids: bytes) -> bytes:
+        return b"".join(map(self.pieces.texts.__getitem__, np.frombuffer(ids, np.int32).tolist()))
 
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         """Score and ids (32-bit) of the text's n best segmentations, best first; one without ids for an empty text."""
-        return self.encode_words(self.pieces.words.findall(" " + text)) if text else [(0.0, b"")]
-
-    def encode_words(self, parts: list[str]) -> list[tuple[float, bytes]]:
-        """``encode`` for a text that is cut into words already."""
-        try:
-            words = list(map(self.seen.__getitem__, parts))
-        except KeyError:
-            self.learn(parts)
-            words = list(map(self.seen.__getitem__, parts))
-        best, score = [word[0] for word in words], sum([word[1] for word in words])
+        (found, _), = self.encode_all(pa.array([text.encode()], pa.large_binary()))
+        return [(score, b"".join(parts)) for score, parts in found]
+
+    def encode_all(self, texts: pa.Array) -> Iterator[tuple[list[tuple[float, list[np.ndarray]]], bool]]:
+        """What ``encode`` gives for each text, with the ids in parts, and whether they give the text back."""
+        words, bounds = cut(texts, self.pieces.stops)
+        coded = words.dictionary_encode()
+        places = self.learn(coded.dictionary)[coded.indices.to_numpy()]
+        _, stops, ids = self.ids.take(pa.array(places)).buffers()
+        stops, ids = np.frombuffer(stops, np.int64) // 4, np.frombuffer(ids or b"", np.int32)
+        scores, losses, exact = self.scores[places], self.losses[places], self.exact[places]
+        for low, high in pairwise(bounds.tolist()):
+            found = []
+            for lost, changes in self.changes(words[low:high], losses[low:high]):
+                parts, at = [], stops[low]
+                for i, other in sorted(changes, key=lambda change: change[0]):
+                    parts += [ids[at : stops[low + i]], other]
+                    at = stops[low + i + 1]
+                found.append((float(scores[low:high].sum()) - lost, [*parts, ids[at : stops[high]]]))
+            yield found, bool(exact[low:high].all())
+
+    def changes(self, words: pa.Array, losses: np.ndarray) -> list[tuple[float, tuple]]:
+        """What a text's n best segmentations lose against the best one, and the places and ids of the words that they change."""
         # n - 1 changes are cheapest at n - 1 places, so no other place can matter.
-        places, losses = {}, [word[2] for word in words]
-        while len(places) < self.n - 1 and (least := min(losses)) < float("inf"):
-            place = losses.index(least)
-            (first, _), *others = self.pieces.segment(parts[place], self.n)
-            places[place] = [(first - worse, np.array(ids, np.int32).tobytes()) for worse, ids in others]
+        places = {}
+        while len(places) < min(self.n - 1, len(words)) and losses[place := int(losses.argmin())] < float("inf"):
+            word = words[place].as_py().decode()
+            (first, _), *others = (self.search if len(word) <= LONG else self.pieces.segment)(word, self.n)
+            places[place] = [(first - worse, np.array(ids, np.int32)) for worse, ids in others]
             losses[place] = float("inf")
         sums = [(0.0, ())]
         for i, others in places.items():
             sums = nsmallest(self.n, sums + [(lost + more, (*changes, (i, ids))) for lost, changes in sums for more, ids in others], key=lambda x: x[0])
-        found = []
-        for lost, changes in sums:
-            changed = best.copy() if changes else best
-            for i, ids in changes:
-                changed[i] = ids
-            found.append((score - lost, b"".join(changed)))
-        return found
-
-
-def portions(texts: Iterator[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists that end once they hold ``TOGETHER`` characters."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= TOGETHER:
-            yield part
-            part, size = [], 0
-    yield part
+        return sums
 
 
 def encode(text: Column, pieces: Pieces, spark: SparkSession, n: int = 1) -> Column:
@@ -359,17 +389,14 @@ def encode(text: Column, pieces: Pieces, spark: SparkSession, n: int = 1) -> Col
             ENCODERS.clear()
             own = ENCODERS[n] = Encoder(shared.value, n)
         stops, scores, ids, exact, sizes = [0], [], bytearray(), [], [0]
-        for part in portions(map(bytes.decode, byte_texts(texts))):
-            cut = [own.pieces.words.findall(" " + text) if text else [] for text in part]
-            own.learn(list(chain.from_iterable(cut)))
-            for words in cut:
-                best, whole = own.encode_words(words) if words else [(0.0, b"")], own.exact(words)
-                for score, found in best:
-                    scores.append(score)
-                    ids += found
-                    sizes.append(sizes[-1] + len(found) // 4)
-                    exact.append(whole)
-                stops.append(len(scores))
+        for found, whole in chain.from_iterable(map(own.encode_all, portions(texts))):
+            for score, parts in found:
+                scores.append(score)
+                for part in parts:
+                    ids.extend(part.data)
+                sizes.append(len(ids) // 4)
+                exact.append(whole)
+            stops.append(len(scores))
         lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
         rows = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists, pa.array(exact, pa.bool_())], ["score", "ids", "exact"])
         return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), rows)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from patchlens.llm import jobs, pieces
@@ -54,6 +56,25 @@ def test_remembered_words_are_bounded_and_forgetting_changes_nothing(monkeypatch
         assert len(small.seen) <= 6
 
 
+def test_texts_are_cut_at_spaces_and_stops():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("aé \n\t", k=rng.randrange(9))) for _ in range(500)] + [None, "", " ", "  ", "a ", "a\n "]
+    (part,) = pieces.portions(pa.array(texts))
+    for stops, pattern in ((b"\n\t", r"(?:[\n\t]| +[^ \n\t]+|[^ \n\t]+)(?: +\Z)?| +\Z| +(?=[\n\t])"), (b"", r" +[^ ]+(?: +\Z)?| +"), (None, r"(?s:.+)")):
+        words, bounds = pieces.cut(part, stops)
+        found = [[word.decode() for word in words[low:high].to_pylist()] for low, high in zip(bounds, bounds[1:])]
+        assert found == [re.findall(pattern, " " + text) if text else [] for text in texts]
+
+
+def test_a_word_that_many_texts_change_is_searched_once(monkeypatch):
+    own = pieces.Pieces({c: (256 + i, -float(i + 1)) for i, c in enumerate(["a", "b", " ", "ab", " a"])}, list(range(256)))
+    searched, segment = [], own.segment
+    monkeypatch.setattr(own, "segment", lambda word, n: searched.append(word) or segment(word, n))
+    encoder = pieces.Encoder(own, 2)
+    assert len({tuple(encoder.encode("ab aab b a")) for _ in range(50)}) == 1
+    assert len(searched) == 1
+
+
 def test_stage_adds_ids_beside_columns_of_the_same_names(spark):
     rows = [(1, "the text", 1), (2, None, 2), (3, "", 3), (3, "", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int").withColumn("segmentations", F.lit("own"))
