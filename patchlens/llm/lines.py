@@ -125,6 +125,7 @@ def portions(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes
         if held >= TOGETHER or i == batch.num_rows - 1:
             yield batch.slice(start, len(texts)), texts
             texts, start, held = [], i + 1, 0
+            pa.default_memory_pool().release_unused()  # Else arrow keeps most of what each portion took.
 
 
 def cell_ranks(docs: DataFrame, size: int) -> np.ndarray:

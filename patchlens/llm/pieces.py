@@ -246,6 +246,7 @@ def portions(texts: pa.Array) -> Iterator[pa.Array]:
     part = pc.binary_length(texts).to_numpy().cumsum() // TOGETHER
     for low, high in pairwise([0, *(np.diff(part).nonzero()[0] + 1).tolist(), len(texts)]):
         yield texts[low:high]
+        pa.default_memory_pool().release_unused()  # Else arrow keeps most of what each part took.
 
 
 def cut(texts: pa.Array, stops: bytes | None) -> tuple[pa.Array, np.ndarray]:
@@ -383,29 +384,29 @@ def encode(text: Column, pieces: Pieces, spark: SparkSession, n: int = 1) -> Col
     shared = spark.sparkContext.broadcast(pieces)
 
     @F.arrow_udf("array<struct<score: double, ids: array<int>, exact: boolean>>")
-    def segmentations(texts: pa.Array) -> pa.Array:
-        own = ENCODERS.get(n)
-        if own is None or own.pieces is not shared.value:
-            ENCODERS.clear()
-            own = ENCODERS[n] = Encoder(shared.value, n)
-        stops, scores, ids, exact, sizes = [0], [], bytearray(), [], [0]
-        for found, whole in chain.from_iterable(map(own.encode_all, portions(texts))):
-            for score, parts in found:
-                scores.append(score)
-                for part in parts:
-                    ids.extend(part.data)
-                sizes.append(len(ids) // 4)
-                exact.append(whole)
-            stops.append(len(scores))
-        lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-        rows = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists, pa.array(exact, pa.bool_())], ["score", "ids", "exact"])
-        return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), rows)
+    def segmentations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Encoder(shared.value, n)  # It remembers words from batch to batch of this task.
+        for texts in batches:
+            for part in portions(texts):
+                yield segmented(own, part)
 
     return F.when(text.isNotNull(), segmentations(text))
 
 
-#: The encoder of this worker process by its n, which later tasks with the same pieces use again.
-ENCODERS: dict[int, Encoder] = {}
+def segmented(own: Encoder, texts: pa.Array) -> pa.Array:
+    """The texts' segmentations as lists of ``score``, ``ids`` and ``exact``."""
+    stops, scores, ids, exact, sizes = [0], [], bytearray(), [], [0]
+    for found, whole in own.encode_all(texts):
+        for score, parts in found:
+            scores.append(score)
+            for part in parts:
+                ids.extend(part.data)
+            sizes.append(len(ids) // 4)
+            exact.append(whole)
+        stops.append(len(scores))
+    lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+    rows = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists, pa.array(exact, pa.bool_())], ["score", "ids", "exact"])
+    return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), rows)
 
 
 def decode(ids: Column, pieces: Pieces, spark: SparkSession) -> Column:

@@ -120,7 +120,9 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     Rows that share this id and a component count as copies, so one stays.
     """
     own = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
-    rows = docs.select(own, F.col(id).alias("id"), fingerprints(shingle)(F.col(text)).alias("print"))
+    # No fingerprint is null. Unless Spark knows that, it computes all of them once more before the join, to leave out nulls.
+    found = F.coalesce(fingerprints(shingle)(F.col(text)), F.lit(0).cast("long"))
+    rows = docs.select(own, F.col(id).alias("id"), found.alias("print"))
     groups = print_groups(staged(rows.select("id", "print"), "prints"), distance)
     first = rows.join(groups, "print").where(F.col("id").eqNullSafe(F.col("component_id")))
     return first.groupBy("label").agg(F.first("row").alias("row")).select("row.*")

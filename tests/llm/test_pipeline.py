@@ -36,3 +36,9 @@ def test_near_copies_are_paired_without_the_driver(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"text {i // 2} made up for the test") for i in range(10)], "doc_id long, text string")
     assert {r["doc_id"] for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {0, 2, 4, 6, 8}
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+def test_near_dedup_computes_fingerprints_once_in_a_pass(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 2} made up for the test") for i in range(10)], "doc_id long, text string")
+    plan = corpus_pipeline.near_dedup(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
